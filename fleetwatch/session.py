@@ -10,6 +10,7 @@ fresh temporary one, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -68,3 +69,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def arrow_filesystem(path: str):
+    """A ``pyarrow.fs`` filesystem and in-filesystem path for a Spark-style path (plain, file:, hdfs:, s3:)."""
+    from pyarrow import fs as pafs
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file:///" + path[len("file:"):].lstrip("/")
+    elif "://" not in path:
+        path = "file://" + os.path.abspath(path)
+    return pafs.FileSystem.from_uri(path)
