@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _FIELD_BLANKS = " \t\r"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -39,7 +40,7 @@ def is_blank_line(line: Column) -> Column:
     return trimmed(line) == F.lit("")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
