@@ -17,7 +17,7 @@ from fleetwatch.operators.messages import distinct_records, telemetry_rows
 from fleetwatch.plans.history import history_topic
 from fleetwatch.plans.telemetry import (
     DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT, capture)
-from fleetwatch.schemas import QUARANTINE, TELEMETRY_ARCHIVE
+from fleetwatch.schemas import TEXT_ENVELOPE
 from fleetwatch.session import work_path
 from fleetwatch.sources.files import scan_telemetry as scan
 from fleetwatch.sources.sinks import append_telemetry as append_rows
@@ -44,51 +44,54 @@ def _finish(*queries) -> None:
 
 
 def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the telemetry topic into a Parquet sink and read it back: one row per offset, text unchanged."""
+    """Stream the telemetry topic into a Parquet sink and read it back: one row per offset, text unchanged.
+
+    The raw topic is delivered as is; repeated offsets are removed when the
+    sink is read, with one partial aggregation on the offset.
+    """
     out = work_path(spark, "text-topic")
-    stream = telemetry.unique_records(text_topic(spark, folder, options=table_topic("drone_messages")))
+    stream = text_topic(spark, folder, options=table_topic("drone_messages"))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(**ONCE).start(f"{out}/data"))
     _finish(q)
-    return spark.read.schema(TELEMETRY_ARCHIVE).parquet(f"{out}/data").select(
-        "offset", "partition", "key", "value", "published_at")
+    return distinct_records(spark.read.schema(TEXT_ENVELOPE).parquet(f"{out}/data"))
 
 
 def read_binary_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the image topic and read it back, describing each value by length and md5."""
     out = work_path(spark, "binary-topic")
-    stream = telemetry.unique_records(binary_topic(spark, folder, options=table_topic("image_messages")))
+    stream = binary_topic(spark, folder, options=table_topic("image_messages"))
     described = stream.select("offset", "partition", "key", F.octet_length("value").cast("long").alias("length"),
                               F.md5("value").alias("md5"), "published_at")
     q = (described.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(**ONCE).start(f"{out}/data"))
     _finish(q)
-    return spark.read.parquet(f"{out}/data")
+    return distinct_records(spark.read.parquet(f"{out}/data"))
 
 
 def run_ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
     """Run the ingest stream over the captured telemetry topic; returns (archive, quarantine) folders."""
     out = work_path(spark, "ingest")
-    queries = telemetry.start_ingest(spark, folder, f"{out}/archive", f"{out}/quarantine", f"{out}/_checkpoint",
-                                     options=table_topic("drone_messages"), trigger=ONCE)
-    _finish(*queries)
+    q = telemetry.start_ingest(spark, folder, f"{out}/archive", f"{out}/quarantine", f"{out}/_checkpoint",
+                               options=table_topic("drone_messages"), trigger=ONCE)
+    _finish(q)
     return f"{out}/archive", f"{out}/quarantine"
 
 
 def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     archive, _ = run_ingest(spark, folder)
-    return scan(spark, archive)
+    return telemetry.read_archive(spark, archive)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     _, quarantine = run_ingest(spark, folder)
-    return spark.read.schema(QUARANTINE).parquet(quarantine)
+    return telemetry.read_quarantine(spark, quarantine)
 
 
 def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the telemetry topic, then read the archive back with its fixed schema."""
     archive, _ = run_ingest(spark, folder)
-    return scan(spark, archive)
+    return telemetry.read_archive(spark, archive)
 
 
 def append_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +114,7 @@ def route_alerts(spark: SparkSession, folder: str) -> DataFrame:
     q = telemetry.start_alert_router(spark, folder, f"{out}/topic", f"{out}/_checkpoint",
                                      options=table_topic("drone_messages"), trigger=ONCE)
     _finish(q)
-    return spark.read.schema(telemetry.ALERT_TOPIC_SCHEMA).parquet(f"{out}/topic").select(
-        "source_offset", "key", "value")
+    return telemetry.read_alert_topic(spark, f"{out}/topic").select("source_offset", "key", "value")
 
 
 def send_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +150,12 @@ def archive_images(spark: SparkSession, folder: str) -> DataFrame:
     return read_image_objects(archives.archived_keys(images), root)
 
 
-def _running(spark: SparkSession, folder: str, start, name: str, keys: list[str], schema: str) -> DataFrame:
+def _running(spark: SparkSession, folder: str, start, name: str, keys: list[str], schema: str,
+             source: str = "archive") -> DataFrame:
+    """Ingest the topic, then run a running aggregate over the archive (or quarantine) stream."""
+    archive, quarantine = run_ingest(spark, folder)
     out = work_path(spark, name)
-    q = start(spark, folder, f"{out}/log", f"{out}/_checkpoint", options=table_topic("drone_messages"),
+    q = start(spark, archive if source == "archive" else quarantine, f"{out}/log", f"{out}/_checkpoint",
               trigger=ONCE)
     _finish(q)
     return read_latest(spark, f"{out}/log", keys, schema)
@@ -168,7 +173,7 @@ def stream_failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder, telemetry.start_reject_reason_counts, "reject-reasons",
-                    ["reason"], "reason STRING, n BIGINT")
+                    ["reason"], "reason STRING, n BIGINT", source="quarantine")
 
 
 def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Streaming jobs over the telemetry topic.
 
-Every job reads the topic on its own, with its own checkpoint, so ingest,
-alert routing and the running counts can be started, stopped and scaled
-independently.  Redelivered copies of an offset are removed with
-``dropDuplicatesWithinWatermark`` on the publish time: the state holds each
-offset only for ``dedup_delay`` past the newest publish time seen, and a
-copy that arrives later than that is older than the watermark and dropped
-as late data, so the state stays bounded however long the job runs.
+Ingest and alert routing each read the topic on their own, with their own
+checkpoint.  A capture can deliver one offset several times (ranges sent
+again after a consumer restart, possibly days later and out of order), so
+both jobs de-duplicate exactly: every table they append to is partitioned by
+offset block, and each micro-batch keeps only the offsets that the target
+tables do not hold yet, reading just the blocks the batch touches.  The
+stored table is the de-duplication state, so nothing grows in memory, and a
+batch retried after a crash skips what its failed attempt already wrote.
+
+The running counts read the ingest archive as a stream: it already holds
+each record once, so their state is one row per key.
 
 Triggers default to the intervals the service uses (3 s for ingest, 10 s for
 alerts); pass ``{"availableNow": True}`` to process what is there and stop.
@@ -14,89 +18,139 @@ alerts); pass ``{"availableNow": True}`` to process what is there and stop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from fleetwatch.functions.fleet import ALERT_CODE, failing
 from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators.fleet import latest_status
-from fleetwatch.schemas import MESSAGE_FIELDS, TEXT_ENVELOPE
+from fleetwatch.schemas import MESSAGE_FIELDS, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.sources.topics import read_text_topic
 from fleetwatch.streaming.tables import upsert_versioned, write_batch
 
 INGEST_TRIGGER = {"processingTime": "3 seconds"}
 ALERT_TRIGGER = {"processingTime": "10 seconds"}
-DEDUP_DELAY = "1 hour"
+
+# Offsets are stored in blocks of 2**20; a batch reads back only the blocks it touches.
+OFFSET_BLOCK = 1 << 20
+BLOCK_COLUMN = "offset_block"
 
 ALERT_TOPIC_SCHEMA = "offset BIGINT, partition INT, key STRING, value STRING, published_at TIMESTAMP, source_offset BIGINT"
 STATUS_SCHEMA = ("drone_id DOUBLE, offset BIGINT, time DOUBLE, battery DOUBLE, temperature DOUBLE, "
                  "drone_latitude DOUBLE, drone_longitude DOUBLE, violation_code DOUBLE")
 
 
-def unique_records(stream: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """The stream with repeated offsets removed, keeping state bounded by the watermark."""
-    return stream.withWatermark("published_at", dedup_delay).dropDuplicatesWithinWatermark(["offset"])
+def with_block(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the offset-block partition column, as a new schema."""
+    return T.StructType(list(schema.fields) + [T.StructField(BLOCK_COLUMN, T.LongType())])
+
+
+def offset_block(offset) -> F.Column:
+    return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
+
+
+def _stored_offsets(spark: SparkSession, table: str, key: str, blocks: list[int]) -> DataFrame | None:
+    try:
+        stored = spark.read.parquet(table)
+    except AnalysisException:
+        return None
+    return stored.where(F.col(BLOCK_COLUMN).isin(blocks)).select(F.col(key).alias("offset"))
 
 
-def telemetry_stream(spark: SparkSession, topic: str, brokers: str | None = None, options: dict | None = None,
-                     dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """The telemetry topic as a stream of decoded records, one per offset."""
-    return decode_messages(unique_records(read_text_topic(spark, topic, brokers, options), dedup_delay))
+def new_records(batch: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
+    """The batch's records, one per offset, whose offset none of ``tables`` holds yet.
 
+    ``tables`` are (folder, offset column) pairs of block-partitioned tables.
+    Only the blocks present in the batch are read (a short list: one entry
+    per 2**20 offsets the batch spans), so the check costs a partition-pruned
+    read of one column.
+    """
+    spark = batch.sparkSession
+    unique = batch.dropDuplicates(["offset"])
+    blocks = [r[0] for r in unique.select(offset_block(F.col("offset"))).distinct().collect()]
+    stored = [s for s in (_stored_offsets(spark, t, k, blocks) for t, k in tables) if s is not None]
+    if not stored:
+        return unique
+    seen = reduce(DataFrame.unionByName, stored)
+    return unique.join(seen, "offset", "left_anti")
+
+
+def _append(df: DataFrame, table: str, offset_col: str = "offset") -> None:
+    df.withColumn(BLOCK_COLUMN, offset_block(F.col(offset_col))).write.mode("append") \
+        .partitionBy(BLOCK_COLUMN).parquet(table)
+
+
+def _ingest_batch(archive: str, quarantine: str):
+    envelope = [f.name for f in TEXT_ENVELOPE.fields]
 
-def _start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, trigger: dict, mode: str = "append",
-           options: dict | None = None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    if options:
-        writer = writer.options(**options)
-    writer = writer.format(fmt)
-    return writer.start(path) if path else writer.start()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_records(batch, [(archive, "offset"), (quarantine, "offset")])
+        decoded = decode_messages(fresh).persist()
+        try:
+            _append(decoded.where(F.col("reason").isNull()).select(*envelope, *MESSAGE_FIELDS), archive)
+            _append(decoded.where(F.col("reason").isNotNull()).select(*envelope, "reason"), quarantine)
+        finally:
+            decoded.unpersist()
+    return apply
 
 
 def start_ingest(spark: SparkSession, topic: str, archive: str, quarantine: str, checkpoint: str,
                  brokers: str | None = None, options: dict | None = None,
-                 trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Validate the telemetry topic into a Parquet archive and a quarantine of rejected records.
 
-    Two file-sink queries, each with its own checkpoint under ``checkpoint``:
-    the sinks commit files through their logs, so a restart after a stop at
-    any point neither loses nor repeats a record, and readers never see a
-    partial batch.
+    Each micro-batch decodes its new records once and appends valid ones to
+    the archive and rejected ones, with their reason, to the quarantine; both
+    tables are partitioned by offset block.  A stop at any point followed by
+    a restart from ``checkpoint`` neither loses nor repeats a record.
     """
-    trigger = trigger or INGEST_TRIGGER
-    envelope = [f.name for f in TEXT_ENVELOPE.fields]
-    valid = telemetry_stream(spark, topic, brokers, options).where(F.col("reason").isNull())
-    rejected = telemetry_stream(spark, topic, brokers, options).where(F.col("reason").isNotNull())
-    archive_q = _start(valid.select(*envelope, *MESSAGE_FIELDS), "parquet", archive,
-                       f"{checkpoint}/archive", trigger)
-    quarantine_q = _start(rejected.select(*envelope, "reason"), "parquet", quarantine,
-                          f"{checkpoint}/quarantine", trigger)
-    return archive_q, quarantine_q
+    stream = read_text_topic(spark, topic, brokers, options)
+    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or INGEST_TRIGGER))
+            .foreachBatch(_ingest_batch(archive, quarantine)).start())
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The telemetry archive written by ``start_ingest``, with its fixed schema."""
+    return spark.read.schema(with_block(TELEMETRY_ARCHIVE)).parquet(archive).select(*TELEMETRY_ARCHIVE.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    return spark.read.schema(with_block(QUARANTINE)).parquet(quarantine).select(*QUARANTINE.fieldNames())
+
+
+def _route_batch(alert_topic: str, code: float):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_records(batch, [(alert_topic, "source_offset")])
+        decoded = decode_messages(fresh)
+        alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
+        out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
+                            encode_message().alias("value"), F.current_timestamp().alias("published_at"),
+                            F.col("offset").alias("source_offset"))
+        _append(out, alert_topic, "source_offset")
+    return apply
 
 
 def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkpoint: str,
-                       code: float = ALERT_CODE, brokers: str | None = None, alert_brokers: str | None = None,
-                       options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+                       code: float = ALERT_CODE, brokers: str | None = None, options: dict | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Publish every valid message whose violation code equals ``code`` to the alert topic, re-encoded.
 
-    An alert keeps its source offset (as a Kafka header, or as a column of
-    a folder-backed topic, where it also serves as the alert's offset).
+    The alert topic is folder-backed and partitioned by offset block; an
+    alert keeps its source offset, which is also its offset on the alert
+    topic, so no source offset is published twice, also across restarts.
     """
-    trigger = trigger or ALERT_TRIGGER
-    decoded = telemetry_stream(spark, topic, brokers, options)
-    alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
-    if alert_brokers:
-        out = alerts.select(F.lit(None).cast("string").alias("key"), encode_message().alias("value"),
-                            F.array(F.struct(F.lit("source_offset").alias("key"),
-                                             F.col("offset").cast("string").cast("binary").alias("value")))
-                            .alias("headers"))
-        return _start(out, "kafka", None, checkpoint, trigger,
-                      options={"kafka.bootstrap.servers": alert_brokers, "topic": alert_topic})
-    out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
-                        encode_message().alias("value"), F.current_timestamp().alias("published_at"),
-                        F.col("offset").alias("source_offset"))
-    return _start(out, "parquet", alert_topic, checkpoint, trigger)
+    stream = read_text_topic(spark, topic, brokers, options)
+    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or ALERT_TRIGGER))
+            .foreachBatch(_route_batch(alert_topic, code)).start())
+
+
+def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
+    return spark.read.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").parquet(alert_topic)
 
 
 def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, checkpoint: str,
@@ -106,11 +160,16 @@ def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, chec
     A mail relay delivers from the outbox; the file sink's log makes each
     alert appear exactly once, also across restarts.
     """
-    trigger = trigger or ALERT_TRIGGER
-    alerts = spark.readStream.schema(ALERT_TOPIC_SCHEMA).parquet(alert_topic)
+    alerts = spark.readStream.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").parquet(alert_topic)
     mail = alerts.select("source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
                          F.lit(subject).alias("subject"), F.col("value").alias("body"))
-    return _start(mail, "parquet", outbox, checkpoint, trigger)
+    return (mail.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or ALERT_TRIGGER)).start(outbox))
+
+
+def archive_stream(spark: SparkSession, table: str, schema, options: dict | None = None) -> DataFrame:
+    """A block-partitioned table written by ingest, read as a stream of its new files."""
+    return spark.readStream.schema(with_block(schema)).options(**(options or {})).parquet(table)
 
 
 def _running(aggregate: DataFrame, log: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -119,38 +178,34 @@ def _running(aggregate: DataFrame, log: str, checkpoint: str, trigger: dict) ->
             .trigger(**trigger).foreachBatch(lambda df, batch_id: write_batch(df, log, batch_id)).start())
 
 
-def start_violation_counts(spark: SparkSession, topic: str, log: str, checkpoint: str,
-                           brokers: str | None = None, options: dict | None = None,
+def start_violation_counts(spark: SparkSession, archive: str, log: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-code violation counts as a checkpointed streaming aggregate."""
-    decoded = telemetry_stream(spark, topic, brokers, options)
-    counts = (decoded.where(F.col("reason").isNull() & F.col("violation_code").isNotNull())
+    """Keep the per-code violation counts of the archive as a checkpointed streaming aggregate."""
+    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
+    counts = (records.where(F.col("violation_code").isNotNull())
               .groupBy("violation_code").agg(F.count(F.lit(1)).alias("n")))
     return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
 
 
-def start_failures_per_drone(spark: SparkSession, topic: str, log: str, checkpoint: str,
-                             brokers: str | None = None, options: dict | None = None,
+def start_failures_per_drone(spark: SparkSession, archive: str, log: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep each drone's count of failing records; a drone appears with 0 on its first valid record."""
-    decoded = telemetry_stream(spark, topic, brokers, options)
-    counts = (decoded.where(F.col("reason").isNull()).groupBy("drone_id")
-              .agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures")))
+    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
+    counts = records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
     return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
 
 
-def start_reject_reason_counts(spark: SparkSession, topic: str, log: str, checkpoint: str,
-                               brokers: str | None = None, options: dict | None = None,
+def start_reject_reason_counts(spark: SparkSession, quarantine: str, log: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Keep a running count of rejected records per reason."""
-    decoded = telemetry_stream(spark, topic, brokers, options)
-    counts = decoded.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    """Keep a running count of quarantined records per reason."""
+    rejected = archive_stream(spark, quarantine, QUARANTINE)
+    counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
 
 
 def _merge_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Latest status per drone over the previous table and the batch's valid records."""
-    fresh = batch.where(F.col("reason").isNull())
+    fresh = decode_messages(batch).where(F.col("reason").isNull())
     candidates = latest_status(fresh)
     if previous is not None:
         candidates = candidates.unionByName(previous)
@@ -163,8 +218,8 @@ def start_status_table(spark: SparkSession, topic: str, table: str, checkpoint:
     """Upsert each batch into a status table keyed by drone; an older event time never replaces a newer one.
 
     Copies of one record give the same candidate, so the merge needs no
-    de-duplication state.  The table holds one row per drone.
+    de-duplication.  The table holds one row per drone.
     """
-    decoded = decode_messages(read_text_topic(spark, topic, brokers, options))
-    return (decoded.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or INGEST_TRIGGER))
+    stream = read_text_topic(spark, topic, brokers, options)
+    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or INGEST_TRIGGER))
             .foreachBatch(upsert_versioned(table, STATUS_SCHEMA, _merge_status)).start())
