@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.delimited import to_delimited_record
+from fleetwatch.functions.delimited import add_delimited_record
 from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators import capture as cap
 from fleetwatch.operators import fleet
@@ -149,9 +149,10 @@ def approx_low_battery_drone_share(spark: SparkSession, folder: str) -> DataFram
 
 def to_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as the older ';' archive record; rejected payloads give ''."""
-    decoded = decode_messages(capture(spark, folder)).select("offset", *MESSAGE_FIELDS, "reason")
-    record = F.when(F.col("reason").isNull(), to_delimited_record()).otherwise(F.lit(""))
-    return msg.distinct_records(decoded.select("offset", record.alias("record")))
+    decoded = msg.parse_messages(capture(spark, folder))
+    formatted = add_delimited_record(decoded, "_record")
+    record = F.when(F.col("reason").isNull(), F.col("_record")).otherwise(F.lit(""))
+    return formatted.select("offset", record.alias("record"))
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
