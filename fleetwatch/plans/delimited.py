@@ -16,6 +16,20 @@ from fleetwatch.session import work_path
 from fleetwatch.sources.files import read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names): positions of the ';' record as doubles.
+FROM_DELIMITED_SQL = """
+WITH parts AS (SELECT line_id, string_split(value, ';') AS p FROM delimited_records),
+fields AS (
+  SELECT line_id, list_transform(range(1, 9), lambda i: trim(p[i], ' ' || chr(9) || chr(13))) AS f FROM parts
+)
+SELECT line_id,
+""" + ",\n".join(
+    f"  CASE WHEN regexp_full_match(f[{i + 1}], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    f"THEN CAST(f[{i + 1}] AS DOUBLE) END AS {name}"
+    for i, name in enumerate(("drone_id", "drone_latitude", "drone_longitude", "time", "battery", "temperature",
+                              "violation_code", "image"))) + "\nFROM fields\n"
+
+
 def delimited_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delimited_records")
 

@@ -15,6 +15,41 @@ from fleetwatch.sources.sinks import read_history_archive
 from fleetwatch.sources.topics import publish_topic, read_topic
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the history jobs.
+LOAD_HISTORY_LINES_SQL = """
+SELECT upload_id, line_no, line AS value FROM history_uploads WHERE line_no > 1
+"""
+
+PARSE_HISTORY_SQL = """
+WITH lines AS (
+  SELECT upload_id, line_no, string_split(line, ';') AS p
+  FROM history_uploads
+  WHERE line_no > 1 AND trim(line, ' ' || chr(9) || chr(13)) <> ''
+), fields AS (
+  SELECT upload_id, line_no,
+         trim(p[1], ' ' || chr(9) || chr(13)) AS f1, trim(p[2], ' ' || chr(9) || chr(13)) AS f2,
+         trim(p[3], ' ' || chr(9) || chr(13)) AS f3, trim(p[4], ' ' || chr(9) || chr(13)) AS f4
+  FROM lines
+)
+SELECT upload_id, line_no,
+       CASE WHEN regexp_full_match(f1, '[+-]?[0-9]+') THEN TRY_CAST(f1 AS INTEGER) END AS drone_id,
+       CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS INTEGER) END AS stat_message,
+       NULLIF(f3, '') AS address,
+       CASE WHEN regexp_full_match(f4, '[+-]?[0-9]+') THEN TRY_CAST(f4 AS INTEGER) END AS violation_code
+FROM fields
+"""
+
+HISTORY_VIOLATION_COUNTS_SQL = f"""
+SELECT violation_code, count(*) AS n FROM ({PARSE_HISTORY_SQL}) WHERE violation_code IS NOT NULL
+GROUP BY violation_code
+"""
+
+HISTORY_VIOLATIONS_PER_DRONE_SQL = f"""
+SELECT drone_id, count(*) AS n_lines, count(violation_code) AS n_violations
+FROM ({PARSE_HISTORY_SQL}) WHERE drone_id IS NOT NULL GROUP BY drone_id
+"""
+
+
 def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "history_uploads")
 

@@ -27,6 +27,22 @@ DEFAULT_RECIPIENT = "duty@fleet.invalid"
 DEFAULT_SUBJECT = "ALERT! DRONE !"
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the capture checks.
+REDELIVERED_OFFSETS_SQL = """
+SELECT "offset", count(*) AS copies FROM drone_messages GROUP BY "offset" HAVING count(*) > 1
+"""
+
+REPEATED_PAYLOADS_SQL = """
+WITH records AS (SELECT DISTINCT "offset", value FROM drone_messages WHERE value IS NOT NULL)
+SELECT value, count(*) AS n, min("offset") AS first_offset, max("offset") AS last_offset
+FROM records GROUP BY value HAVING count(*) >= 2
+"""
+
+PREVIEW_RECORDS_SQL = """
+SELECT DISTINCT "offset", key, value FROM drone_messages ORDER BY "offset" LIMIT 10
+"""
+
+
 def capture(spark: SparkSession, folder: str) -> DataFrame:
     """The telemetry topic as captured: offset, partition, key, value, published_at."""
     return read_table(spark, folder, "drone_messages")
