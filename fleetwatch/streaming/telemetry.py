@@ -4,8 +4,9 @@ Ingest and alert routing each read the topic on their own, with their own
 checkpoint.  A capture can deliver one offset several times (ranges sent
 again after a consumer restart, possibly days later and out of order), so
 both jobs de-duplicate exactly: every table they append to is partitioned by
-offset block, and each micro-batch keeps only the offsets that the target
-tables do not hold yet, reading just the blocks the batch touches.  The
+offset block, and each micro-batch keeps only the records (topic partition
+and offset) that the target tables do not hold yet, reading just the block
+folders the batch touches.  The
 stored table is the de-duplication state, so nothing grows in memory, and a
 batch retried after a crash skips what its failed attempt already wrote.
 
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetwatch.functions.fleet import ALERT_CODE, failing
 from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators.fleet import latest_status
 from fleetwatch.schemas import MESSAGE_FIELDS, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
+from fleetwatch.session import arrow_filesystem
 from fleetwatch.sources.topics import read_text_topic
 from fleetwatch.streaming.tables import upsert_versioned, write_batch
 
@@ -39,6 +40,9 @@ ALERT_TRIGGER = {"processingTime": "10 seconds"}
 # Offsets are stored in blocks of 2**20; a batch reads back only the blocks it touches.
 OFFSET_BLOCK = 1 << 20
 BLOCK_COLUMN = "offset_block"
+# Readers take only the part files Spark writes, so files that another writer drops into a
+# table folder are not read.
+PART_FILES = {"pathGlobFilter": "part-*"}
 
 ALERT_TOPIC_SCHEMA = "offset BIGINT, partition INT, key STRING, value STRING, published_at TIMESTAMP, source_offset BIGINT"
 STATUS_SCHEMA = ("drone_id DOUBLE, offset BIGINT, time DOUBLE, battery DOUBLE, temperature DOUBLE, "
@@ -54,30 +58,45 @@ def offset_block(offset) -> F.Column:
     return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
 
 
-def _stored_offsets(spark: SparkSession, table: str, key: str, blocks: list[int]) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
+def _block_paths(table: str, blocks: list[int]) -> list[str]:
+    """The existing block folders of ``table`` among ``blocks``, found with one lookup per block."""
+    from pyarrow import fs as pafs
+    filesystem, base = arrow_filesystem(table)
+    paths = []
+    for b in blocks:
+        if filesystem.get_file_info(f"{base}/{BLOCK_COLUMN}={b}").type == pafs.FileType.Directory:
+            paths.append(f"{table.rstrip('/')}/{BLOCK_COLUMN}={b}")
+    return paths
+
+
+def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[int]) -> DataFrame | None:
+    """(partition, offset) of the rows ``table`` holds in ``blocks``; reads only those folders."""
+    paths = _block_paths(table, blocks)
+    if not paths:
         return None
-    return stored.where(F.col(BLOCK_COLUMN).isin(blocks)).select(F.col(key).alias("offset"))
+    stored = (spark.read.schema(f"partition INT, {offset_col} BIGINT").option("basePath", table)
+              .options(**PART_FILES).parquet(*paths))
+    return stored.select("partition", F.col(offset_col).alias("offset"))
 
 
 def new_records(batch: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
-    """The batch's records, one per offset, whose offset none of ``tables`` holds yet.
+    """The batch's records, one per (partition, offset), that none of ``tables`` holds yet.
 
     ``tables`` are (folder, offset column) pairs of block-partitioned tables.
-    Only the blocks present in the batch are read (a short list: one entry
-    per 2**20 offsets the batch spans), so the check costs a partition-pruned
-    read of one column.
+    Only the block folders the batch touches are looked up and read (one
+    entry per 2**20 offsets the batch spans, a short list bounded by the
+    batch size), so the check costs a pruned read of two columns and never
+    lists the whole table.  A record is identified by topic partition and
+    offset, as Kafka numbers offsets per partition.
     """
     spark = batch.sparkSession
-    unique = batch.dropDuplicates(["offset"])
+    unique = batch.dropDuplicates(["partition", "offset"])
     blocks = [r[0] for r in unique.select(offset_block(F.col("offset"))).distinct().collect()]
-    stored = [s for s in (_stored_offsets(spark, t, k, blocks) for t, k in tables) if s is not None]
+    stored = [s for s in (_stored_keys(spark, t, k, blocks) for t, k in tables) if s is not None]
     if not stored:
         return unique
     seen = reduce(DataFrame.unionByName, stored)
-    return unique.join(seen, "offset", "left_anti")
+    return unique.join(seen, ["partition", "offset"], "left_anti")
 
 
 def _append(df: DataFrame, table: str, offset_col: str = "offset") -> None:
@@ -116,11 +135,13 @@ def start_ingest(spark: SparkSession, topic: str, archive: str, quarantine: str,
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The telemetry archive written by ``start_ingest``, with its fixed schema."""
-    return spark.read.schema(with_block(TELEMETRY_ARCHIVE)).parquet(archive).select(*TELEMETRY_ARCHIVE.fieldNames())
+    return (spark.read.schema(with_block(TELEMETRY_ARCHIVE)).options(**PART_FILES).parquet(archive)
+            .select(*TELEMETRY_ARCHIVE.fieldNames()))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.schema(with_block(QUARANTINE)).parquet(quarantine).select(*QUARANTINE.fieldNames())
+    return (spark.read.schema(with_block(QUARANTINE)).options(**PART_FILES).parquet(quarantine)
+            .select(*QUARANTINE.fieldNames()))
 
 
 def _route_batch(alert_topic: str, code: float):
@@ -150,7 +171,7 @@ def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkp
 
 
 def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
-    return spark.read.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").parquet(alert_topic)
+    return spark.read.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").options(**PART_FILES).parquet(alert_topic)
 
 
 def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, checkpoint: str,
@@ -160,7 +181,8 @@ def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, chec
     A mail relay delivers from the outbox; the file sink's log makes each
     alert appear exactly once, also across restarts.
     """
-    alerts = spark.readStream.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").parquet(alert_topic)
+    alerts = (spark.readStream.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").options(**PART_FILES)
+              .parquet(alert_topic))
     mail = alerts.select("source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
                          F.lit(subject).alias("subject"), F.col("value").alias("body"))
     return (mail.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -169,7 +191,7 @@ def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, chec
 
 def archive_stream(spark: SparkSession, table: str, schema, options: dict | None = None) -> DataFrame:
     """A block-partitioned table written by ingest, read as a stream of its new files."""
-    return spark.readStream.schema(with_block(schema)).options(**(options or {})).parquet(table)
+    return spark.readStream.schema(with_block(schema)).options(**PART_FILES, **(options or {})).parquet(table)
 
 
 def _running(aggregate: DataFrame, log: str, checkpoint: str, trigger: dict) -> StreamingQuery:

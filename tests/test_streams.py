@@ -102,3 +102,13 @@ def test_topic_streams(spark, odd):
     assert text.count() == telemetry.capture(spark, odd).select("offset").distinct().count()
     binary = streams.read_binary_topic(spark, odd)
     assert binary.count() == spark.read.parquet(os.path.join(odd, "image_messages.parquet")).count()
+
+
+def test_foreign_files_in_archive_are_not_read(spark, odd):
+    archive, _ = streams.run_ingest(spark, odd)
+    before = live.read_archive(spark, archive).count()
+    block = sorted(p for p in os.listdir(archive.replace("file:", "")) if p.startswith(live.BLOCK_COLUMN))[0]
+    stray = spark.createDataFrame([(1,)], "offset long")
+    stray.write.parquet(os.path.join(archive.replace("file:", ""), block, "_foreign_copy"))
+    stray.toPandas().to_parquet(os.path.join(archive.replace("file:", ""), block, "foreign.parquet"))
+    assert live.read_archive(spark, archive).count() == before
