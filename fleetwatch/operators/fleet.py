@@ -12,7 +12,7 @@ costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.fleet import (
@@ -68,15 +68,10 @@ def violation_shares(records: DataFrame) -> DataFrame:
     records are scanned once.
     """
     counts = violation_counts(records)
-    total = F.sum("n").over(_whole())
+    total = F.sum("n").over(Window.partitionBy())  # over the per-code rows: one row per distinct code
     return counts.select("violation_code", "n", _pct(F.col("n"), total).alias("pct"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def violations_by_hemisphere(records: DataFrame) -> DataFrame:
     """Question 2: violations north and south, each as a share of all violations (equator included)."""
     lat = F.col("drone_latitude")
@@ -206,5 +201,20 @@ def latest_status(records: DataFrame) -> DataFrame:
                          "s.drone_longitude", "s.violation_code")
 
 
+def publish_lag_per_drone(records: DataFrame, late_after: float = 3600.0) -> DataFrame:
+    """Per drone: records, records published more than ``late_after`` seconds after their event time,
+    and the largest publish lag in seconds.
+
+    Late records are the ones the daily counts move back to their event day;
+    a drone with many of them buffers messages or has a drifting clock.
+    ``records`` need ``published_at`` besides the message fields.
+    """
+    lag = F.unix_micros(F.col("published_at")) / F.lit(1_000_000.0) - F.col("time")
+    return records.groupBy("drone_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(lag > F.lit(float(late_after))).cast("long").alias("n_late"),
+        F.max(lag).alias("max_lag"))
+
+
 def typed_fields(records: DataFrame) -> DataFrame:
     return records.select("offset", *MESSAGE_FIELDS)

@@ -163,6 +163,12 @@ def approx_low_battery_drone_share(spark: SparkSession, folder: str) -> DataFram
     return fleet.approx_low_battery_drone_share(records(spark, folder))
 
 
+def publish_lag_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drone, how many valid records arrived more than an hour after their event, and the largest lag."""
+    timed = msg.valid_records(capture(spark, folder), MESSAGE_FIELDS + ("published_at",))
+    return fleet.publish_lag_per_drone(timed)
+
+
 def to_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as the older ';' archive record; rejected payloads give ''."""
     decoded = msg.parse_messages(capture(spark, folder))

@@ -245,3 +245,15 @@ def start_status_table(spark: SparkSession, topic: str, table: str, checkpoint:
     stream = read_text_topic(spark, topic, brokers, options)
     return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or INGEST_TRIGGER))
             .foreachBatch(upsert_versioned(table, STATUS_SCHEMA, _merge_status)).start())
+
+
+def start_preview(spark: SparkSession, topic: str, num_rows: int = 10, brokers: str | None = None,
+                  options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``num_rows`` records (offset, key, value) of each micro-batch on the driver's console.
+
+    For an operator watching the topic; nothing is stored, so no checkpoint
+    is needed.
+    """
+    stream = read_text_topic(spark, topic, brokers, options).select("offset", "key", "value")
+    return (stream.writeStream.format("console").option("numRows", num_rows).option("truncate", "false")
+            .trigger(**(trigger or INGEST_TRIGGER)).start())

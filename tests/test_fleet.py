@@ -202,3 +202,23 @@ def test_decoded_codes_compare_as_numbers(spark):
     assert fleet.failures_per_drone(recs).count() == 1
     assert decode_messages(spark.createDataFrame(rows, "offset long, value string")).where(
         F.col("reason").isNull()).count() == 2
+
+
+def test_publish_lag_per_drone(spark, odd):
+    rows = {}
+    for row in oracles.table(odd, "drone_messages"):
+        rows.setdefault(row["offset"], row)
+    expected = {}
+    for offset, row in rows.items():
+        reason, f = oracles.decode(row["value"])
+        if reason is not None:
+            continue
+        published = row["published_at"].timestamp()
+        lag = published - f["time"]
+        n, late, top = expected.get(f["drone_id"] + 0.0, (0, 0, None))
+        expected[f["drone_id"] + 0.0] = (n + 1, late + (lag > 3600), lag if top is None else max(top, lag))
+    got = {r.drone_id: (r.n_records, r.n_late, r.max_lag) for r in telemetry.publish_lag_per_drone(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for d, (n, late, top) in expected.items():
+        assert got[d][:2] == (n, late)
+        assert math.isclose(got[d][2], top, abs_tol=1e-5)

@@ -112,3 +112,10 @@ def test_foreign_files_in_archive_are_not_read(spark, odd):
     stray.write.parquet(os.path.join(archive.replace("file:", ""), block, "_foreign_copy"))
     stray.toPandas().to_parquet(os.path.join(archive.replace("file:", ""), block, "foreign.parquet"))
     assert live.read_archive(spark, archive).count() == before
+
+
+def test_console_preview_runs(spark, odd):
+    from fleetwatch.plans.streams import table_topic
+    q = live.start_preview(spark, odd, options=table_topic("drone_messages"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
