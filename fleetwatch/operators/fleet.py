@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.fleet import (
     ALERT_CODE, COLD_BELOW, HOT_ABOVE, drone_label, failing, hemisphere, temperature_band)
-from fleetwatch.schemas import MESSAGE_FIELDS
 
 
 def _pct(n, total):
@@ -148,7 +147,7 @@ def event_day(time_col) -> F.Column:
     """
     seconds = F.floor(time_col)
     days = (seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def daily_violation_counts(records: DataFrame) -> DataFrame:
@@ -214,7 +213,3 @@ def publish_lag_per_drone(records: DataFrame, late_after: float = 3600.0) -> Dat
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(lag > F.lit(float(late_after))).cast("long").alias("n_late"),
         F.max(lag).alias("max_lag"))
-
-
-def typed_fields(records: DataFrame) -> DataFrame:
-    return records.select("offset", *MESSAGE_FIELDS)

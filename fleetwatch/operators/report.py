@@ -17,9 +17,6 @@ from fleetwatch.functions.fleet import COLD_BELOW, HOT_ABOVE, drone_label, faili
 from fleetwatch.functions.numbers import plain_decimal_text
 from fleetwatch.session import checkpoint_root
 
-_ROW = "question INT, metric STRING, key STRING, value DOUBLE"
-
-
 def fleet_summary(records: DataFrame, fail: Column | None = None, cold_below: float = COLD_BELOW,
                   hot_above: float = HOT_ABOVE) -> DataFrame:
     """Counts per (drone_id, violation_code): records, failures, cold and hot failures, north and south."""

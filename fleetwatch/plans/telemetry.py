@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.delimited import add_delimited_record
-from fleetwatch.functions.messages import decode_messages, encode_message
+from fleetwatch.functions.messages import encode_message
 from fleetwatch.operators import capture as cap
 from fleetwatch.operators import fleet
 from fleetwatch.operators import messages as msg
