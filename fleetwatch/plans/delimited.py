@@ -16,7 +16,7 @@ from fleetwatch.session import work_path
 from fleetwatch.sources.files import read_table
 
 
-# Reference SQL (DuckDB, tables as views under their names): positions of the ';' record as doubles.
+# SQL that states the expected result (DuckDB, tables as views under their names): positions of the ';' record as doubles.
 FROM_DELIMITED_SQL = """
 WITH parts AS (SELECT line_id, string_split(value, ';') AS p FROM delimited_records),
 fields AS (

@@ -15,7 +15,7 @@ from fleetwatch.sources.sinks import read_history_archive
 from fleetwatch.sources.topics import publish_topic, read_topic
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the history jobs.
+# SQL that states the expected result (DuckDB, tables as views under their names) for the history jobs.
 LOAD_HISTORY_LINES_SQL = """
 SELECT upload_id, line_no, line AS value FROM history_uploads WHERE line_no > 1
 """

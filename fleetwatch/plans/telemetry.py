@@ -27,7 +27,7 @@ DEFAULT_RECIPIENT = "duty@fleet.invalid"
 DEFAULT_SUBJECT = "ALERT! DRONE !"
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the capture checks.
+# SQL that states the expected result (DuckDB, tables as views under their names) for the capture checks.
 REDELIVERED_OFFSETS_SQL = """
 SELECT "offset", count(*) AS copies FROM drone_messages GROUP BY "offset" HAVING count(*) > 1
 """

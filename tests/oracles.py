@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations that the Spark jobs are compared with."""
+"""Plain-Python versions of the jobs, used as the expected results that the Spark jobs are compared with."""
 
 from __future__ import annotations
 
