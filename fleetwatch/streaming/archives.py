@@ -25,8 +25,7 @@ def start_history_archive(spark: SparkSession, topic: str, archive: str, checkpo
     repeats lines; values are written untrimmed with RFC 4180 quoting.
     """
     records = read_text_topic(spark, topic, brokers, options).select("key", "value")
-    write_options = {k: v for k, v in HISTORY_CSV_OPTIONS.items() if k != "multiLine"}
-    return (records.writeStream.format("csv").options(**write_options)
+    return (records.writeStream.format("csv").options(**HISTORY_CSV_OPTIONS)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or HISTORY_TRIGGER)).start(archive))
 
 

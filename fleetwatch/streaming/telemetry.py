@@ -79,8 +79,8 @@ def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[
     return stored.select("partition", F.col(offset_col).alias("offset"))
 
 
-def new_records(batch: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
-    """The batch's records, one per (partition, offset), that none of ``tables`` holds yet.
+def new_records(unique: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
+    """The records of ``unique`` (one row per partition and offset) that none of ``tables`` holds yet.
 
     ``tables`` are (folder, offset column) pairs of block-partitioned tables.
     Only the block folders the batch touches are looked up and read (one
@@ -89,9 +89,8 @@ def new_records(batch: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
     lists the whole table.  A record is identified by topic partition and
     offset, as Kafka numbers offsets per partition.
     """
-    spark = batch.sparkSession
-    unique = batch.dropDuplicates(["partition", "offset"])
-    blocks = [r[0] for r in unique.select(offset_block(F.col("offset"))).distinct().collect()]
+    spark = unique.sparkSession
+    blocks = unique.agg(F.collect_set(offset_block(F.col("offset")))).first()[0]
     stored = [s for s in (_stored_keys(spark, t, k, blocks) for t, k in tables) if s is not None]
     if not stored:
         return unique
@@ -99,6 +98,11 @@ def new_records(batch: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
     return unique.join(seen, ["partition", "offset"], "left_anti")
 
 
+def _unique_batch(batch: DataFrame) -> DataFrame:
+    """The micro-batch with repeated (partition, offset) rows merged, kept for the batch's jobs."""
+    return batch.dropDuplicates(["partition", "offset"]).persist()
+
+
 def _append(df: DataFrame, table: str, offset_col: str = "offset") -> None:
     df.withColumn(BLOCK_COLUMN, offset_block(F.col(offset_col))).write.mode("append") \
         .partitionBy(BLOCK_COLUMN).parquet(table)
@@ -108,13 +112,14 @@ def _ingest_batch(archive: str, quarantine: str):
     envelope = [f.name for f in TEXT_ENVELOPE.fields]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, [(archive, "offset"), (quarantine, "offset")])
-        decoded = decode_messages(fresh).persist()
+        unique = _unique_batch(batch)
+        decoded = decode_messages(new_records(unique, [(archive, "offset"), (quarantine, "offset")])).persist()
         try:
             _append(decoded.where(F.col("reason").isNull()).select(*envelope, *MESSAGE_FIELDS), archive)
             _append(decoded.where(F.col("reason").isNotNull()).select(*envelope, "reason"), quarantine)
         finally:
             decoded.unpersist()
+            unique.unpersist()
     return apply
 
 
@@ -146,13 +151,16 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 
 def _route_batch(alert_topic: str, code: float):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, [(alert_topic, "source_offset")])
-        decoded = decode_messages(fresh)
-        alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
-        out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
-                            encode_message().alias("value"), F.current_timestamp().alias("published_at"),
-                            F.col("offset").alias("source_offset"))
-        _append(out, alert_topic, "source_offset")
+        unique = _unique_batch(batch)
+        try:
+            decoded = decode_messages(new_records(unique, [(alert_topic, "source_offset")]))
+            alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
+            out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
+                                encode_message().alias("value"), F.current_timestamp().alias("published_at"),
+                                F.col("offset").alias("source_offset"))
+            _append(out, alert_topic, "source_offset")
+        finally:
+            unique.unpersist()
     return apply
 
 
