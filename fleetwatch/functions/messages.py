@@ -46,9 +46,12 @@ STRICT_JSON_OPTIONS = {
 
 _TYPED_SCHEMA = T.StructType(
     [T.StructField(f, T.DoubleType()) for f in MESSAGE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
-# Parsing with no declared field still walks the whole text, so it tells a
-# syntax error apart from a field of the wrong type.
-_SHAPE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
+# The nine fields as VARIANT keep each field's JSON type, with the last of repeated
+# names winning, and the corrupt-record marker still flags text that is not JSON or
+# whose top level is not an object.
+_VARIANT_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType()) for f in MESSAGE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def typed_payload(value: Column) -> Column:
@@ -56,19 +59,37 @@ def typed_payload(value: Column) -> Column:
     return F.from_json(value, _TYPED_SCHEMA, STRICT_JSON_OPTIONS)
 
 
-def reject_reason(value: Column, typed: Column) -> Column:
+def variant_payload(value: Column) -> Column:
+    """from_json of the nine message fields as VARIANT values, with a corrupt-record marker."""
+    return F.from_json(value, _VARIANT_SCHEMA, STRICT_JSON_OPTIONS)
+
+
+def _number_or_null(field: Column) -> Column:
+    """An absent field, a JSON null or a JSON number."""
+    kind = F.schema_of_variant(field)
+    return field.isNull() | F.is_variant_null(field) | kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+
+
+def reject_reason(value: Column, typed: Column, variant: Column) -> Column:
     """The reject reason of a payload, or NULL when it is a valid message.
 
-    ``typed`` is ``typed_payload(value)``.  The second, field-less parse only
-    runs for the few payloads that the typed parse marked corrupt.
+    ``typed`` is ``typed_payload(value)``; ``variant`` is ``variant_payload(value)``
+    and is only read for payloads that the typed parse marked corrupt.  The
+    typed parse stops at the first value of the wrong type, so a repeated
+    name whose earlier value is a string but whose last value is a number is
+    judged from the variant parse, where the last value counts.
     """
     body = F.btrim(value, F.lit(_JSON_BLANKS))
     complete = reduce(lambda a, b: a & b, [typed[f].isNotNull() for f in REQUIRED_FIELDS])
-    shape = F.from_json(value, _SHAPE_SCHEMA, STRICT_JSON_OPTIONS)
+    well_typed = reduce(lambda a, b: a & b, [_number_or_null(variant[f]) for f in MESSAGE_FIELDS])
+    present = reduce(lambda a, b: a & b, [variant[f].isNotNull() & ~F.is_variant_null(variant[f])
+                                          for f in REQUIRED_FIELDS])
+    no_reason = F.lit(None).cast("string")
     return (
         F.when(value.isNull() | (body == F.lit("")), F.lit("malformed_json"))
-        .when(typed[_CORRUPT].isNull(), F.when(complete, F.lit(None).cast("string")).otherwise(F.lit("missing_field")))
-        .when(shape[_CORRUPT].isNull(), F.lit("wrong_type"))
+        .when(typed[_CORRUPT].isNull(), F.when(complete, no_reason).otherwise(F.lit("missing_field")))
+        .when(variant[_CORRUPT].isNull(),
+              F.when(~well_typed, F.lit("wrong_type")).when(present, no_reason).otherwise(F.lit("missing_field")))
         .when(body.startswith(F.lit("{")), F.lit("malformed_json"))
         .when(F.try_parse_json(value).isNotNull(), F.lit("wrong_type"))
         .otherwise(F.lit("malformed_json"))
@@ -79,15 +100,22 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the nine typed message fields and ``reason`` to every row.
 
     Valid rows get their numbers and a NULL reason; rejected rows get NULL
-    fields and a reason.  The parse happens once per row: the decoded struct
-    is expanded with ``inline`` so that later filters on ``reason`` are not
-    pushed below it and do not re-parse the payload.
+    fields and a reason.  Each payload is parsed once into doubles; only the
+    few that parse marks corrupt are parsed again into VARIANT fields.  The
+    decoded struct is expanded with ``inline`` so that later filters on
+    ``reason`` are not pushed below it and do not re-parse the payload.
     """
     value = F.col(value_col)
     keep = [F.col(c) for c in df.columns]
     step = df.select(*keep, typed_payload(value).alias("_typed"))
-    step = step.select(*keep, F.col("_typed"), reject_reason(value, F.col("_typed")).alias("_reason"))
-    fields = [F.when(F.col("_reason").isNull(), F.col("_typed")[f]).alias(f) for f in MESSAGE_FIELDS]
+    variant = F.when(F.col("_typed")[_CORRUPT].isNotNull(), variant_payload(value))
+    step = step.select(*keep, F.col("_typed"), variant.alias("_variant"))
+    step = step.select(*keep, F.col("_typed"), F.col("_variant"),
+                       reject_reason(value, F.col("_typed"), F.col("_variant")).alias("_reason"))
+    fields = [F.when(F.col("_reason").isNull(),
+                     F.when(F.col("_variant").isNull(), F.col("_typed")[f])
+                     .otherwise(F.try_variant_get(F.col("_variant")[f], "$", "double"))).alias(f)
+              for f in MESSAGE_FIELDS]
     decoded = F.struct(*fields, F.col("_reason").alias("reason"))
     return step.select(*keep, F.inline(F.array(decoded)))
 

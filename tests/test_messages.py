@@ -51,17 +51,17 @@ def test_reasons_of_hand_made_payloads(spark):
     df = spark.createDataFrame(rows, "offset long, value string")
     got = {r.offset: r.reason for r in decode_messages(df).collect()}
     for i, (value, expected) in enumerate(CASES):
-        if i == 12:
-            # A repeated name whose earlier value is not a number: the last value decides,
-            # but the JSON reader stops at the first bad value.  Documented limitation.
-            continue
         assert got[i] == expected, (value, got[i], expected)
         assert oracles.decode(value)[0] == expected, value
 
 
 def test_repeated_name_takes_last_value(spark):
-    df = spark.createDataFrame([(1, '{"drone_id":1,"drone_id":2,' + BASE[13:] + "}")], "offset long, value string")
-    assert decode_messages(df).first().drone_id == 2.0
+    rows = [(1, '{"drone_id":1,"drone_id":2,' + BASE[13:] + "}"),
+            (2, '{"drone_id":"x","drone_id":3,' + BASE[13:] + ',"battery":0.5}'),
+            (3, '{"drone_id":true,"drone_id":1.25e1,' + BASE[13:] + ',"image":"7","image":null}')]
+    got = {r.offset: (r.reason, r.drone_id, r.battery, r.image)
+           for r in decode_messages(spark.createDataFrame(rows, "offset long, value string")).collect()}
+    assert got == {1: (None, 2.0, 0.0, None), 2: (None, 3.0, 0.5, None), 3: (None, 12.5, 0.0, None)}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -107,6 +107,9 @@ def test_encode_round_trips_through_decode(spark, sf001):
 
 def test_single_parse_in_plan(spark, sf001):
     plan = telemetry.violation_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(drone_id") == 1
+    assert plan.count("from_json(StructField(drone_id,DoubleType") == 1
+    # The VARIANT parse sits inside a CASE WHEN: it runs only for payloads the typed parse marked corrupt.
+    assert plan.count("from_json(StructField(drone_id,VariantType") == 1
+    assert "CASE WHEN isnotnull(_typed" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<offset:bigint,value:string>" in plan
