@@ -25,7 +25,7 @@ from fleetwatch.sources.sinks import read_history_archive, read_image_objects
 from fleetwatch.sources.topics import read_binary_topic as binary_topic
 from fleetwatch.sources.topics import read_text_topic as text_topic
 from fleetwatch.streaming import archives, telemetry
-from fleetwatch.streaming.tables import read_latest, read_version
+from fleetwatch.streaming.tables import read_version
 
 ONCE = {"availableNow": True}
 
@@ -150,30 +150,31 @@ def archive_images(spark: SparkSession, folder: str) -> DataFrame:
     return read_image_objects(archives.archived_keys(images), root)
 
 
-def _running(spark: SparkSession, folder: str, start, name: str, keys: list[str], schema: str,
+def _running(spark: SparkSession, folder: str, start, name: str, schema: str,
              source: str = "archive") -> DataFrame:
     """Ingest the topic, then run a running aggregate over the archive (or quarantine) stream."""
     archive, quarantine = run_ingest(spark, folder)
     out = work_path(spark, name)
-    q = start(spark, archive if source == "archive" else quarantine, f"{out}/log", f"{out}/_checkpoint",
+    q = start(spark, archive if source == "archive" else quarantine, f"{out}/table", f"{out}/_checkpoint",
               trigger=ONCE)
     _finish(q)
-    return read_latest(spark, f"{out}/log", keys, schema)
+    table = read_version(spark, f"{out}/table", schema)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder, telemetry.start_violation_counts, "violation-counts",
-                    ["violation_code"], "violation_code DOUBLE, n BIGINT")
+                    "violation_code DOUBLE, n BIGINT")
 
 
 def stream_failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder, telemetry.start_failures_per_drone, "failures-per-drone",
-                    ["drone_id"], "drone_id DOUBLE, n_failures BIGINT")
+                    "drone_id DOUBLE, n_failures BIGINT")
 
 
 def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder, telemetry.start_reject_reason_counts, "reject-reasons",
-                    ["reason"], "reason STRING, n BIGINT", source="quarantine")
+                    "reason STRING, n BIGINT", source="quarantine")
 
 
 def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:

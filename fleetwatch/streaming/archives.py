@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions.images import ARCHIVE_ROOT, ARCHIVE_SUFFIX
 from fleetwatch.operators.images import accepted_images, refused_image_keys
+from fleetwatch.operators.messages import distinct_records
 from fleetwatch.sources.sinks import HISTORY_CSV_OPTIONS, write_image_objects
 from fleetwatch.sources.topics import read_binary_topic, read_text_topic
-from fleetwatch.streaming.tables import write_batch
 
 HISTORY_TRIGGER = {"processingTime": "3 seconds"}
 IMAGE_TRIGGER = {"processingTime": "10 seconds"}
@@ -31,11 +31,19 @@ def start_history_archive(spark: SparkSession, topic: str, archive: str, checkpo
 
 def _archive_batch(root: str, suffix: str, refused_log: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(refused_image_keys(batch), refused_log, batch_id)
+        refused = refused_image_keys(batch)
+        if not refused.isEmpty():
+            # A retried batch may append its refusals again; readers keep one row per offset.
+            refused.write.mode("append").parquet(refused_log)
         write_image_objects(batch, root, suffix)
     return apply
 
 
+def read_refused(spark: SparkSession, refused_log: str) -> DataFrame:
+    """The refused image records logged by ``start_image_archive``, one row per offset."""
+    return distinct_records(spark.read.schema("offset BIGINT, key STRING, reason STRING").parquet(refused_log))
+
+
 def start_image_archive(spark: SparkSession, topic: str, checkpoint: str, refused_log: str,
                         root: str = ARCHIVE_ROOT, suffix: str = ARCHIVE_SUFFIX, brokers: str | None = None,
                         options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:

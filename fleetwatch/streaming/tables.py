@@ -1,15 +1,15 @@
-"""Tables that streaming jobs keep up to date: change logs of running results, and versioned status tables.
-
-Spark's file sink appends only.  A running aggregate in update mode emits the
-rows that changed in each micro-batch; ``write_batch`` stores them under a
-folder per batch id (overwritten if the batch is retried, so the log is
-exactly-once) and ``read_latest`` gives the newest row per key.
-
-A status table that must be merged with each batch is kept as numbered
-versions: batch ``n`` reads version ``n - 1`` (or the newest complete one),
-merges, and writes version ``n``.  A version counts once Spark has written
-its ``_SUCCESS`` marker, so a retried or interrupted batch never exposes a
-partial table.
+"""Versioned tables that streaming jobs keep up to date: running results and status tables.
+
+Spark's file sink only appends.  A table that each micro-batch replaces (the
+running counts in complete mode) or merges into (the per-drone status table)
+is kept as numbered versions: batch ``n`` writes ``<root>/version=<n>``,
+replacing a retried attempt of the same batch.  A version counts once Spark
+has written its ``_SUCCESS`` marker, so readers never see a partial table.
+
+Each job deletes the versions it wrote itself during the same run once two
+newer ones exist; versions left by earlier runs are kept.  The folder
+therefore stays small however long the job runs, and a reader that is
+still reading the previous version has one batch interval to finish.
 """
 
 from __future__ import annotations
@@ -18,56 +18,82 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwatch.session import arrow_filesystem
 
+KEEP_VERSIONS = 2
 
-def _fs(root: str):
-    return arrow_filesystem(root)
 
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<root>/batch=<id>``, replacing a retried batch's output."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
-
-def read_latest(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key across all logged batches."""
-    log = spark.read.schema(f"{schema}, batch LONG").parquet(root)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+def _is_complete(root: str, version: int) -> bool:
+    from pyarrow import fs as pafs
+    filesystem, base = arrow_filesystem(root)
+    return filesystem.get_file_info(f"{base}/version={version}/_SUCCESS").type == pafs.FileType.File
 
 
 def complete_versions(root: str) -> list[int]:
     """Numbers of the versions of a versioned table whose write finished."""
-    filesystem, base = _fs(root)
     from pyarrow import fs as pafs
-    info = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    filesystem, base = arrow_filesystem(root)
     versions = []
-    for entry in info:
+    for entry in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
         name = posixpath.basename(entry.path)
         if entry.type == pafs.FileType.Directory and name.startswith("version="):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == pafs.FileType.File:
-                versions.append(int(name.split("=", 1)[1]))
+            number = int(name.split("=", 1)[1])
+            if _is_complete(root, number):
+                versions.append(number)
     return sorted(versions)
 
 
 def read_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (below ``before`` if given), or None when there is none."""
+    """The newest complete version (below ``before`` if given), or None when there is none.
+
+    With ``before`` the version just below it is tried first, which is the
+    common case for consecutive micro-batches; only otherwise is the folder
+    listed.
+    """
+    if before is not None and before > 0 and _is_complete(root, before - 1):
+        return spark.read.schema(schema).parquet(_version_path(root, before - 1))
     versions = [v for v in complete_versions(root) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    return spark.read.schema(schema).parquet(_version_path(root, versions[-1]))
+
+
+class VersionWriter:
+    """Writes one version per micro-batch and prunes the versions it wrote earlier in this run."""
+
+    def __init__(self, root: str, keep: int = KEEP_VERSIONS):
+        self.root = root
+        self.keep = keep
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(_version_path(self.root, batch_id))
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        self._prune()
+
+    def _prune(self) -> None:
+        filesystem, base = arrow_filesystem(self.root)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            filesystem.delete_dir(f"{base}/version={old}")
+
+
+def snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch's complete result as a new version."""
+    return VersionWriter(root).write
 
 
 def upsert_versioned(root: str, schema: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
     """A ``foreachBatch`` function that merges each batch into the versioned table at ``root``."""
+    writer = VersionWriter(root)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_version(spark, root, schema, before=batch_id)
-        merged = merge(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={batch_id}")
+        previous = read_version(batch.sparkSession, root, schema, before=batch_id)
+        writer.write(merge(previous, batch), batch_id)
     return apply

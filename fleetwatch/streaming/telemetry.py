@@ -32,7 +32,7 @@ from fleetwatch.operators.fleet import latest_status
 from fleetwatch.schemas import MESSAGE_FIELDS, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.session import arrow_filesystem
 from fleetwatch.sources.topics import read_text_topic
-from fleetwatch.streaming.tables import upsert_versioned, write_batch
+from fleetwatch.streaming.tables import snapshot_writer, upsert_versioned
 
 INGEST_TRIGGER = {"processingTime": "3 seconds"}
 ALERT_TRIGGER = {"processingTime": "10 seconds"}
@@ -202,35 +202,39 @@ def archive_stream(spark: SparkSession, table: str, schema, options: dict | None
     return spark.readStream.schema(with_block(schema)).options(**PART_FILES, **(options or {})).parquet(table)
 
 
-def _running(aggregate: DataFrame, log: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Run an update-mode aggregate and log each batch's changed rows (see ``streaming.tables``)."""
-    return (aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**trigger).foreachBatch(lambda df, batch_id: write_batch(df, log, batch_id)).start())
+def _running(aggregate: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Run a complete-mode aggregate and store each batch's result as a version of ``table``.
+
+    The result has one row per key (codes, drones or reasons), so each
+    version is small; see ``streaming.tables`` for versions and pruning.
+    """
+    return (aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .trigger(**trigger).foreachBatch(snapshot_writer(table)).start())
 
 
-def start_violation_counts(spark: SparkSession, archive: str, log: str, checkpoint: str,
+def start_violation_counts(spark: SparkSession, archive: str, table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-code violation counts of the archive as a checkpointed streaming aggregate."""
     records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
     counts = (records.where(F.col("violation_code").isNotNull())
               .groupBy("violation_code").agg(F.count(F.lit(1)).alias("n")))
-    return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
+    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 
 
-def start_failures_per_drone(spark: SparkSession, archive: str, log: str, checkpoint: str,
+def start_failures_per_drone(spark: SparkSession, archive: str, table: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep each drone's count of failing records; a drone appears with 0 on its first valid record."""
     records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
     counts = records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
-    return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
+    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 
 
-def start_reject_reason_counts(spark: SparkSession, quarantine: str, log: str, checkpoint: str,
+def start_reject_reason_counts(spark: SparkSession, quarantine: str, table: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Keep a running count of quarantined records per reason."""
     rejected = archive_stream(spark, quarantine, QUARANTINE)
     counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return _running(counts, log, checkpoint, trigger or INGEST_TRIGGER)
+    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 
 
 def _merge_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -119,3 +119,31 @@ def test_console_preview_runs(spark, odd):
     q = live.start_preview(spark, odd, options=table_topic("drone_messages"), trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_versions_are_pruned_within_a_run(spark):
+    from fleetwatch.streaming.tables import VersionWriter, complete_versions, read_version
+    root = work_path(spark, "versions")
+    writer = VersionWriter(root)
+    for batch_id in range(5):
+        writer.write(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
+    assert complete_versions(root) == [3, 4]
+    assert read_version(spark, root, "n long").first().n == 4
+    assert read_version(spark, root, "n long", before=4).first().n == 3
+    # A new run keeps what the earlier run left.
+    later = VersionWriter(root)
+    for batch_id in range(5, 8):
+        later.write(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
+    assert complete_versions(root) == [3, 4, 6, 7]
+
+
+def test_image_stream_logs_refusals(spark, odd):
+    from fleetwatch.plans import images
+    from fleetwatch.plans.streams import table_topic
+    from fleetwatch.streaming import archives
+    out = work_path(spark, "image-refusals")
+    q = archives.start_image_archive(spark, odd, f"{out}/ck", f"{out}/refused", root=f"{out}/objects",
+                                     options=table_topic("image_messages"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert _sorted(archives.read_refused(spark, f"{out}/refused"), "offset", "reason") == \
+        _sorted(images.refused_image_keys(spark, odd), "offset", "reason")
