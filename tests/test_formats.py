@@ -116,3 +116,9 @@ def test_fleet_report_from_delimited(spark, sf001):
     assert report[(4, "n_low_battery", None)] == failing
     backfilled = delimited.backfill_delimited_archive(spark, sf001)
     assert backfilled.count() == len(recs)
+
+
+def test_drone_labels(spark, odd):
+    ids = {f["drone_id"] + 0.0 for f in oracles.valid(odd).values()}
+    got = {r.drone_id: r.label for r in telemetry.drone_label(spark, odd).collect()}
+    assert got == {d: "id:" + oracles.fixed(d, 6) for d in ids}

@@ -147,3 +147,10 @@ def test_image_stream_logs_refusals(spark, odd):
     q.awaitTermination()
     assert _sorted(archives.read_refused(spark, f"{out}/refused"), "offset", "reason") == \
         _sorted(images.refused_image_keys(spark, odd), "offset", "reason")
+
+
+def test_batch_appends_equal_the_stream_archive(spark, odd):
+    appended = streams.append_telemetry(spark, odd)
+    streamed = streams.ingest_telemetry(spark, odd)
+    cols = appended.columns
+    assert _sorted(appended, *cols) == _sorted(streamed, *cols)
