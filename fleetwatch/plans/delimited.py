@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fleetwatch.functions.delimited import from_delimited_fields
 from fleetwatch.functions.fleet import failing_as_written
 from fleetwatch.operators.report import fleet_report
 from fleetwatch.schemas import DELIMITED_FIELDS, DELIMITED_REQUIRED, DELIMITED_TYPED
-from fleetwatch.session import work_path
+from fleetwatch.session import arrow_filesystem, work_path
 from fleetwatch.sources.files import read_table
 
 
@@ -59,20 +59,36 @@ def fleet_report_from_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_report(telemetry, fail=failing_as_written(F.col("battery")))
 
 
+def _loaded_ids(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("line_id BIGINT").parquet(table)
+    except AnalysisException:
+        return None
+
+
 def backfill(lines: DataFrame, table: str, rejects: str) -> None:
     """Load the older archive into a typed Parquet table; lines missing a required field go to ``rejects``.
 
-    The lines are split once into a staged table with a completeness flag,
-    so the two outputs come from a single parse and a single read of the
-    input.
+    The lines are split once into a staged table (under the checkpoint
+    root) with a completeness flag, so both outputs come from a single parse
+    and a single read of the input.  Lines whose ``line_id`` either output
+    already holds are skipped, so running the backfill again after a failure
+    completes it without repeating a row, and running it on a finished load
+    changes nothing.
     """
+    spark = lines.sparkSession
     staged = lines.select("line_id", "value", *from_delimited_fields(F.col("value")))
     staged = staged.withColumn("_complete", complete(staged))
-    stage_path = f"{table.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    for done in (_loaded_ids(spark, table), _loaded_ids(spark, rejects)):
+        if done is not None:
+            staged = staged.join(done, "line_id", "left_anti")
+    stage_path = work_path(spark, "backfill-staging")
     staged.write.mode("errorifexists").parquet(stage_path)
-    stage = lines.sparkSession.read.parquet(stage_path)
+    stage = spark.read.parquet(stage_path)
     stage.where("_complete").select(*[f.name for f in DELIMITED_TYPED.fields]).write.mode("append").parquet(table)
     stage.where("not _complete").select("line_id", "value").write.mode("append").parquet(rejects)
+    filesystem, base = arrow_filesystem(stage_path)
+    filesystem.delete_dir(base)
 
 
 def backfill_delimited_archive(spark: SparkSession, folder: str) -> DataFrame:

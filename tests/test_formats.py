@@ -122,3 +122,18 @@ def test_drone_labels(spark, odd):
     ids = {f["drone_id"] + 0.0 for f in oracles.valid(odd).values()}
     got = {r.drone_id: r.label for r in telemetry.drone_label(spark, odd).collect()}
     assert got == {d: "id:" + oracles.fixed(d, 6) for d in ids}
+
+
+def test_backfill_is_rerunnable(spark, odd):
+    from fleetwatch.session import work_path
+    lines = delimited.delimited_lines(spark, odd)
+    root = work_path(spark, "backfill-test")
+    first_half = lines.where(F.col("line_id") % 2 == 0)
+    delimited.backfill(first_half, f"{root}/t", f"{root}/r")
+    delimited.backfill(lines, f"{root}/t", f"{root}/r")
+    delimited.backfill(lines, f"{root}/t", f"{root}/r")
+    typed = spark.read.parquet(f"{root}/t")
+    rejected = spark.read.parquet(f"{root}/r")
+    assert typed.count() == typed.select("line_id").distinct().count()
+    assert typed.count() + rejected.count() == lines.count()
+    assert typed.count() == delimited.delimited_telemetry(lines).count()
