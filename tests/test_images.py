@@ -105,3 +105,13 @@ def test_publish_drone_images_one_row_per_record(spark, sf001):
     attached = {r.source_offset: (r.key, r.md5) for r in images.attach_images(spark, sf001).collect()}
     published = {r.source_offset: (r.key, r.md5) for r in images.publish_drone_images(spark, sf001).collect()}
     assert published == attached
+
+
+def test_image_archive_gaps(spark, odd):
+    named = {_key_text(f["image"]) for f in oracles.valid(odd).values() if f["image"] is not None}
+    stored = collections.Counter(r["key"] for r in oracles.table(odd, "image_messages")
+                                 if r["key"] and "/" not in r["key"] and "\\" not in r["key"]
+                                 and r["value"] is not None)
+    expected = {k: n for k, n in stored.items() if k not in named}
+    got = {r.key: r.n_records for r in images.image_archive_gaps(spark, odd).collect()}
+    assert got == expected

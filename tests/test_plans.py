@@ -25,6 +25,7 @@ BATCH_JOBS = {
     "attach_images": images.attach_images, "violation_evidence": images.violation_evidence,
     "missing_image_report": images.missing_image_report, "image_key_conflicts": images.image_key_conflicts,
     "refused_image_keys": images.refused_image_keys, "from_delimited": delimited.from_delimited,
+    "image_archive_gaps": images.image_archive_gaps, "publish_lag_per_drone": telemetry.publish_lag_per_drone,
     "fleet_report_from_delimited": delimited.fleet_report_from_delimited,
 }
 
