@@ -37,6 +37,7 @@ def history_fields(line: Column) -> list[Column]:
 
 
 def is_blank_line(line: Column) -> Column:
+    """True for a line that is empty after trimming spaces, tabs and carriage returns."""
     return trimmed(line) == F.lit("")
 
 

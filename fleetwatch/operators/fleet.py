@@ -42,15 +42,18 @@ def select_violations(records: DataFrame) -> DataFrame:
 
 
 def flag_failures(records: DataFrame) -> DataFrame:
+    """Each record's battery and whether it reports a failing drone (battery exactly 0)."""
     return records.select("offset", "battery", failing(F.col("battery")).alias("failing"))
 
 
 def classify_hemisphere(records: DataFrame) -> DataFrame:
+    """Each record's latitude and hemisphere: 'north' above 0, 'south' below, NULL on the equator."""
     return records.select("offset", "drone_latitude", hemisphere(F.col("drone_latitude")).alias("hemisphere"))
 
 
 def classify_temperature(records: DataFrame, cold_below: float = COLD_BELOW,
                          hot_above: float = HOT_ABOVE) -> DataFrame:
+    """Each record's temperature and band: 'cold' below ``cold_below``, 'hot' above ``hot_above``."""
     return records.select("offset", "temperature",
                           temperature_band(F.col("temperature"), cold_below, hot_above).alias("band"))
 

@@ -31,6 +31,7 @@ SELECT line_id,
 
 
 def delimited_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The older archive as captured: (line_id, value)."""
     return read_table(spark, folder, "delimited_records")
 
 
@@ -39,17 +40,19 @@ def split_records(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", *from_delimited_fields(F.col("value")))
 
 
-def complete(typed: DataFrame) -> F.Column:
+def complete() -> F.Column:
+    """True where every required position (id, position, time, battery, temperature) parsed."""
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in DELIMITED_REQUIRED])
 
 
 def delimited_telemetry(lines: DataFrame) -> DataFrame:
     """Lines that carry every required field, as records the fleet questions accept."""
     typed = split_records(lines)
-    return typed.where(complete(typed)).withColumnRenamed("line_id", "offset")
+    return typed.where(complete()).withColumnRenamed("line_id", "offset")
 
 
 def from_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the older archive split into its eight typed fields by position."""
     return split_records(delimited_lines(spark, folder))
 
 
@@ -78,7 +81,7 @@ def backfill(lines: DataFrame, table: str, rejects: str) -> None:
     """
     spark = lines.sparkSession
     staged = lines.select("line_id", "value", *from_delimited_fields(F.col("value")))
-    staged = staged.withColumn("_complete", complete(staged))
+    staged = staged.withColumn("_complete", complete())
     for done in (_loaded_ids(spark, table), _loaded_ids(spark, rejects)):
         if done is not None:
             staged = staged.join(done, "line_id", "left_anti")

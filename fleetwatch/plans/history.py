@@ -51,34 +51,42 @@ FROM ({PARSE_HISTORY_SQL}) WHERE drone_id IS NOT NULL GROUP BY drone_id
 
 
 def uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded history files as captured: one row per line."""
     return read_table(spark, folder, "history_uploads")
 
 
 def load_history_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every upload except the header, exactly as stored."""
     return history_lines(uploads(spark, folder))
 
 
 def parse_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-blank data line split into drone id, status, address and violation code."""
     return hist.parse_history(uploads(spark, folder))
 
 
 def history_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """History lines per violation code."""
     return hist.history_violation_counts(parse_history(spark, folder))
 
 
 def history_violations_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drone: history lines and the lines that carry a violation code."""
     return hist.history_violations_per_drone(parse_history(spark, folder))
 
 
 def history_address_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place: history lines and violations, with spellings of one address merged."""
     return hist.history_address_counts(parse_history(spark, folder))
 
 
 def combined_violations_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drone: violations in live telemetry next to violations in history lines."""
     return hist.combined_violations_per_drone(records(spark, folder), parse_history(spark, folder))
 
 
 def resent_history_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that repeat an earlier upload of the same file line for line."""
     return hist.resent_history_uploads(uploads(spark, folder))
 
 
@@ -111,4 +119,5 @@ def history_topic(spark: SparkSession, folder: str) -> str:
 
 
 def read_history_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """A history topic folder read as one batch."""
     return read_topic(spark, topic)

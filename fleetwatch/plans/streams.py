@@ -79,11 +79,13 @@ def run_ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the captured topic through the ingest job once and read the archive back."""
     archive, _ = run_ingest(spark, folder)
     return telemetry.read_archive(spark, archive)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the captured topic through the ingest job once and read the quarantine back."""
     _, quarantine = run_ingest(spark, folder)
     return telemetry.read_quarantine(spark, quarantine)
 
@@ -163,16 +165,19 @@ def _running(spark: SparkSession, folder: str, start, name: str, schema: str,
 
 
 def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then keep running violation counts per code over the archive stream."""
     return _running(spark, folder, telemetry.start_violation_counts, "violation-counts",
                     "violation_code DOUBLE, n BIGINT")
 
 
 def stream_failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then keep running failure counts per drone over the archive stream."""
     return _running(spark, folder, telemetry.start_failures_per_drone, "failures-per-drone",
                     "drone_id DOUBLE, n_failures BIGINT")
 
 
 def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then keep running reject counts per reason over the quarantine stream."""
     return _running(spark, folder, telemetry.start_reject_reason_counts, "reject-reasons",
                     "reason STRING, n BIGINT", source="quarantine")
 

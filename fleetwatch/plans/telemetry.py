@@ -54,38 +54,47 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's nine typed fields, or its reject reason."""
     return msg.parse_messages(capture(spark, folder))
 
 
 def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records whose payload is a valid message, unchanged."""
     return msg.valid_messages(capture(spark, folder))
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records whose payload is not a valid message, with the reason."""
     return msg.rejected_messages(capture(spark, folder))
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per reason; always three rows."""
     return msg.reject_reason_counts(capture(spark, folder))
 
 
 def select_alerts(spark: SparkSession, folder: str, code: float = fleet.ALERT_CODE) -> DataFrame:
+    """Valid records with the urgent violation code (4 by default)."""
     return fleet.select_alerts(records(spark, folder), code)
 
 
 def select_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records that report any violation code."""
     return fleet.select_violations(records(spark, folder))
 
 
 def flag_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid record flagged failing when its battery reads exactly 0."""
     return fleet.flag_failures(records(spark, folder))
 
 
 def classify_hemisphere(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid record labelled north or south of the equator."""
     return fleet.classify_hemisphere(records(spark, folder))
 
 
 def classify_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid record labelled cold or hot."""
     return fleet.classify_temperature(records(spark, folder))
 
 
@@ -104,62 +113,77 @@ def alert_notifications(spark: SparkSession, folder: str, sender: str = DEFAULT_
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 1: valid records per violation code."""
     return fleet.violation_counts(records(spark, folder))
 
 
 def violation_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 1's proportion: each code's count and share of all violations."""
     return fleet.violation_shares(records(spark, folder))
 
 
 def violations_by_hemisphere(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 2: violations north and south, with their shares."""
     return fleet.violations_by_hemisphere(records(spark, folder))
 
 
 def failures_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 3: failing records in cold and in hot weather."""
     return fleet.failures_by_temperature(records(spark, folder))
 
 
 def low_battery_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 4's numerator: records that report an empty battery."""
     return fleet.low_battery_count(records(spark, folder))
 
 
 def low_battery_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 4: the percentage of records that report an empty battery."""
     return fleet.low_battery_share(records(spark, folder))
 
 
 def failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 5: failing records per drone, drones without failures included."""
     return fleet.failures_per_drone(records(spark, folder))
 
 
 def most_common_violation(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 1's answer: the most reported violation code."""
     return fleet.most_common_violation(records(spark, folder))
 
 
 def top_hemisphere(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 2's answer: the hemisphere with more violations."""
     return fleet.top_hemisphere(records(spark, folder))
 
 
 def top_failure_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Question 3's answer: whether more failures happen in cold or hot weather."""
     return fleet.top_failure_temperature(records(spark, folder))
 
 
 def drone_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The display label of every drone, as the report keys question 5."""
     return fleet.drone_labels(records(spark, folder))
 
 
 def alerts_per_drone(spark: SparkSession, folder: str) -> DataFrame:
+    """Urgent alerts per drone with the times of its first and last alert."""
     return fleet.alerts_per_drone(records(spark, folder))
 
 
 def daily_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per event day and code."""
     return fleet.daily_violation_counts(records(spark, folder))
 
 
 def low_battery_drone_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of drones that ever reported an empty battery."""
     return fleet.low_battery_drone_share(records(spark, folder))
 
 
 def approx_low_battery_drone_share(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate of the share of drones that ever failed, for very large fleets."""
     return fleet.approx_low_battery_drone_share(records(spark, folder))
 
 
@@ -178,14 +202,17 @@ def to_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload texts held at two or more offsets."""
     return cap.repeated_payloads(capture(spark, folder))
 
 
 def redelivered_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets the capture holds more than once."""
     return cap.redelivered_offsets(capture(spark, folder))
 
 
 def preview_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten records with the lowest offsets, for an operator to watch."""
     return preview(capture(spark, folder), 10)
 
 

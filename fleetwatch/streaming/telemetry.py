@@ -55,6 +55,7 @@ def with_block(schema: T.StructType) -> T.StructType:
 
 
 def offset_block(offset) -> F.Column:
+    """The block number of an offset, the partition value of the block-partitioned tables."""
     return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
 
 
@@ -145,6 +146,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantine written by ``start_ingest``: rejected records with their reason."""
     return (spark.read.schema(with_block(QUARANTINE)).options(**PART_FILES).parquet(quarantine)
             .select(*QUARANTINE.fieldNames()))
 
@@ -179,6 +181,7 @@ def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkp
 
 
 def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
+    """A folder-backed alert topic written by ``start_alert_router``."""
     return spark.read.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").options(**PART_FILES).parquet(alert_topic)
 
 
