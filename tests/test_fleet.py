@@ -222,3 +222,14 @@ def test_publish_lag_per_drone(spark, odd):
     for d, (n, late, top) in expected.items():
         assert got[d][:2] == (n, late)
         assert math.isclose(got[d][2], top, abs_tol=1e-5)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_invariants(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    per_drone = telemetry.failures_per_drone(spark, path).agg(F.sum("n_failures")).first()[0] or 0
+    assert per_drone == telemetry.low_battery_count(spark, path).first().n_low_battery
+    per_code = telemetry.violation_counts(spark, path).agg(F.sum("n")).first()[0] or 0
+    assert per_code == telemetry.select_violations(spark, path).count()
+    shares = telemetry.violation_shares(spark, path).agg(F.sum("pct")).first()[0]
+    assert math.isclose(shares, 100.0)
