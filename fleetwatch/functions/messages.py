@@ -86,7 +86,9 @@ def reject_reason(value: Column, typed: Column, variant: Column) -> Column:
                                           for f in REQUIRED_FIELDS])
     no_reason = F.lit(None).cast("string")
     return (
-        F.when(value.isNull() | (body == F.lit("")), F.lit("malformed_json"))
+        # The typed parse gives a NULL struct exactly for NULL, empty and blank text, so the
+        # payload is trimmed only on the rare corrupt path below.
+        F.when(typed.isNull(), F.lit("malformed_json"))
         .when(typed[_CORRUPT].isNull(), F.when(complete, no_reason).otherwise(F.lit("missing_field")))
         .when(variant[_CORRUPT].isNull(),
               F.when(~well_typed, F.lit("wrong_type")).when(present, no_reason).otherwise(F.lit("missing_field")))
