@@ -151,7 +151,7 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
             .select(*QUARANTINE.fieldNames()))
 
 
-def _route_batch(alert_topic: str, code: float):
+def _route_batch(alert_topic: str, code: float, alert_brokers: str | None, kafka_topic: str | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         unique = _unique_batch(batch)
         try:
@@ -160,7 +160,17 @@ def _route_batch(alert_topic: str, code: float):
             out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
                                 encode_message().alias("value"), F.current_timestamp().alias("published_at"),
                                 F.col("offset").alias("source_offset"))
+            if alert_brokers:
+                out = out.persist()
+                # Kafka first, then the folder log: a crash in between republishes, never loses an alert.
+                header = F.struct(F.lit("source_offset").alias("key"),
+                                  F.col("source_offset").cast("string").cast("binary").alias("value"))
+                (out.select("key", "value", F.array(header).alias("headers")).write.format("kafka")
+                 .option("kafka.bootstrap.servers", alert_brokers).option("topic", kafka_topic)
+                 .option("includeHeaders", "true").save())
             _append(out, alert_topic, "source_offset")
+            if alert_brokers:
+                out.unpersist()
         finally:
             unique.unpersist()
     return apply
@@ -168,16 +178,20 @@ def _route_batch(alert_topic: str, code: float):
 
 def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkpoint: str,
                        code: float = ALERT_CODE, brokers: str | None = None, options: dict | None = None,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, alert_brokers: str | None = None,
+                       kafka_alert_topic: str = "alert") -> StreamingQuery:
     """Publish every valid message whose violation code equals ``code`` to the alert topic, re-encoded.
 
-    The alert topic is folder-backed and partitioned by offset block; an
-    alert keeps its source offset, which is also its offset on the alert
-    topic, so no source offset is published twice, also across restarts.
+    The folder-backed alert topic ``alert_topic`` is partitioned by offset
+    block; an alert keeps its source offset, which is also its offset there,
+    so no source offset is recorded twice, also across restarts.  With
+    ``alert_brokers`` each batch is also published to the Kafka topic
+    ``kafka_alert_topic`` (source offset in a header), before it is
+    recorded, so Kafka delivery is at-least-once.
     """
     stream = read_text_topic(spark, topic, brokers, options)
     return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or ALERT_TRIGGER))
-            .foreachBatch(_route_batch(alert_topic, code)).start())
+            .foreachBatch(_route_batch(alert_topic, code, alert_brokers, kafka_alert_topic)).start())
 
 
 def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
