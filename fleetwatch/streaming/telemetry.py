@@ -70,13 +70,16 @@ def _block_paths(table: str, blocks: list[int]) -> list[str]:
     return paths
 
 
-def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[int]) -> DataFrame | None:
-    """(partition, offset) of the rows ``table`` holds in ``blocks``; reads only those folders."""
+def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[int], low: int,
+                 high: int) -> DataFrame | None:
+    """(partition, offset) of the rows ``table`` holds in ``blocks`` within [low, high]; reads only those."""
     paths = _block_paths(table, blocks)
     if not paths:
         return None
     stored = (spark.read.schema(f"partition INT, {offset_col} BIGINT").option("basePath", table)
               .options(**PART_FILES).parquet(*paths))
+    # The range filter reaches the Parquet reader, which skips files and row groups outside it.
+    stored = stored.where(F.col(offset_col).between(F.lit(low), F.lit(high)))
     return stored.select("partition", F.col(offset_col).alias("offset"))
 
 
@@ -84,15 +87,20 @@ def new_records(unique: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
     """The records of ``unique`` (one row per partition and offset) that none of ``tables`` holds yet.
 
     ``tables`` are (folder, offset column) pairs of block-partitioned tables.
-    Only the block folders the batch touches are looked up and read (one
-    entry per 2**20 offsets the batch spans, a short list bounded by the
-    batch size), so the check costs a pruned read of two columns and never
-    lists the whole table.  A record is identified by topic partition and
-    offset, as Kafka numbers offsets per partition.
+    Only the block folders the batch touches are looked up (one entry per
+    2**20 offsets the batch spans, a short list bounded by the batch size),
+    and within them only rows in the batch's own offset range are read, so
+    the check reads two columns of the files that overlap the batch and
+    never lists the whole table.  A record is identified by topic partition
+    and offset, as Kafka numbers offsets per partition.
     """
     spark = unique.sparkSession
-    blocks = unique.agg(F.collect_set(offset_block(F.col("offset")))).first()[0]
-    stored = [s for s in (_stored_keys(spark, t, k, blocks) for t, k in tables) if s is not None]
+    bounds = unique.agg(F.collect_set(offset_block(F.col("offset"))).alias("blocks"),
+                        F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+    if bounds.low is None:
+        return unique
+    stored = [s for s in (_stored_keys(spark, t, k, bounds.blocks, bounds.low, bounds.high) for t, k in tables)
+              if s is not None]
     if not stored:
         return unique
     seen = reduce(DataFrame.unionByName, stored)
