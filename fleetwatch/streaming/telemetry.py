@@ -19,6 +19,7 @@ alerts); pass ``{"availableNow": True}`` to process what is there and stop.
 
 from __future__ import annotations
 
+import posixpath
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,21 @@ def offset_block(offset) -> F.Column:
 
 
 def _block_paths(table: str, blocks: list[int]) -> list[str]:
-    """The existing block folders of ``table`` among ``blocks``, found with one lookup per block."""
+    """The existing block folders of ``table`` among ``blocks``.
+
+    A few blocks are looked up one by one; a batch that spans many blocks
+    (a replayed range) lists the table folder once instead.
+    """
     from pyarrow import fs as pafs
     filesystem, base = arrow_filesystem(table)
-    paths = []
-    for b in blocks:
-        if filesystem.get_file_info(f"{base}/{BLOCK_COLUMN}={b}").type == pafs.FileType.Directory:
-            paths.append(f"{table.rstrip('/')}/{BLOCK_COLUMN}={b}")
-    return paths
+    if len(blocks) > 32:
+        listing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        present = {posixpath.basename(e.path) for e in listing if e.type == pafs.FileType.Directory}
+        found = [b for b in blocks if f"{BLOCK_COLUMN}={b}" in present]
+    else:
+        found = [b for b in blocks
+                 if filesystem.get_file_info(f"{base}/{BLOCK_COLUMN}={b}").type == pafs.FileType.Directory]
+    return [f"{table.rstrip('/')}/{BLOCK_COLUMN}={b}" for b in found]
 
 
 def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[int], low: int,

@@ -154,3 +154,11 @@ def test_batch_appends_equal_the_stream_archive(spark, odd):
     streamed = streams.ingest_telemetry(spark, odd)
     cols = appended.columns
     assert _sorted(appended, *cols) == _sorted(streamed, *cols)
+
+
+def test_block_lookup_by_listing_and_by_probe(spark, odd):
+    archive, _ = streams.run_ingest(spark, odd)
+    few = live._block_paths(archive, [0, 1, 999])
+    many = live._block_paths(archive, list(range(0, 40)) + [999])
+    assert few == [p for p in many if p.rsplit("=", 1)[1] in {"0", "1", "999"}]
+    assert all(p.startswith(archive) for p in many)
