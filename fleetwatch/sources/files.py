@@ -34,6 +34,31 @@ def load_history_lines(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("line_no") > 1).select("upload_id", "line_no", F.col("line").alias("value"))
 
 
+# Reads each line of an uploaded history file whole: the header line of every file is
+# skipped, no field delimiter (U+0001 never occurs in the text), no quoting, no trimming,
+# and records end only at a line feed so a trailing carriage return stays in the line.
+HISTORY_FILE_OPTIONS = {
+    "header": "true",
+    "sep": "\u0001",
+    "quote": "\u0000",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+}
+
+
+def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded history files as (file_path, value) lines, without each file's header line.
+
+    Spark's CSV reader drops exactly one header line per file, also when a
+    file is split across tasks.  It also skips blank lines; the uploads table
+    (``load_history_lines``) keeps them.
+    """
+    lines = spark.read.schema("value STRING").options(**HISTORY_FILE_OPTIONS).csv(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), "value")
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The image landing folder as rows of (path, modification_time, length, content)."""
     files = spark.read.format("binaryFile").load(folder)
