@@ -60,7 +60,12 @@ def read_history_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The image landing folder as rows of (path, modification_time, length, content)."""
+    """The image landing folder as rows of (path, modification_time, length, content).
+
+    Spark's file scans make no split for a zero-length file, so an empty
+    image file in a real folder is not listed here (a captured table of the
+    folder keeps it).
+    """
     files = spark.read.format("binaryFile").load(folder)
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
