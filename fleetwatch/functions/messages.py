@@ -51,6 +51,10 @@ _TYPED_SCHEMA = T.StructType(
 # whose top level is not an object.
 _VARIANT_SCHEMA = T.StructType(
     [T.StructField(f, T.VariantType()) for f in MESSAGE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
+# Declares no field, so it only checks that the text is one JSON object.
+_SHAPE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
+_ARRAY_SCHEMA = T.ArrayType(T.StringType())
+_ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -92,7 +96,16 @@ def reject_reason(value: Column, typed: Column, variant: Column) -> Column:
         .when(typed[_CORRUPT].isNull(), F.when(complete, no_reason).otherwise(F.lit("missing_field")))
         .when(variant[_CORRUPT].isNull(),
               F.when(~well_typed, F.lit("wrong_type")).when(present, no_reason).otherwise(F.lit("missing_field")))
-        .when(body.startswith(F.lit("{")), F.lit("malformed_json"))
+        # The VARIANT parse also refuses repeated names nested inside a message field; when a
+        # parse that declares no field accepts the text, such a field holds an object: wrong type.
+        .when(body.startswith(F.lit("{")),
+              F.when(F.from_json(value, _SHAPE_SCHEMA, STRICT_JSON_OPTIONS)[_CORRUPT].isNull(), F.lit("wrong_type"))
+              .otherwise(F.lit("malformed_json")))
+        # A top-level array is valid JSON of the wrong shape; reading it as strings accepts any
+        # elements, objects with repeated names included, and still refuses broken text.
+        .when(body.startswith(F.lit("[")),
+              F.when(F.from_json(value, _ARRAY_SCHEMA, _ARRAY_OPTIONS).isNotNull(), F.lit("wrong_type"))
+              .otherwise(F.lit("malformed_json")))
         .when(F.try_parse_json(value).isNotNull(), F.lit("wrong_type"))
         .otherwise(F.lit("malformed_json"))
     )

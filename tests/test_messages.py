@@ -25,9 +25,14 @@ CASES = [
     ('{"drone_id":true,' + BASE[13:] + "}", "wrong_type"),
     ("{" + BASE + ',"violation_code":"4"}', "wrong_type"),
     ("{" + BASE + ',"image":{"id":1}}', "wrong_type"),
+    ("{" + BASE + ',"image":{"x":1,"x":2}}', "wrong_type"),
+    ("{" + BASE + ',"note":{"x":1,"x":2}}', None),
     ('{"drone_id":"x",' + BASE + "}", None),
     ("{" + BASE + ',"drone_id":"x"}', "wrong_type"),
     ("[{" + BASE + "}]", "wrong_type"),
+    ('[{"a":1,"a":2}]', "wrong_type"),
+    ("[]", "wrong_type"),
+    ("[1,]", "malformed_json"),
     ("5", "wrong_type"),
     ('"text"', "wrong_type"),
     ("null", "wrong_type"),
