@@ -61,3 +61,11 @@ def test_counts_aggregate_partially(spark, sf001):
     plan = _plan(telemetry.failures_per_drone(spark, sf001))
     assert plan.count("HashAggregate") >= 4
     assert "partial_count" in plan
+
+
+def test_command_line_finds_jobs():
+    from fleetwatch.__main__ import find_job
+    assert find_job("fleet_report") is telemetry.fleet_report
+    assert find_job("parse_history") is history.parse_history
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
