@@ -81,7 +81,10 @@ def resent_history_uploads(uploads: DataFrame) -> DataFrame:
                   .select("upload_id", F.col("first.upload_id").alias("first_upload_id"), "n_lines")
                   .where(F.col("upload_id") != F.col("first_upload_id")))
     mine = uploads.select("upload_id", "line_no", "line")
-    theirs = uploads.select(F.col("upload_id").alias("first_upload_id"), "line_no", F.col("line").alias("first_line"))
+    originals = candidates.select("first_upload_id").distinct()
+    # Only lines of uploads that some candidate names as its original take part in the comparison.
+    theirs = (uploads.select(F.col("upload_id").alias("first_upload_id"), "line_no", F.col("line").alias("first_line"))
+              .join(originals, "first_upload_id", "left_semi"))
     matched = (candidates.join(mine, "upload_id").join(theirs, ["first_upload_id", "line_no"])
                .where(F.col("line") == F.col("first_line"))
                .groupBy("upload_id", "first_upload_id", "n_lines").agg(F.count(F.lit(1)).alias("n_equal")))
