@@ -162,3 +162,26 @@ def test_block_lookup_by_listing_and_by_probe(spark, odd):
     many = live._block_paths(archive, list(range(0, 40)) + [999])
     assert few == [p for p in many if p.rsplit("=", 1)[1] in {"0", "1", "999"}]
     assert all(p.startswith(archive) for p in many)
+
+
+def test_status_table_survives_a_restart(spark, odd):
+    from fleetwatch.operators.fleet import latest_status
+    from fleetwatch.streaming.tables import read_version
+    topic = work_path(spark, "status-topic")
+    capture = telemetry.capture(spark, odd).select(
+        [f.name for f in TEXT_ENVELOPE.fields] + [F.col("_metadata.row_index").alias("pos")])
+    n = capture.count()
+    for i in range(3):
+        capture.where((F.col("pos") * 3 >= i * n) & (F.col("pos") * 3 < (i + 1) * n)) \
+            .select(*[f.name for f in TEXT_ENVELOPE.fields]).coalesce(1).write.mode("append").parquet(topic)
+    out = work_path(spark, "status-restart")
+    args = (spark, topic, f"{out}/table", f"{out}/ck")
+    first = live.start_status_table(*args, options={"maxFilesPerTrigger": "1"}, trigger={"processingTime": "0 seconds"})
+    while len(first.recentProgress) < 1:
+        first.awaitTermination(0.2)
+    first.stop()
+    second = live.start_status_table(*args, options={"maxFilesPerTrigger": "1"}, trigger={"availableNow": True})
+    second.awaitTermination()
+    cols = ["drone_id", "offset", "time", "battery"]
+    table = read_version(spark, f"{out}/table", live.STATUS_SCHEMA)
+    assert _sorted(table, *cols) == _sorted(latest_status(telemetry.records(spark, odd)), *cols)
