@@ -246,26 +246,26 @@ def _running(aggregate: DataFrame, table: str, checkpoint: str, trigger: dict) -
 
 
 def start_violation_counts(spark: SparkSession, archive: str, table: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep the per-code violation counts of the archive as a checkpointed streaming aggregate."""
-    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
+    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE, options)
     counts = (records.where(F.col("violation_code").isNotNull())
               .groupBy("violation_code").agg(F.count(F.lit(1)).alias("n")))
     return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 
 
 def start_failures_per_drone(spark: SparkSession, archive: str, table: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep each drone's count of failing records; a drone appears with 0 on its first valid record."""
-    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE)
+    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE, options)
     counts = records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
     return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 
 
 def start_reject_reason_counts(spark: SparkSession, quarantine: str, table: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep a running count of quarantined records per reason."""
-    rejected = archive_stream(spark, quarantine, QUARANTINE)
+    rejected = archive_stream(spark, quarantine, QUARANTINE, options)
     counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
 

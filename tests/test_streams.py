@@ -185,3 +185,19 @@ def test_status_table_survives_a_restart(spark, odd):
     cols = ["drone_id", "offset", "time", "battery"]
     table = read_version(spark, f"{out}/table", live.STATUS_SCHEMA)
     assert _sorted(table, *cols) == _sorted(latest_status(telemetry.records(spark, odd)), *cols)
+
+
+def test_running_counts_survive_a_restart(spark, odd):
+    from fleetwatch.streaming.tables import read_version
+    archive, _ = streams.run_ingest(spark, odd)
+    out = work_path(spark, "counts-restart")
+    args = (spark, archive, f"{out}/table", f"{out}/ck")
+    small = {"maxFilesPerTrigger": "1"}
+    first = live.start_violation_counts(*args, trigger={"processingTime": "0 seconds"}, options=small)
+    while len(first.recentProgress) < 1:
+        first.awaitTermination(0.2)
+    first.stop()
+    second = live.start_violation_counts(*args, trigger={"availableNow": True}, options=small)
+    second.awaitTermination()
+    table = read_version(spark, f"{out}/table", "violation_code DOUBLE, n BIGINT")
+    assert _sorted(table, "violation_code", "n") == _sorted(telemetry.violation_counts(spark, odd), "violation_code", "n")
