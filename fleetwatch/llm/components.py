@@ -1,0 +1,39 @@
+"""Connected components of a graph given as pairs, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetwatch.llm.tables import stored
+
+
+def _star(pairs: DataFrame) -> DataFrame:
+    """Tie the greater neighbours of each node to its least neighbour, then the smaller ones to their least."""
+    both = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = large.groupBy("a").agg(F.min("b").alias("least"))
+    small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return small.union(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def components(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the least node reachable, for every node of the long pairs ``(a, b)``.
+
+    Each round writes the contracted pairs to a work table.  The number of
+    rounds grows with the logarithm of the longest chain, not with its length.
+    A node with very many neighbours costs a join that Spark can split, never
+    one task.  No pairs give no rows; a pair of equal nodes is ignored.
+    """
+    pairs = stored(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    digest = None
+    while True:
+        pairs = stored(_star(pairs), "stars")
+        now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == digest or not now[0]:
+            break
+        digest = now
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
