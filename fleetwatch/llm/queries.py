@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import language, mixing, simhash, token_files
+from fleetwatch.llm import decontaminate, language, mixing, simhash, token_files
 from fleetwatch.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -51,3 +51,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document."""
     return mixing.mix(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and how much of it they hold."""
+    return decontaminate.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
