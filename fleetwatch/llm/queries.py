@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import decontaminate, language, mixing, simhash, token_files
+from fleetwatch.llm import personal_data as personal_data_spans
 from fleetwatch.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +57,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontaminate.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data, and of terms that reveal it, in every document."""
+    found = personal_data_spans.disclosures(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data_spans.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data_spans.span_list(F.col("base")), 256).alias("base_sha256"),
+                        personal_data_spans.span_list(F.col("spans")).alias("spans"))
