@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import decontaminate, language, mixing, simhash, token_files
+from fleetwatch.llm import decontaminate, language, mixing, simhash, token_files, web_text
 from fleetwatch.llm import personal_data as personal_data_spans
 from fleetwatch.session import work_path
 
@@ -66,3 +66,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for kind in personal_data_spans.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(personal_data_spans.span_list(F.col("base")), 256).alias("base_sha256"),
                         personal_data_spans.span_list(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return _table(spark, folder, "pages").select("page_id", "url", web_text.extract("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
