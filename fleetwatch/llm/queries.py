@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import decontaminate, language, mixing, simhash, token_files, web_text
+from fleetwatch.llm import (
+    decontaminate,
+    language,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+    web_text,
+)
 from fleetwatch.llm import personal_data as personal_data_spans
 from fleetwatch.session import work_path
 
@@ -72,3 +82,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return _table(spark, folder, "pages").select("page_id", "url", web_text.extract("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality, and whether to keep it."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, _table(spark, folder, "labels"))
+    return quality.score(docs, model).select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and after its personal data gives way to placeholders."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
+    found = personal_data_spans.entities(_table(spark, folder, "documents"))
+    changes = F.transform("base", lambda s: F.struct(s["start"], s["end"], F.concat(
+        F.lit("["), s["kind"], F.lit("]")).alias("new")))
+    counted = token_counts.with_counts(found, tokenizer).withColumn("n_tokens_before", F.col("n_tokens"))
+    return token_counts.recount(counted, changes, tokenizer).select(
+        "doc_id", "n_tokens_before", F.size("base").alias("n_edits"), "n_encoded", "n_tokens")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
