@@ -85,31 +85,26 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     rank_of_id[id_of_rank] = np.arange(vocabulary, dtype="<u4")
     ranks = docs.sparkSession.sparkContext.broadcast(rank_of_id)
 
-    @F.arrow_udf("struct<n_tokens:long,control:binary,data:binary>")
-    def code(column: pa.Array) -> pa.Array:
-        ids = [np.frombuffer(x, dtype=dtype) for x in column.to_pylist()]
-        packed = [pack(ranks.value[x]) for x in ids]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in ids], pa.int64()), *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],
-            ["n_tokens", "control", "data"])
-
-    coded = raw.select("doc_id", code("ids").alias("coded")).select("doc_id", "coded.*")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id())
-    ordered.mapInArrow(_number, "doc_id long, n_tokens long, control binary, data binary, shard int, start long").write.option(
+    def code(batches):
+        """Code the documents of a shard, and count the ids that stand before each in the shard."""
+        held = 0
+        for batch in batches:
+            ids = [np.frombuffer(x, dtype=dtype) for x in batch.column("ids").to_pylist()]
+            counts = np.array([len(x) for x in ids], dtype=np.int64)
+            starts = held + np.cumsum(counts) - counts
+            held += int(counts.sum())
+            packed = [pack(ranks.value[x]) for x in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("shard"), pa.array(starts), pa.array(counts),
+                 *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],
+                ["doc_id", "shard", "start", "n_tokens", "control", "data"])
+
+    raw.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id()).mapInArrow(
+        code, "doc_id long, shard int, start long, n_tokens long, control binary, data binary").write.option(
         "compression", "zstd").parquet(path)
     return TokenFiles(path, id_of_rank)
 
 
-def _number(batches):
-    """Add to each document of a shard how many ids stand before it in the shard."""
-    held = 0
-    for batch in batches:
-        counts = batch.column("n_tokens").to_numpy()
-        ends = held + np.cumsum(counts)
-        held = int(ends[-1]) if len(ends) else held
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - counts)], [*batch.schema.names, "start"])
-
-
 def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every document.
 
