@@ -17,7 +17,7 @@ from fleetwatch.operators.messages import distinct_records, telemetry_rows
 from fleetwatch.plans.history import history_topic
 from fleetwatch.plans.telemetry import (
     DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT, capture)
-from fleetwatch.schemas import TEXT_ENVELOPE
+from fleetwatch.schemas import NOTIFICATION, TEXT_ENVELOPE
 from fleetwatch.session import work_path
 from fleetwatch.sources.files import scan_telemetry as scan
 from fleetwatch.sources.sinks import append_telemetry as append_rows
@@ -30,9 +30,12 @@ from fleetwatch.streaming.tables import read_version
 ONCE = {"availableNow": True}
 
 
-def table_topic(name: str) -> dict:
-    """Reader options that stream one captured table out of the tables folder."""
-    return {"pathGlobFilter": f"{name}.parquet"}
+def table_topic(folder: str, name: str) -> str:
+    """The path that streams one captured table, stored as a single file or as a folder of part files.
+
+    Spark streams a single file only if the path is a pattern, so the last letter is written as one.
+    """
+    return f"{folder}/{name}.parque[t]"
 
 
 def _finish(*queries) -> None:
@@ -50,7 +53,7 @@ def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
     sink is read, with one partial aggregation on the offset.
     """
     out = work_path(spark, "text-topic")
-    stream = text_topic(spark, folder, options=table_topic("drone_messages"))
+    stream = text_topic(spark, table_topic(folder, "drone_messages"))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(**ONCE).start(f"{out}/data"))
     _finish(q)
@@ -60,7 +63,7 @@ def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
 def read_binary_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the image topic and read it back, describing each value by length and md5."""
     out = work_path(spark, "binary-topic")
-    stream = binary_topic(spark, folder, options=table_topic("image_messages"))
+    stream = binary_topic(spark, table_topic(folder, "image_messages"))
     described = stream.select("offset", "partition", "key", F.octet_length("value").cast("long").alias("length"),
                               F.md5("value").alias("md5"), "published_at")
     q = (described.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
@@ -72,8 +75,8 @@ def read_binary_topic(spark: SparkSession, folder: str) -> DataFrame:
 def run_ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
     """Run the ingest stream over the captured telemetry topic; returns (archive, quarantine) folders."""
     out = work_path(spark, "ingest")
-    q = telemetry.start_ingest(spark, folder, f"{out}/archive", f"{out}/quarantine", f"{out}/_checkpoint",
-                               options=table_topic("drone_messages"), trigger=ONCE)
+    q = telemetry.start_ingest(spark, table_topic(folder, "drone_messages"), f"{out}/archive", f"{out}/quarantine", f"{out}/_checkpoint",
+                               trigger=ONCE)
     _finish(q)
     return f"{out}/archive", f"{out}/quarantine"
 
@@ -113,8 +116,8 @@ def append_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 def route_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Route the topic's urgent messages to a fresh alert topic and read it back."""
     out = work_path(spark, "alerts")
-    q = telemetry.start_alert_router(spark, folder, f"{out}/topic", f"{out}/_checkpoint",
-                                     options=table_topic("drone_messages"), trigger=ONCE)
+    q = telemetry.start_alert_router(spark, table_topic(folder, "drone_messages"), f"{out}/topic", f"{out}/_checkpoint",
+                                     trigger=ONCE)
     _finish(q)
     return telemetry.read_alert_topic(spark, f"{out}/topic").select("source_offset", "key", "value")
 
@@ -122,14 +125,14 @@ def route_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def send_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Route alerts, then turn the alert stream into outbox notifications; read the outbox back."""
     out = work_path(spark, "notifications")
-    router = telemetry.start_alert_router(spark, folder, f"{out}/alert-topic", f"{out}/_checkpoint/router",
-                                          options=table_topic("drone_messages"), trigger=ONCE)
+    router = telemetry.start_alert_router(spark, table_topic(folder, "drone_messages"), f"{out}/alert-topic", f"{out}/_checkpoint/router",
+                                          trigger=ONCE)
     _finish(router)
     mailer = telemetry.start_notifications(spark, f"{out}/alert-topic", f"{out}/outbox",
                                            f"{out}/_checkpoint/outbox", DEFAULT_SENDER, DEFAULT_RECIPIENT,
                                            DEFAULT_SUBJECT, trigger=ONCE)
     _finish(mailer)
-    return spark.read.parquet(f"{out}/outbox")
+    return spark.read.schema(NOTIFICATION).parquet(f"{out}/outbox")
 
 
 def archive_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +148,8 @@ def archive_images(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the image topic into one object per key under a fresh root; read the objects back."""
     out = work_path(spark, "image-stream")
     root = f"{out}/objects"
-    q = archives.start_image_archive(spark, folder, f"{out}/_checkpoint", f"{out}/refused", root=root,
-                                     options=table_topic("image_messages"), trigger=ONCE)
+    q = archives.start_image_archive(spark, table_topic(folder, "image_messages"), f"{out}/_checkpoint", f"{out}/refused", root=root,
+                                     trigger=ONCE)
     _finish(q)
     images = spark.read.parquet(f"{folder.rstrip('/')}/image_messages.parquet")
     return read_image_objects(archives.archived_keys(images), root)
@@ -185,8 +188,8 @@ def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic into the per-drone status table and read its newest version."""
     out = work_path(spark, "status")
-    q = telemetry.start_status_table(spark, folder, f"{out}/table", f"{out}/_checkpoint",
-                                     options=table_topic("drone_messages"), trigger=ONCE)
+    q = telemetry.start_status_table(spark, table_topic(folder, "drone_messages"), f"{out}/table", f"{out}/_checkpoint",
+                                     trigger=ONCE)
     _finish(q)
     table = read_version(spark, f"{out}/table", telemetry.STATUS_SCHEMA)
     if table is None:

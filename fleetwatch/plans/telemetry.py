@@ -48,9 +48,14 @@ def capture(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drone_messages")
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
+# Filters that several questions share; they apply before repeated records are removed.
+VIOLATION = "violation_code IS NOT NULL"
+FAILING = "battery = 0"
+
+
+def records(spark: SparkSession, folder: str, where: str = "true") -> DataFrame:
     """Valid telemetry records, one per offset, with the nine typed fields."""
-    return msg.valid_records(capture(spark, folder))
+    return msg.valid_records(capture(spark, folder), where=where)
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +80,12 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_alerts(spark: SparkSession, folder: str, code: float = fleet.ALERT_CODE) -> DataFrame:
     """Valid records with the urgent violation code (4 by default)."""
-    return fleet.select_alerts(records(spark, folder), code)
+    return fleet.select_alerts(records(spark, folder, f"violation_code = {float(code)}D"), code)
 
 
 def select_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records that report any violation code."""
-    return fleet.select_violations(records(spark, folder))
+    return fleet.select_violations(records(spark, folder, VIOLATION))
 
 
 def flag_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +111,7 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 def alert_notifications(spark: SparkSession, folder: str, sender: str = DEFAULT_SENDER,
                         recipient: str = DEFAULT_RECIPIENT, subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """One notification per alert record, the re-encoded alert as body."""
-    alerts = fleet.select_alerts(records(spark, folder))
+    alerts = fleet.select_alerts(records(spark, folder, VIOLATION))
     return alerts.select(F.col("offset").alias("source_offset"), F.lit(sender).alias("sender"),
                          F.lit(recipient).alias("recipient"), F.lit(subject).alias("subject"),
                          encode_message().alias("body"))
@@ -114,27 +119,27 @@ def alert_notifications(spark: SparkSession, folder: str, sender: str = DEFAULT_
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Question 1: valid records per violation code."""
-    return fleet.violation_counts(records(spark, folder))
+    return fleet.violation_counts(records(spark, folder, VIOLATION))
 
 
 def violation_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Question 1's proportion: each code's count and share of all violations."""
-    return fleet.violation_shares(records(spark, folder))
+    return fleet.violation_shares(records(spark, folder, VIOLATION))
 
 
 def violations_by_hemisphere(spark: SparkSession, folder: str) -> DataFrame:
     """Question 2: violations north and south, with their shares."""
-    return fleet.violations_by_hemisphere(records(spark, folder))
+    return fleet.violations_by_hemisphere(records(spark, folder, VIOLATION))
 
 
 def failures_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Question 3: failing records in cold and in hot weather."""
-    return fleet.failures_by_temperature(records(spark, folder))
+    return fleet.failures_by_temperature(records(spark, folder, FAILING))
 
 
 def low_battery_count(spark: SparkSession, folder: str) -> DataFrame:
     """Question 4's numerator: records that report an empty battery."""
-    return fleet.low_battery_count(records(spark, folder))
+    return fleet.low_battery_count(records(spark, folder, FAILING))
 
 
 def low_battery_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,17 +154,17 @@ def failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_common_violation(spark: SparkSession, folder: str) -> DataFrame:
     """Question 1's answer: the most reported violation code."""
-    return fleet.most_common_violation(records(spark, folder))
+    return fleet.most_common_violation(records(spark, folder, VIOLATION))
 
 
 def top_hemisphere(spark: SparkSession, folder: str) -> DataFrame:
     """Question 2's answer: the hemisphere with more violations."""
-    return fleet.top_hemisphere(records(spark, folder))
+    return fleet.top_hemisphere(records(spark, folder, VIOLATION))
 
 
 def top_failure_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Question 3's answer: whether more failures happen in cold or hot weather."""
-    return fleet.top_failure_temperature(records(spark, folder))
+    return fleet.top_failure_temperature(records(spark, folder, FAILING))
 
 
 def drone_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,12 +174,12 @@ def drone_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def alerts_per_drone(spark: SparkSession, folder: str) -> DataFrame:
     """Urgent alerts per drone with the times of its first and last alert."""
-    return fleet.alerts_per_drone(records(spark, folder))
+    return fleet.alerts_per_drone(records(spark, folder, VIOLATION))
 
 
 def daily_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per event day and code."""
-    return fleet.daily_violation_counts(records(spark, folder))
+    return fleet.daily_violation_counts(records(spark, folder, VIOLATION))
 
 
 def low_battery_drone_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,61 +14,53 @@ from fleetwatch.operators.messages import valid_records
 from fleetwatch.operators.report import fleet_report
 from fleetwatch.plans import telemetry
 
-# A made-up sample shaped like a field recording: 10 valid messages and 5 that are not.
-GOLDEN = [
-    dict(drone_id=1, lat=40, battery=100, temp=28),
-    {"unrelated": 1},
-    dict(drone_id=2, lat=41, battery=10, temp=14, code=4, image=1),
-    dict(drone_id=3, lat=-30, battery=100, temp=-5),
-    {"other": "object"},
-    dict(drone_id=1, lat=40, battery=12, temp=14),
-    dict(drone_id=2, lat=41, battery=70, temp=14),
-    {"drone_id": 5, "stat_message": 1},
-    dict(drone_id=3, lat=12, battery=0, temp=-23),
-    dict(drone_id=1, lat=40, battery=12, temp=4, code=2),
-    {"drone_id": 6},
-    dict(drone_id=1, lat=40, battery=0, temp=76),
-    dict(drone_id=3, lat=-30, battery=0, temp=14),
-    dict(drone_id=4, lat=-10, battery=0, temp=14, code=1, image=3),
-    {"third": True},
+# Made-up records, each for the rule beside it.
+SCENARIO = [
+    ("drone 21 fails on the equator: no hemisphere, a violation with code 0", 21, 0.0, 0.0, 15.0, 0),
+    ("just above empty is no failure", 21, 52.5, 0.04, 9.9, 6),
+    ("exactly 10 degrees is not cold", 22, -1.5, 0.0, 10.0, 6),
+    ("just below 10 degrees is cold", 22, -1.5, 0.0, 9.99, None),
+    ("exactly 20 degrees is not hot", 22, 48.0, 0.0, 20.0, 4),
+    ("just above 20 degrees is hot", 23, 48.0, 0.0, 20.01, 4),
+    ("south ties with north", 24, -33.0, 55.0, 31.0, 5),
+    ("a drone that never fails is listed", 24, -33.0, 54.0, 31.0, 5),
 ]
-
-
-def _payload(m):
-    if "lat" not in m:
-        return json.dumps(m)
-    body = {"drone_id": m["drone_id"], "stat_message": 1, "drone_latitude": m["lat"], "drone_longitude": 5,
-            "time": 1772409811, "battery": m["battery"], "temperature": m["temp"]}
-    if "code" in m:
-        body["violation_code"] = m["code"]
-    if "image" in m:
-        body["image"] = m["image"]
-    return json.dumps(body)
-
-
-@pytest.fixture(scope="module")
-def golden(spark):
-    rows = [(i, None, _payload(m)) for i, m in enumerate(GOLDEN)]
-    capture = spark.createDataFrame(rows, "offset long, key string, value string")
-    return valid_records(capture)
+BROKEN = ["[]", '{"drone_id": 21', '{"drone_id": "21"}']
 
 
 def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_golden_scenario(spark, golden):
-    assert golden.count() == 10
-    assert _rows(fleet.violation_counts(golden), "violation_code", "n") == [(1.0, 1), (2.0, 1), (4.0, 1)]
-    assert _rows(fleet.most_common_violation(golden), "violation_code", "n") == [(1.0, 1)]
-    assert _rows(fleet.violations_by_hemisphere(golden), "hemisphere", "n") == [("north", 2), ("south", 1)]
-    assert _rows(fleet.top_hemisphere(golden), "hemisphere", "n") == [("north", 2)]
-    assert _rows(fleet.failures_by_temperature(golden), "band", "n") == [("cold", 1), ("hot", 1)]
-    assert _rows(fleet.top_failure_temperature(golden), "band", "n") == [("cold", 1)]
-    assert _rows(fleet.low_battery_share(golden), "n_low_battery", "n_records", "pct") == [(4, 10, 40.0)]
-    assert _rows(fleet.failures_per_drone(golden), "drone_id", "n_failures") == [
-        (1.0, 1), (2.0, 0), (3.0, 2), (4.0, 1)]
-    assert _rows(fleet.select_alerts(golden), "offset") == [(2,)]
+@pytest.fixture(scope="module")
+def scenario(spark):
+    names = "drone_id", "drone_latitude", "battery", "temperature", "violation_code"
+    payloads = [json.dumps(dict(zip(names, row), stat_message=2, drone_longitude=8.25, time=1773000000 + i))
+                for i, (_, *row) in enumerate(SCENARIO)]
+    rows = [(i, None, value) for i, value in enumerate(payloads + BROKEN)]
+    return valid_records(spark.createDataFrame(rows, "offset long, key string, value string"))
+
+
+def test_rules_at_their_limits(scenario):
+    assert scenario.count() == len(SCENARIO)
+    assert _rows(fleet.violation_counts(scenario), "violation_code", "n") == [(0.0, 1), (4.0, 2), (5.0, 2), (6.0, 2)]
+    assert _rows(fleet.most_common_violation(scenario), "violation_code", "n") == [(4.0, 2)]  # ties go to the lowest code
+    assert _rows(fleet.violations_by_hemisphere(scenario), "hemisphere", "n") == [("north", 3), ("south", 3)]
+    assert _rows(fleet.top_hemisphere(scenario), "hemisphere", "n") == [("north", 3)]
+    assert _rows(fleet.failures_by_temperature(scenario), "band", "n") == [("cold", 1), ("hot", 1)]
+    assert _rows(fleet.top_failure_temperature(scenario), "band", "n") == [("cold", 1)]
+    assert _rows(fleet.low_battery_share(scenario), "n_low_battery", "n_records", "pct") == [(5, 8, 62.5)]
+    assert _rows(fleet.failures_per_drone(scenario), "drone_id", "n_failures") == [
+        (21.0, 1), (22.0, 3), (23.0, 1), (24.0, 0)]
+    assert _rows(fleet.select_alerts(scenario), "offset") == [(4,), (5,)]
+
+
+def test_partitions_may_share_offsets(spark):
+    body = dict(drone_id=3, stat_message=0, drone_latitude=1, drone_longitude=1, time=1, battery=1, temperature=1)
+    rows = [(7, part, json.dumps(body | {"battery": part})) for part in (0, 1, 1)]
+    capture = spark.createDataFrame(rows, "offset long, partition int, value string").selectExpr(
+        "*", "CAST(NULL AS STRING) AS key")
+    assert _rows(valid_records(capture), "offset", "battery") == [(7, 0.0), (7, 1.0)]
 
 
 def test_empty_input(spark):

@@ -137,3 +137,22 @@ def test_backfill_is_rerunnable(spark, odd):
     assert typed.count() == typed.select("line_id").distinct().count()
     assert typed.count() + rejected.count() == lines.count()
     assert typed.count() == delimited.delimited_telemetry(lines).count()
+
+
+def test_number_text_at_any_size(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from fleetwatch.functions.numbers import fixed_point_text, integer_text, plain_decimal_text
+    numbers = [1772409811123.4, 4503599627370497.5, 0.9999999, -0.0, 9.3e18, 123456789.987654321, 1e20, 2.5e-7, 12345678.25]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double").select(
+        "i", fixed_point_text(F.col("x"), 6).alias("fixed"), integer_text(F.col("x")).alias("whole"),
+        plain_decimal_text(F.col("x")).alias("plain")).orderBy("i").collect()
+    with_sign = [str(Decimal(x).quantize(Decimal("0.000001"), ROUND_HALF_UP)) for x in numbers[:6]]
+    assert [r.fixed for r in rows[:6]] == with_sign
+    assert rows[4].whole == "9300000000000000000"
+    assert [rows[i].plain for i in (6, 7, 8)] == ["100000000000000000000", "0.00000025", "12345678.25"]
+
+
+def test_number_with_a_line_feed_is_no_number(spark):
+    from fleetwatch.functions.delimited import plain_number
+    assert spark.createDataFrame([("5\n",)], "v string").select(plain_number(F.col("v"))).first()[0] is None

@@ -116,7 +116,7 @@ def test_foreign_files_in_archive_are_not_read(spark, odd):
 
 def test_console_preview_runs(spark, odd):
     from fleetwatch.plans.streams import table_topic
-    q = live.start_preview(spark, odd, options=table_topic("drone_messages"), trigger={"availableNow": True})
+    q = live.start_preview(spark, table_topic(odd, "drone_messages"), trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
 
@@ -142,8 +142,8 @@ def test_image_stream_logs_refusals(spark, odd):
     from fleetwatch.plans.streams import table_topic
     from fleetwatch.streaming import archives
     out = work_path(spark, "image-refusals")
-    q = archives.start_image_archive(spark, odd, f"{out}/ck", f"{out}/refused", root=f"{out}/objects",
-                                     options=table_topic("image_messages"), trigger={"availableNow": True})
+    q = archives.start_image_archive(spark, table_topic(odd, "image_messages"), f"{out}/ck", f"{out}/refused",
+                                     root=f"{out}/objects", trigger={"availableNow": True})
     q.awaitTermination()
     assert _sorted(archives.read_refused(spark, f"{out}/refused"), "offset", "reason") == \
         _sorted(images.refused_image_keys(spark, odd), "offset", "reason")
@@ -201,3 +201,33 @@ def test_running_counts_survive_a_restart(spark, odd):
     second.awaitTermination()
     table = read_version(spark, f"{out}/table", "violation_code DOUBLE, n BIGINT")
     assert _sorted(table, "violation_code", "n") == _sorted(telemetry.violation_counts(spark, odd), "violation_code", "n")
+
+
+def test_topic_stored_as_folder_streams_like_a_file(spark, odd):
+    from fleetwatch.plans import streams
+    folder = work_path(spark, "parts")
+    spark.read.parquet(f"{odd}/drone_messages.parquet").repartition(3).write.parquet(f"{folder}/drone_messages.parquet")
+    columns = "offset", "value"
+    assert _sorted(streams.read_text_topic(spark, folder), *columns) == _sorted(streams.read_text_topic(spark, odd), *columns)
+    assert streams.ingest_telemetry(spark, folder).count() == streams.ingest_telemetry(spark, odd).count() > 0
+
+
+def test_late_image_record_keeps_the_newer_object(spark):
+    from fleetwatch.streaming import archives
+    out = work_path(spark, "late-image")
+    schema = "offset long, partition int, key string, value binary, published_at timestamp"
+    for offset, value in ((10, b"new"), (3, b"old")):  # two batches, with a restart in between
+        spark.createDataFrame([(offset, 0, "7", bytearray(value), None), (offset + 1, 0, "a/b", bytearray(b"x"), None)],
+                              schema).write.mode("append").parquet(f"{out}/topic")
+        q = archives.start_image_archive(spark, f"{out}/topic", f"{out}/ck", f"{out}/refused", root=f"{out}/objects",
+                                         trigger={"availableNow": True})
+        q.awaitTermination()
+    stored = spark.read.format("binaryFile").load(f"{out}/objects").collect()
+    assert [bytes(r["content"]) for r in stored] == [b"new"]
+
+
+def test_no_alerts_give_no_notifications(spark, odd):
+    from fleetwatch.plans import streams
+    folder = work_path(spark, "quiet")
+    spark.read.parquet(f"{odd}/drone_messages.parquet").where("value is null").write.parquet(f"{folder}/drone_messages.parquet")
+    assert streams.send_alert_notifications(spark, folder).count() == 0
