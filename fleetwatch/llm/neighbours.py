@@ -19,7 +19,7 @@ from fleetwatch.llm.tables import stored
 
 PARTS, HIDDEN = 16, 128
 #: Rows that the partitions are learnt from. All rows are indexed.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 #: Least share of true neighbours that queries of the sample must find; it sets how many parts are searched.
 RECALL = 0.97
 #: Rows of a part, and queries, that are compared in one task.
@@ -52,8 +52,8 @@ def usable(rows: DataFrame) -> DataFrame:
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows of largest inner product with each row, itself left out."""
     out = []
-    for at in range(0, len(x), 1000):
-        scores = x[at:at + 1000] @ x.T
+    for at in range(0, len(x), 200):
+        scores = x[at:at + 200] @ x.T
         scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
         out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
