@@ -28,8 +28,8 @@ PATTERNS = {
 TERM = r"[\p{L}\p{N}]{4,}+"
 #: Characters on either side of an entity whose words count as standing with it.
 CONTEXT = 80
-#: A term reveals an entity if it stands with it in so many different surroundings,
-#: so large a share of the documents with the term has the entity, and it tells so many bits about it.
+#: A term reveals an entity if it stands with it in so many different surroundings, if that is so large a share of the
+#: term's surroundings of any entity and of the documents with the term, and if it tells so many bits about the entity.
 SUPPORT, SHARE, BITS = 3, 0.5, 4.0
 #: More candidate terms than this are joined by a shuffle, fewer are sent to every task.
 SENT_TERMS = 200_000
@@ -107,9 +107,12 @@ def revealing_terms(docs: DataFrame, surroundings: DataFrame) -> DataFrame:
     Copies of a text count once where surroundings are counted.
     """
     different = surroundings.distinct()
-    pairs = different.select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy("entity", "term").agg(
-        F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    pairs = stored(pairs, "term-entities")
+    together = stored(different.select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy(
+        "entity", "term").agg(F.count("*").alias("together")), "term-surroundings")
+    # A term that stands with many entities points to none of them; this leaves out the common words.
+    everywhere = together.groupBy("term").agg(F.sum("together").alias("everywhere"))
+    pairs = stored(together.where(F.col("together") >= SUPPORT).join(everywhere, "term").where(
+        F.col("together") >= SHARE * F.col("everywhere")).drop("everywhere"), "term-entities")
     candidates = pairs.select("term").distinct()
     if pairs.count() <= SENT_TERMS:
         candidates = F.broadcast(candidates)
@@ -139,7 +142,8 @@ def disclosures(docs: DataFrame) -> DataFrame:
     terms = revealing_terms(plain, found.select(F.explode("seen").alias("s")).select("s.*"))
     # Terms hold only letters and digits, so they can stand in a pattern as they are.
     words = terms.groupBy("doc_id").agg(F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("words"))
-    marked = _matches(plain.join(words, "doc_id"), {"term": F.concat(
+    # The join shuffles at every size, as the documents with such terms grow with the table.
+    marked = _matches(plain.join(words.hint("merge"), "doc_id"), {"term": F.concat(
         F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{N}])"))})
     marked = marked.select("doc_id", F.xxhash64("text").alias("text_key"), _spans("term", len(PATTERNS)).alias("extra"))
     return found.join(marked.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"], "left").select(
