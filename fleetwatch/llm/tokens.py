@@ -78,7 +78,7 @@ class WordEncoder:
     """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
     #: Words and pieces kept; a full store is emptied and fills again.
-    WORDS, PIECES = 500_000, 700_000
+    WORDS, PIECES = 300_000, 450_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
