@@ -117,4 +117,7 @@ def test_single_parse_in_plan(spark, sf001):
     assert plan.count("from_json(StructField(drone_id,VariantType") == 1
     assert "CASE WHEN isnotnull(_typed" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "ReadSchema: struct<offset:bigint,value:string>" in plan
+    # Records are told apart by partition and offset; no other column is read.
+    assert "ReadSchema: struct<offset:bigint,partition:int,value:string>" in plan
+    # Only violations reach the shuffle that removes repeated records.
+    assert "isnotnull(violation_code" in plan[plan.index("Exchange hashpartitioning(partition"):]
