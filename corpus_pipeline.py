@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, folder)`` and works on all rows that the stage
 before it kept.  ``run`` writes every stage's result as Parquet under the
 checkpoint folder and reads it back, so a lost executor never costs more than
 the stage at hand.  All stages but the last return the columns of ``docs``.
+
+A row is known by its ``doc_id`` and its text together, so different texts under
+one id, or without an id, are judged each on its own.  A null text is empty, and
+an empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import decontaminate, language, mixing, simhash
@@ -16,29 +20,44 @@ from fleetwatch.llm.queries import token_digests
 from fleetwatch.llm.tables import stored
 
 
+def _row() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language (no text, or no letter in it)."""
+    """Drop documents without a recognisable language (no text, or no letter in it).
+
+    The languages are learnt from the rows with ``lang``; if no row has one, none is recognisable.
+    """
     model = language.train(docs, F.col("text"), F.col("lang"))
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    rows = language.identify(docs.select(F.struct("*").alias("doc")), model, "doc.text")
+    return rows.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id (null first) of each group of near-duplicates, and repeated rows once."""
+    groups = simhash.near_duplicates(docs.select(_row().alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", _row()).join(copies, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = stored(decontaminate.benchmark_matches(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    matches = decontaminate.benchmark_matches(docs.select(_row().alias("doc_id"), "text"), items)
+    leaks = stored(matches.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return docs.withColumn("_row", _row()).join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    """Repeat or leave out documents so that each source gets its share.
+
+    Repeated rows are taken as often as the mix takes them together.
+    """
+    taken = mixing.mix(docs.select(_row().alias("doc_id"), "source", "text")).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.sum("copies").alias("_copies")).where("_copies > 0")
+    rows = docs.withColumn("_row", _row()).dropDuplicates(["_row"]).join(taken, "_row")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
