@@ -17,7 +17,7 @@ from fleetwatch.operators.messages import distinct_records, telemetry_rows
 from fleetwatch.plans.history import history_topic
 from fleetwatch.plans.telemetry import (
     DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT, capture)
-from fleetwatch.schemas import NOTIFICATION, TEXT_ENVELOPE
+from fleetwatch.schemas import TEXT_ENVELOPE
 from fleetwatch.session import work_path
 from fleetwatch.sources.files import scan_telemetry as scan
 from fleetwatch.sources.sinks import append_telemetry as append_rows
@@ -132,7 +132,7 @@ def send_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
                                            f"{out}/_checkpoint/outbox", DEFAULT_SENDER, DEFAULT_RECIPIENT,
                                            DEFAULT_SUBJECT, trigger=ONCE)
     _finish(mailer)
-    return spark.read.schema(NOTIFICATION).parquet(f"{out}/outbox")
+    return telemetry.read_outbox(spark, f"{out}/outbox")
 
 
 def archive_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,19 +170,19 @@ def _running(spark: SparkSession, folder: str, start, name: str, schema: str,
 def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then keep running violation counts per code over the archive stream."""
     return _running(spark, folder, telemetry.start_violation_counts, "violation-counts",
-                    "violation_code DOUBLE, n BIGINT")
+                    telemetry.VIOLATION_COUNTS)
 
 
 def stream_failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then keep running failure counts per drone over the archive stream."""
     return _running(spark, folder, telemetry.start_failures_per_drone, "failures-per-drone",
-                    "drone_id DOUBLE, n_failures BIGINT")
+                    telemetry.FAILURES_PER_DRONE)
 
 
 def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then keep running reject counts per reason over the quarantine stream."""
     return _running(spark, folder, telemetry.start_reject_reason_counts, "reject-reasons",
-                    "reason STRING, n BIGINT", source="quarantine")
+                    telemetry.REASON_COUNTS, source="quarantine")
 
 
 def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:

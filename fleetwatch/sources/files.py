@@ -83,10 +83,8 @@ def load_images(files: DataFrame, folder: str = LANDING_FOLDER, suffix: str = LA
 
 
 def scan_telemetry(spark: SparkSession, path: str) -> DataFrame:
-    """The telemetry archive with its fixed schema.
+    """A telemetry archive that batch jobs appended to, with its fixed schema.
 
-    The archive is written by a streaming file sink; reading the folder goes
-    through the sink's log, so files outside it (failed attempts, other
-    writers) are not read.
+    ``streaming.telemetry.read_archive`` reads the one that the ingest stream writes.
     """
     return spark.read.schema(TELEMETRY_ARCHIVE).parquet(path)

@@ -16,6 +16,11 @@ from pyspark.sql.utils import AnalysisException
 from fleetwatch.schemas import BINARY_ENVELOPE, TEXT_ENVELOPE
 
 
+# What a micro-batch reads at most, unless the options set another limit: records of Kafka, bytes of files (but a whole file).
+KAFKA_LIMIT = {"maxOffsetsPerTrigger": "500000"}
+FOLDER_LIMIT = {"maxBytesPerTrigger": str(256 << 20)}
+
+
 def _kafka_envelope(df: DataFrame, binary: bool) -> DataFrame:
     value = F.col("value") if binary else F.col("value").cast("string")
     return df.select(F.col("offset"), F.col("partition"), F.col("key").cast("string").alias("key"),
@@ -25,6 +30,8 @@ def _kafka_envelope(df: DataFrame, binary: bool) -> DataFrame:
 def _read_topic_stream(spark: SparkSession, topic: str, brokers: str | None, binary: bool,
                        options: dict | None) -> DataFrame:
     options = dict(options or {})
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options |= KAFKA_LIMIT if brokers else FOLDER_LIMIT
     if brokers:
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
                   .option("subscribe", topic).options(**options))
@@ -39,7 +46,7 @@ def read_text_topic(spark: SparkSession, topic: str, brokers: str | None = None,
 
     ``topic`` is a Kafka topic name when ``brokers`` is given, else the
     topic's folder.  ``options`` pass through, e.g. ``maxOffsetsPerTrigger``
-    or ``maxFilesPerTrigger`` to bound each micro-batch.
+    or ``maxFilesPerTrigger`` to bound each micro-batch otherwise than by default.
     """
     return _read_topic_stream(spark, topic, brokers, False, options)
 

@@ -1,0 +1,105 @@
+"""Tables that micro-batches append to, with a log of the files that belong to them.
+
+Each append writes into a folder of its own, ``<table>/batch=<id>/offset_block=<n>``,
+and then names its files in ``<table>/_files/offset_block=<n>/<id>``.  Readers take
+the named files only.  So files of an attempt that was stopped, or of another
+writer, are never read, wherever they lie and whatever they are called.
+
+A log entry appears at once by a rename and covers one block of 2**20 offsets.
+A batch stopped between two entries has stored the records of the first, and its
+next attempt finds them there and writes only the rest.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetwatch.session import arrow_filesystem
+
+OFFSET_BLOCK = 1 << 20
+BLOCK_COLUMN = "offset_block"
+
+
+def offset_block(offset: Column) -> Column:
+    """The number of the block that an offset lies in."""
+    return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
+
+
+def _log(table: str) -> str:
+    return f"{table.rstrip('/')}/_files"
+
+
+def create(table: str) -> None:
+    """Make the table's log, so that it can be read and streamed before the first append."""
+    filesystem, base = arrow_filesystem(_log(table))
+    filesystem.create_dir(base, recursive=True)
+
+
+def append(df: DataFrame, table: str, offset_col: str = "offset") -> None:
+    """Write the rows of ``df``, then name the new files in the log."""
+    from pyarrow import fs as pafs
+    create(table)
+    batch = uuid.uuid4().hex
+    folder = f"batch={batch}"
+    df.withColumn(BLOCK_COLUMN, offset_block(F.col(offset_col))).write.partitionBy(BLOCK_COLUMN).parquet(
+        f"{table.rstrip('/')}/{folder}")
+    filesystem, base = arrow_filesystem(table)
+    blocks: dict[str, list[str]] = {}
+    for entry in filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=True)):
+        block, name = entry.path.split("/")[-2:]
+        if block.startswith(f"{BLOCK_COLUMN}=") and name.startswith("part-"):
+            blocks.setdefault(block, []).append(f"{folder}/{block}/{name}")
+    for block, names in blocks.items():
+        filesystem.create_dir(f"{base}/_files/{block}", recursive=True)
+        with filesystem.open_output_stream(f"{base}/_files/{block}/.{batch}") as out:
+            out.write("\n".join(names).encode())
+        filesystem.move(f"{base}/_files/{block}/.{batch}", f"{base}/_files/{block}/{batch}")
+
+
+def _read_files(spark: SparkSession, table: str, schema: T.StructType | str, names: list[str]) -> DataFrame:
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table.rstrip('/')}/{name}" for name in names])
+
+
+def read(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """The whole table.  The driver holds the names of its files, as for any folder that Spark lists."""
+    names = [r["value"] for r in spark.read.text(_log(table), recursiveFileLookup=True).collect()]
+    return _read_files(spark, table, schema, names)
+
+
+def read_blocks(spark: SparkSession, table: str, schema: T.StructType | str, blocks: list[int]) -> DataFrame | None:
+    """The rows of some offset blocks, or None if the table has none; looks up the log of these blocks only."""
+    from pyarrow import fs as pafs
+    filesystem, base = arrow_filesystem(_log(table))
+    names = []
+    for block in blocks:
+        for entry in filesystem.get_file_info(pafs.FileSelector(f"{base}/{BLOCK_COLUMN}={block}", allow_not_found=True)):
+            if not posixpath.basename(entry.path).startswith("."):
+                with filesystem.open_input_stream(entry.path) as source:
+                    names += source.read().decode().split("\n")
+    return _read_files(spark, table, schema, names) if names else None
+
+
+def start_on_appends(spark: SparkSession, table: str, schema: T.StructType | str, apply: Callable[[DataFrame, int], None],
+                     checkpoint: str, trigger: dict, options: dict | None = None) -> StreamingQuery:
+    """Call ``apply(rows, batch_id)`` with the rows that were appended since the last micro-batch.
+
+    The stream reads the log, so ``options`` such as ``maxFilesPerTrigger`` count log entries.
+    """
+    create(table)
+
+    def read_new(entries: DataFrame, batch_id: int) -> None:
+        names = [r["value"] for r in entries.select("value").collect()]
+        apply(_read_files(entries.sparkSession, table, schema, names), batch_id)
+
+    entries = spark.readStream.options(**{"recursiveFileLookup": "true", "maxFilesPerTrigger": "1000", **(options or {})}).text(
+        _log(table))
+    return entries.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(read_new).start()

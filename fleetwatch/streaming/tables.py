@@ -1,8 +1,7 @@
 """Versioned tables that streaming jobs keep up to date: running results and status tables.
 
-Spark's file sink only appends.  A table that each micro-batch replaces (the
-running counts in complete mode) or merges into (the per-drone status table)
-is kept as numbered versions: batch ``n`` writes ``<root>/version=<n>``,
+Spark's file sink only appends.  A table that each micro-batch merges into (the
+running counts and the per-drone status table) is kept as numbered versions: batch ``n`` writes ``<root>/version=<n>``,
 replacing a retried attempt of the same batch.  A version counts once Spark
 has written its ``_SUCCESS`` marker, so readers never see a partial table.
 
@@ -84,11 +83,6 @@ class VersionWriter:
             filesystem.delete_dir(f"{base}/version={old}")
 
 
-def snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch's complete result as a new version."""
-    return VersionWriter(root).write
-
-
 def upsert_versioned(root: str, schema: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
     """A ``foreachBatch`` function that merges each batch into the versioned table at ``root``."""
     writer = VersionWriter(root)

@@ -3,15 +3,14 @@
 Ingest and alert routing each read the topic on their own, with their own
 checkpoint.  A capture can deliver one offset several times (ranges sent
 again after a consumer restart, possibly days later and out of order), so
-both jobs de-duplicate exactly: every table they append to is partitioned by
-offset block, and each micro-batch keeps only the records (topic partition
-and offset) that the target tables do not hold yet, reading just the block
-folders the batch touches.  The
-stored table is the de-duplication state, so nothing grows in memory, and a
-batch retried after a crash skips what its failed attempt already wrote.
+both jobs de-duplicate exactly: each micro-batch keeps only the records (topic
+partition and offset) that its target tables do not hold yet, and reads just
+the offset blocks that it touches.  The stored table is the de-duplication
+state, so nothing grows in memory, and a batch retried after a crash skips
+what its failed attempt already stored (see ``streaming.logged``).
 
-The running counts read the ingest archive as a stream: it already holds
-each record once, so their state is one row per key.
+The running counts and the notifications follow the log of these tables: they
+see each record once, and only what the jobs here have stored.
 
 Triggers default to the intervals the service uses (3 s for ingest, 10 s for
 alerts); pass ``{"availableNow": True}`` to process what is there and stop.
@@ -19,110 +18,63 @@ alerts); pass ``{"availableNow": True}`` to process what is there and stop.
 
 from __future__ import annotations
 
-import posixpath
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions.fleet import ALERT_CODE, failing
 from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators.fleet import latest_status
-from fleetwatch.schemas import MESSAGE_FIELDS, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
-from fleetwatch.session import arrow_filesystem
+from fleetwatch.schemas import MESSAGE_FIELDS, NOTIFICATION, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.sources.topics import read_text_topic
-from fleetwatch.streaming.tables import snapshot_writer, upsert_versioned
+from fleetwatch.streaming import logged
+from fleetwatch.streaming.tables import upsert_versioned
 
 INGEST_TRIGGER = {"processingTime": "3 seconds"}
 ALERT_TRIGGER = {"processingTime": "10 seconds"}
 
-# Offsets are stored in blocks of 2**20; a batch reads back only the blocks it touches.
-OFFSET_BLOCK = 1 << 20
-BLOCK_COLUMN = "offset_block"
-# Readers take only the part files Spark writes, so files that another writer drops into a
-# table folder are not read.
-PART_FILES = {"pathGlobFilter": "part-*"}
+# A batch's rows of one offset block are dealt to so many tasks, and so to no more files.
+TASKS_PER_BLOCK = 16
 
 ALERT_TOPIC_SCHEMA = "offset BIGINT, partition INT, key STRING, value STRING, published_at TIMESTAMP, source_offset BIGINT"
+VIOLATION_COUNTS = "violation_code DOUBLE, n BIGINT"
+FAILURES_PER_DRONE = "drone_id DOUBLE, n_failures BIGINT"
+REASON_COUNTS = "reason STRING, n BIGINT"
 STATUS_SCHEMA = ("drone_id DOUBLE, offset BIGINT, time DOUBLE, battery DOUBLE, temperature DOUBLE, "
                  "drone_latitude DOUBLE, drone_longitude DOUBLE, violation_code DOUBLE")
 
 
-def with_block(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the offset-block partition column, as a new schema."""
-    return T.StructType(list(schema.fields) + [T.StructField(BLOCK_COLUMN, T.LongType())])
-
-
-def offset_block(offset) -> F.Column:
-    """The block number of an offset, the partition value of the block-partitioned tables."""
-    return F.floor(offset / F.lit(OFFSET_BLOCK)).cast("long")
-
-
-def _block_paths(table: str, blocks: list[int]) -> list[str]:
-    """The existing block folders of ``table`` among ``blocks``.
-
-    A few blocks are looked up one by one; a batch that spans many blocks
-    (a replayed range) lists the table folder once instead.
-    """
-    from pyarrow import fs as pafs
-    filesystem, base = arrow_filesystem(table)
-    if len(blocks) > 32:
-        listing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        present = {posixpath.basename(e.path) for e in listing if e.type == pafs.FileType.Directory}
-        found = [b for b in blocks if f"{BLOCK_COLUMN}={b}" in present]
-    else:
-        found = [b for b in blocks
-                 if filesystem.get_file_info(f"{base}/{BLOCK_COLUMN}={b}").type == pafs.FileType.Directory]
-    return [f"{table.rstrip('/')}/{BLOCK_COLUMN}={b}" for b in found]
-
-
-def _stored_keys(spark: SparkSession, table: str, offset_col: str, blocks: list[int], low: int,
-                 high: int) -> DataFrame | None:
-    """(partition, offset) of the rows ``table`` holds in ``blocks`` within [low, high]; reads only those."""
-    paths = _block_paths(table, blocks)
-    if not paths:
-        return None
-    stored = (spark.read.schema(f"partition INT, {offset_col} BIGINT").option("basePath", table)
-              .options(**PART_FILES).parquet(*paths))
-    # The range filter reaches the Parquet reader, which skips files and row groups outside it.
-    stored = stored.where(F.col(offset_col).between(F.lit(low), F.lit(high)))
-    return stored.select("partition", F.col(offset_col).alias("offset"))
-
-
 def new_records(unique: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
     """The records of ``unique`` (one row per partition and offset) that none of ``tables`` holds yet.
 
-    ``tables`` are (folder, offset column) pairs of block-partitioned tables.
-    Only the block folders the batch touches are looked up (one entry per
-    2**20 offsets the batch spans, a short list bounded by the batch size),
-    and within them only rows in the batch's own offset range are read, so
-    the check reads two columns of the files that overlap the batch and
-    never lists the whole table.  A record is identified by topic partition
-    and offset, as Kafka numbers offsets per partition.
+    ``tables`` are (folder, offset column) pairs.  Of each, only the two key
+    columns of the files in the batch's offset blocks are read, and of these
+    only the row groups in the batch's own offset range.  A record is
+    identified by topic partition and offset, as Kafka numbers offsets per
+    partition.
     """
-    spark = unique.sparkSession
-    bounds = unique.agg(F.collect_set(offset_block(F.col("offset"))).alias("blocks"),
+    bounds = unique.agg(F.collect_set(logged.offset_block(F.col("offset"))).alias("blocks"),
                         F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-    if bounds.low is None:
-        return unique
-    stored = [s for s in (_stored_keys(spark, t, k, bounds.blocks, bounds.low, bounds.high) for t, k in tables)
-              if s is not None]
-    if not stored:
-        return unique
-    seen = reduce(DataFrame.unionByName, stored)
-    return unique.join(seen, ["partition", "offset"], "left_anti")
+    stored = [(logged.read_blocks(unique.sparkSession, table, f"partition INT, {offset_col} BIGINT", bounds.blocks), offset_col)
+              for table, offset_col in tables]
+    # The range reaches the Parquet reader, which skips row groups outside it.
+    seen = [rows.where(F.col(offset_col).between(F.lit(bounds.low), F.lit(bounds.high))).select(
+        "partition", F.col(offset_col).alias("offset")) for rows, offset_col in stored if rows is not None]
+    return unique.join(reduce(DataFrame.unionByName, seen), ["partition", "offset"], "left_anti") if seen else unique
 
 
 def _unique_batch(batch: DataFrame) -> DataFrame:
-    """The micro-batch with repeated (partition, offset) rows merged, kept for the batch's jobs."""
-    return batch.dropDuplicates(["partition", "offset"]).persist()
-
+    """The micro-batch with repeated (partition, offset) rows merged, kept for the batch's jobs.
 
-def _append(df: DataFrame, table: str, offset_col: str = "offset") -> None:
-    df.withColumn(BLOCK_COLUMN, offset_block(F.col(offset_col))).write.mode("append") \
-        .partitionBy(BLOCK_COLUMN).parquet(table)
+    One shuffle removes the copies and brings the rows of an offset block into few tasks.
+    """
+    dealt = batch.withColumns({"_block": logged.offset_block(F.col("offset")),
+                               "_task": F.pmod(F.xxhash64("partition", "offset"), F.lit(TASKS_PER_BLOCK))})
+    return dealt.repartition("_block", "_task").dropDuplicates(["_block", "_task", "partition", "offset"]).select(
+        batch.columns).persist()
 
 
 def _ingest_batch(archive: str, quarantine: str):
@@ -132,8 +84,8 @@ def _ingest_batch(archive: str, quarantine: str):
         unique = _unique_batch(batch)
         decoded = decode_messages(new_records(unique, [(archive, "offset"), (quarantine, "offset")])).persist()
         try:
-            _append(decoded.where(F.col("reason").isNull()).select(*envelope, *MESSAGE_FIELDS), archive)
-            _append(decoded.where(F.col("reason").isNotNull()).select(*envelope, "reason"), quarantine)
+            logged.append(decoded.where(F.col("reason").isNull()).select(*envelope, *MESSAGE_FIELDS), archive)
+            logged.append(decoded.where(F.col("reason").isNotNull()).select(*envelope, "reason"), quarantine)
         finally:
             decoded.unpersist()
             unique.unpersist()
@@ -147,7 +99,7 @@ def start_ingest(spark: SparkSession, topic: str, archive: str, quarantine: str,
 
     Each micro-batch decodes its new records once and appends valid ones to
     the archive and rejected ones, with their reason, to the quarantine; both
-    tables are partitioned by offset block.  A stop at any point followed by
+    tables name their files in a log.  A stop at any point followed by
     a restart from ``checkpoint`` neither loses nor repeats a record.
     """
     stream = read_text_topic(spark, topic, brokers, options)
@@ -157,14 +109,12 @@ def start_ingest(spark: SparkSession, topic: str, archive: str, quarantine: str,
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The telemetry archive written by ``start_ingest``, with its fixed schema."""
-    return (spark.read.schema(with_block(TELEMETRY_ARCHIVE)).options(**PART_FILES).parquet(archive)
-            .select(*TELEMETRY_ARCHIVE.fieldNames()))
+    return logged.read(spark, archive, TELEMETRY_ARCHIVE)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantine written by ``start_ingest``: rejected records with their reason."""
-    return (spark.read.schema(with_block(QUARANTINE)).options(**PART_FILES).parquet(quarantine)
-            .select(*QUARANTINE.fieldNames()))
+    return logged.read(spark, quarantine, QUARANTINE)
 
 
 def _route_batch(alert_topic: str, code: float, alert_brokers: str | None, kafka_topic: str | None):
@@ -184,7 +134,7 @@ def _route_batch(alert_topic: str, code: float, alert_brokers: str | None, kafka
                 (out.select("key", "value", F.array(header).alias("headers")).write.format("kafka")
                  .option("kafka.bootstrap.servers", alert_brokers).option("topic", kafka_topic)
                  .option("includeHeaders", "true").save())
-            _append(out, alert_topic, "source_offset")
+            logged.append(out, alert_topic, "source_offset")
             if alert_brokers:
                 out.unpersist()
         finally:
@@ -212,62 +162,69 @@ def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkp
 
 def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
     """A folder-backed alert topic written by ``start_alert_router``."""
-    return spark.read.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").options(**PART_FILES).parquet(alert_topic)
+    return logged.read(spark, alert_topic, ALERT_TOPIC_SCHEMA)
 
 
 def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, checkpoint: str,
                         sender: str, recipient: str, subject: str, trigger: dict | None = None) -> StreamingQuery:
     """Write one notification per alert (fixed sender, recipient, subject; the alert as body) to an outbox.
 
-    A mail relay delivers from the outbox; the file sink's log makes each
-    alert appear exactly once, also across restarts.
+    A mail relay delivers from the outbox, where each alert appears exactly
+    once, also across restarts.
     """
-    alerts = (spark.readStream.schema(ALERT_TOPIC_SCHEMA + f", {BLOCK_COLUMN} BIGINT").options(**PART_FILES)
-              .parquet(alert_topic))
-    mail = alerts.select("source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
-                         F.lit(subject).alias("subject"), F.col("value").alias("body"))
-    return (mail.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or ALERT_TRIGGER)).start(outbox))
+    logged.create(outbox)
+
+    def notify(alerts: DataFrame, batch_id: int) -> None:
+        new = new_records(alerts, [(outbox, "source_offset")])
+        logged.append(new.select("partition", "source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
+                                 F.lit(subject).alias("subject"), F.col("value").alias("body")), outbox, "source_offset")
+    return logged.start_on_appends(spark, alert_topic, ALERT_TOPIC_SCHEMA, notify, checkpoint, trigger or ALERT_TRIGGER)
 
 
-def archive_stream(spark: SparkSession, table: str, schema, options: dict | None = None) -> DataFrame:
-    """A block-partitioned table written by ingest, read as a stream of its new files."""
-    return spark.readStream.schema(with_block(schema)).options(**PART_FILES, **(options or {})).parquet(table)
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """The notifications written by ``start_notifications``."""
+    return logged.read(spark, outbox, NOTIFICATION)
 
 
-def _running(aggregate: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Run a complete-mode aggregate and store each batch's result as a version of ``table``.
+def _running(count: Callable[[DataFrame], DataFrame], schema: str, table: str) -> Callable[[DataFrame, int], None]:
+    """Add the counts of each batch (a key and a number) to those of the version before it.
 
-    The result has one row per key (codes, drones or reasons), so each
-    version is small; see ``streaming.tables`` for versions and pruning.
+    A retried batch starts from the same earlier version, so nothing counts
+    twice.  A version has one row per key (codes, drones or reasons).
     """
-    return (aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .trigger(**trigger).foreachBatch(snapshot_writer(table)).start())
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        counts = count(batch)
+        key, number = counts.columns
+        both = counts if previous is None else counts.unionByName(previous)
+        return both.groupBy(key).agg(F.sum(number).alias(number))
+    return upsert_versioned(table, schema, merge)
 
 
 def start_violation_counts(spark: SparkSession, archive: str, table: str, checkpoint: str,
                            trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
-    """Keep the per-code violation counts of the archive as a checkpointed streaming aggregate."""
-    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE, options)
-    counts = (records.where(F.col("violation_code").isNotNull())
-              .groupBy("violation_code").agg(F.count(F.lit(1)).alias("n")))
-    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
+    """Keep the per-code violation counts of the archive up to date with every micro-batch."""
+    def count(records: DataFrame) -> DataFrame:
+        return records.where(F.col("violation_code").isNotNull()).groupBy("violation_code").agg(F.count(F.lit(1)).alias("n"))
+    return logged.start_on_appends(spark, archive, TELEMETRY_ARCHIVE, _running(count, VIOLATION_COUNTS, table), checkpoint,
+                                   trigger or INGEST_TRIGGER, options)
 
 
 def start_failures_per_drone(spark: SparkSession, archive: str, table: str, checkpoint: str,
                              trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep each drone's count of failing records; a drone appears with 0 on its first valid record."""
-    records = archive_stream(spark, archive, TELEMETRY_ARCHIVE, options)
-    counts = records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
-    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
+    def count(records: DataFrame) -> DataFrame:
+        return records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
+    return logged.start_on_appends(spark, archive, TELEMETRY_ARCHIVE, _running(count, FAILURES_PER_DRONE, table), checkpoint,
+                                   trigger or INGEST_TRIGGER, options)
 
 
 def start_reject_reason_counts(spark: SparkSession, quarantine: str, table: str, checkpoint: str,
                                trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep a running count of quarantined records per reason."""
-    rejected = archive_stream(spark, quarantine, QUARANTINE, options)
-    counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return _running(counts, table, checkpoint, trigger or INGEST_TRIGGER)
+    def count(rejected: DataFrame) -> DataFrame:
+        return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    return logged.start_on_appends(spark, quarantine, QUARANTINE, _running(count, REASON_COUNTS, table), checkpoint,
+                                   trigger or INGEST_TRIGGER, options)
 
 
 def _merge_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:

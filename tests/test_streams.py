@@ -105,13 +105,19 @@ def test_topic_streams(spark, odd):
 
 
 def test_foreign_files_in_archive_are_not_read(spark, odd):
+    from fleetwatch.streaming.tables import read_version
     archive, _ = streams.run_ingest(spark, odd)
-    before = live.read_archive(spark, archive).count()
-    block = sorted(p for p in os.listdir(archive.replace("file:", "")) if p.startswith(live.BLOCK_COLUMN))[0]
-    stray = spark.createDataFrame([(1,)], "offset long")
-    stray.write.parquet(os.path.join(archive.replace("file:", ""), block, "_foreign_copy"))
-    stray.toPandas().to_parquet(os.path.join(archive.replace("file:", ""), block, "foreign.parquet"))
-    assert live.read_archive(spark, archive).count() == before
+    before = live.read_archive(spark, archive)
+    stored = before.inputFiles()[0]
+    # Copies of archived rows, named as Spark names its files: beside the archive's own, and in a block of their own.
+    for folder in (os.path.dirname(stored), f"{archive}/offset_block=0"):
+        before.limit(5).coalesce(1).write.mode("append").parquet(folder)
+    assert len(spark.read.parquet(os.path.dirname(stored)).inputFiles()) > 1
+    assert _sorted(live.read_archive(spark, archive), "offset") == _sorted(telemetry.valid_messages(spark, odd), "offset")
+    out = work_path(spark, "foreign")
+    live.start_violation_counts(spark, archive, f"{out}/table", f"{out}/ck", trigger={"availableNow": True}).awaitTermination()
+    assert _sorted(read_version(spark, f"{out}/table", live.VIOLATION_COUNTS), "violation_code", "n") == \
+        _sorted(telemetry.violation_counts(spark, odd), "violation_code", "n")
 
 
 def test_console_preview_runs(spark, odd):
@@ -156,12 +162,18 @@ def test_batch_appends_equal_the_stream_archive(spark, odd):
     assert _sorted(appended, *cols) == _sorted(streamed, *cols)
 
 
-def test_block_lookup_by_listing_and_by_probe(spark, odd):
-    archive, _ = streams.run_ingest(spark, odd)
-    few = live._block_paths(archive, [0, 1, 999])
-    many = live._block_paths(archive, list(range(0, 40)) + [999])
-    assert few == [p for p in many if p.rsplit("=", 1)[1] in {"0", "1", "999"}]
-    assert all(p.startswith(archive) for p in many)
+def test_stopped_append_is_written_again_but_read_once(spark):
+    from fleetwatch.streaming import logged
+    table = work_path(spark, "stopped")
+    rows = spark.range(10).select(F.lit(0).alias("partition"), (F.col("id") * 300_000).alias("offset"))
+    logged.append(rows, table)
+    entry = sorted(os.listdir(f"{table.replace('file:', '')}/_files"))[-1]
+    log = os.path.join(table.replace("file:", ""), "_files", entry)
+    for name in os.listdir(log):  # as if the job had stopped before it named the last block's files
+        os.remove(os.path.join(log, name))
+    assert logged.read(spark, table, "offset long").count() < 10
+    logged.append(live.new_records(rows, [(table, "offset")]), table)
+    assert _sorted(logged.read(spark, table, "offset long"), "offset") == [(i * 300_000,) for i in range(10)]
 
 
 def test_status_table_survives_a_restart(spark, odd):
