@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import history as hist
-from fleetwatch.plans.telemetry import records
+from fleetwatch.plans.telemetry import VIOLATION, records
 from fleetwatch.session import work_path
 from fleetwatch.sources.files import load_history_lines as history_lines
 from fleetwatch.sources.files import read_table
@@ -82,7 +82,7 @@ def history_address_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_violations_per_drone(spark: SparkSession, folder: str) -> DataFrame:
     """Per drone: violations in live telemetry next to violations in history lines."""
-    return hist.combined_violations_per_drone(records(spark, folder), parse_history(spark, folder))
+    return hist.combined_violations_per_drone(records(spark, folder, VIOLATION), parse_history(spark, folder))
 
 
 def resent_history_uploads(spark: SparkSession, folder: str) -> DataFrame:
