@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "fleetwatch",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
-        # MIN/MAX/COUNT over whole Parquet tables (a folder topic's last offset) come from file footers.
+        # Lets Spark take MIN, MAX and COUNT from Parquet footers where the reader supports it.
         "spark.sql.parquet.aggregatePushdown": "true",
     }
     if shuffle_partitions:
