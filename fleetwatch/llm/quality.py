@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> Qualit
     counts = {r["known"]: r["count"] for r in marked.groupBy("known").count().collect()}
     limit = F.when(F.col("known"), min(1.0, sample_rows / counts.get(True, 1))).otherwise(
         min(1.0, sample_rows / counts.get(False, 1)))
-    drawn = marked.where(F.xxhash64("doc_id", F.lit(5)) / 2.0**64 + 0.5 <= limit)
+    drawn = marked.where(F.xxhash64("doc_id", F.lit(5)) / 2.0**64 + 0.5 <= limit).dropDuplicates(["doc_id"])
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
@@ -135,10 +135,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> Qualit
     rows = docs.join(F.broadcast(drawn), "doc_id").select(
         "doc_id", F.coalesce("quality", F.lit(-1)).alias("quality"), _buckets().alias("page"), features("text").alias("content"))
     rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["content"]))
-    content = np.frombuffer(b"".join(r["content"] for r in rows), dtype=np.float16).reshape(len(rows), -1).astype(np.float32)
+    content = np.frombuffer(b"".join(r["content"] for r in rows), dtype=np.float16).reshape(
+        len(rows), 256 + WORD_BUCKETS).astype(np.float32)
     page = np.array([r["page"] for r in rows], dtype=np.int64).reshape(len(rows), 3)
-    if not rows:
-        content = np.zeros((0, 256 + WORD_BUCKETS), dtype=np.float32)
     return co_train((content, metadata_features(page)), np.array([r["quality"] for r in rows], dtype=np.int64))
 
 
