@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.messages import distinct_records
+from fleetwatch.operators.messages import distinct_records, record_place
 
 
 def repeated_payloads(capture: DataFrame) -> DataFrame:
     """Payload texts held at two or more distinct offsets (producer retries), byte for byte.
 
-    Copies at one offset are removed first, then texts are grouped; both
-    aggregations are partial, so a text repeated very often stays cheap.
+    Two hashes of each text find the candidates, so only texts that may be
+    repeated are grouped themselves.  Every aggregation is partial, so a text
+    repeated very often stays cheap.
     """
-    records = distinct_records(capture.where(F.col("value").isNotNull()).select("offset", "value"))
+    hashed = capture.where(F.col("value").isNotNull()).select(
+        *record_place(capture), "value", F.xxhash64("value").alias("long_hash"), F.hash("value").alias("short_hash"))
+    hashes = ["long_hash", "short_hash"]
+    candidates = distinct_records(hashed.drop("value")).groupBy(*hashes).count().where(F.col("count") >= 2)
+    records = distinct_records(hashed.join(candidates, hashes, "left_semi"))
     per_text = records.groupBy("value").agg(
         F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
     return per_text.where(F.col("n") >= 2)

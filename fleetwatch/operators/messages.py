@@ -21,18 +21,22 @@ from fleetwatch.functions.messages import decode_messages
 from fleetwatch.schemas import MESSAGE_FIELDS, REJECT_REASONS, TEXT_ENVELOPE
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: rows that share the topic partition and offset are copies.
+def record_place(df: DataFrame) -> list[str]:
+    """The columns that tell records apart.
 
     Topics number offsets per partition.  A table without the partition tells records apart by offset.
     """
-    return df.dropDuplicates([c for c in ("partition", "offset") if c in df.columns])
+    return [c for c in ("partition", "offset") if c in df.columns]
+
+
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record: rows that share the topic partition and offset are copies."""
+    return df.dropDuplicates(record_place(df))
 
 
 def _records(decoded: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each record once."""
-    place = [c for c in ("partition", "offset") if c in decoded.columns]
-    return distinct_records(decoded.select(*dict.fromkeys([*place, *columns]))).select(*columns)
+    return distinct_records(decoded.select(*dict.fromkeys([*record_place(decoded), *columns]))).select(*columns)
 
 
 def parse_messages(capture: DataFrame) -> DataFrame:
