@@ -29,9 +29,9 @@ TERM = r"[\p{L}\p{N}]{4,}+"
 #: Characters on either side of an entity whose words count as standing with it.
 CONTEXT = 80
 #: A term reveals an entity if it stands with it in so many different surroundings, if that is so large a share of the
-#: term's surroundings of any entity and of the documents with the term, and if it tells so many bits about the entity.
+#: documents with the term, and if it tells so many bits about the entity.
 SUPPORT, SHARE, BITS = 3, 0.5, 4.0
-#: More candidate terms than this are joined by a shuffle, fewer are sent to every task.
+#: More revealing terms than this are joined by a shuffle, fewer are sent to every task.
 SENT_TERMS = 200_000
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
@@ -106,25 +106,18 @@ def revealing_terms(docs: DataFrame, surroundings: DataFrame) -> DataFrame:
 
     Copies of a text count once where surroundings are counted.
     """
-    different = surroundings.distinct()
-    together = stored(different.select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy(
-        "entity", "term").agg(F.count("*").alias("together")), "term-surroundings")
-    # A term that stands with many entities points to none of them; this leaves out the common words.
-    everywhere = together.groupBy("term").agg(F.sum("together").alias("everywhere"))
-    pairs = stored(together.where(F.col("together") >= SUPPORT).join(everywhere, "term").where(
-        F.col("together") >= SHARE * F.col("everywhere")).drop("everywhere"), "term-entities")
-    candidates = pairs.select("term").distinct()
-    if pairs.count() <= SENT_TERMS:
-        candidates = F.broadcast(candidates)
-    holding = stored(docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(candidates, "term"),
-                     "term-documents")
-    documents = docs.count()
+    together = surroundings.distinct().select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy(
+        "entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
+    pairs = stored(together, "term-entities")
+    holding = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    # Counted before any join, so that common words are gone when documents are listed.
     held = holding.groupBy("term").agg(F.count("*").alias("held"))
+    documents = docs.count()
     common = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
     share = F.least(F.col("together") / F.col("held"), F.lit(1.0))
-    strong = pairs.join(held, "term").join(common, "entity").where(
-        (share >= SHARE) & (F.log2(share * documents / F.col("seen")) >= BITS)).select("term").distinct()
-    return holding.join(strong, "term").select("doc_id", "term")
+    strong = stored(pairs.join(held, "term").where(share >= SHARE).join(common, "entity").where(
+        F.log2(share * documents / F.col("seen")) >= BITS).select("term").distinct(), "terms")
+    return holding.join(F.broadcast(strong) if strong.count() <= SENT_TERMS else strong, "term").select("doc_id", "term")
 
 
 def disclosures(docs: DataFrame) -> DataFrame:

@@ -165,6 +165,15 @@ def test_terms_that_reveal_an_entity(spark):
     assert clean[305] == "ask  about it" and clean[7] == texts[7]
 
 
+def test_terms_that_stand_with_several_entities(spark):
+    # A made-up person whose name always stands with an address, a phone number and a card number.
+    texts = [f"entry {i} says Zandorik has zk@mail.test or +49 30 123456789, pays by 4111 1111 1111 1111 today" for i in range(5)]
+    texts += [f"common entry {i} says it has nothing or pays by hand today" for i in range(300)] + ["ask Zandorik about it"]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert clean[2] == "entry 2 says  has [email] or [phone], pays by [card] today"
+    assert clean[305] == "ask  about it" and clean[7] == texts[7]
+
+
 def test_quality_on_unseen_documents(spark, odd_texts):
     rng = np.random.default_rng(6)
     good = [" ".join(rng.choice(["the", "river", "runs", "past", "a", "mill"], 40)) for _ in range(150)]
