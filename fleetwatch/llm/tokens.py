@@ -60,7 +60,9 @@ class _Pieces(dict):
 class _Words(dict):
     """Packed ids by word; a word's trailing punctuation is looked up on its own.
 
-    A letter or digit always ends its piece, so the cut changes no id.
+    A letter or digit always ends its piece, so the cut changes no id.  Some
+    letters end in a combining mark once they are normalised and in lower case;
+    the mark joins the punctuation, so such words stay whole.
     """
 
     def __init__(self, pieces: _Pieces):
@@ -69,7 +71,7 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         cut = stem and len(stem) < len(word) and b"<|" not in word and (
-            stem[-1:].isalnum() or stem[-1] >= 128 and stem.decode()[-1].isalpha())
+            stem[-1:].isalnum() or stem[-1] >= 128 and normalize("NFC", stem.decode()[-1]).lower()[-1].isalpha())
         self[word] = ids = self.pieces[stem] + self.pieces[word[len(stem):]] if cut else self.pieces[word]
         return ids
 
