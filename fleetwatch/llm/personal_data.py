@@ -104,20 +104,25 @@ def _terms(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, surroundings: DataFrame) -> DataFrame:
     """``(doc_id, term)`` for the documents that hold a term that reveals some protected entity.
 
-    Copies of a text count once where surroundings are counted.
+    Copies of a text count once, both where surroundings and where documents are counted.
     """
     together = surroundings.distinct().select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy(
         "entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
     pairs = stored(together, "term-entities")
-    holding = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-    # Counted before any join, so that common words are gone when documents are listed.
-    held = holding.groupBy("term").agg(F.count("*").alias("held"))
-    documents = docs.count()
+    # Each of n copies of a text counts as 1/n. Only texts with copies are looked up, so that others needn't be shuffled.
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    copied = stored(keyed.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    weighted = keyed.join(copied, "text_key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    # Counted before terms are joined, so that common words are gone when documents are listed.
+    held = weighted.select("part", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.round(F.sum("part")).alias("held"))
+    documents = keyed.select("text_key").distinct().count()
     common = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
     share = F.least(F.col("together") / F.col("held"), F.lit(1.0))
     strong = stored(pairs.join(held, "term").where(share >= SHARE).join(common, "entity").where(
         F.log2(share * documents / F.col("seen")) >= BITS).select("term").distinct(), "terms")
-    return holding.join(F.broadcast(strong) if strong.count() <= SENT_TERMS else strong, "term").select("doc_id", "term")
+    return docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(
+        F.broadcast(strong) if strong.count() <= SENT_TERMS else strong, "term").select("doc_id", "term")
 
 
 def disclosures(docs: DataFrame) -> DataFrame:

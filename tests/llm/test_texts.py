@@ -174,6 +174,15 @@ def test_terms_that_stand_with_several_entities(spark):
     assert clean[305] == "ask  about it" and clean[7] == texts[7]
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    # A made-up person in four different texts, one of them copied many times.
+    texts = [f"note {i} says Zandorik uses zk@mail.test today" for i in [0] * 60 + [1, 2, 3]]
+    texts += [f"common note {i} says nobody uses it today" for i in range(300)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert {clean[i] for i in range(63)} == {f"note {i} says  uses [email] today" for i in range(4)}
+    assert clean[70] == texts[70]
+
+
 def test_quality_on_unseen_documents(spark, odd_texts):
     rng = np.random.default_rng(6)
     good = [" ".join(rng.choice(["the", "river", "runs", "past", "a", "mill"], 40)) for _ in range(150)]
