@@ -99,6 +99,22 @@ NAMES = frozenset(
     "promo promotion recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 
+#: Start tags that end an open paragraph, and elements that keep what is open outside of them open.
+ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+                   "h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p plaintext pre search section summary table "
+                   "ul xmp".split())
+SCOPE = frozenset("applet caption html marquee table td th".split())
+_ITEM = (ENDS_P | SCOPE | {"tbody", "tfoot", "thead", "tr"}) - {"address", "div", "p"}
+_ROW, _TABLE = frozenset("caption colgroup td th tr".split()), frozenset(["table"])
+_ROWS = _ROW | {"tbody", "tfoot", "thead"}
+#: By start tag: the elements that it ends if they are still open, and those beyond which it ends none.
+ENDED = {"li": ({"li"}, _ITEM - {"li"}), "option": ({"option"}, _ITEM), "optgroup": ({"option", "optgroup"}, _ITEM),
+         **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEM - {"dt", "dd"})),
+         **dict.fromkeys(("td", "th"), (_ROW - {"tr"}, _TABLE | {"tr"})), "tr": (_ROW, _TABLE),
+         **dict.fromkeys(("tbody", "tfoot", "thead"), (_ROWS, _TABLE))}
+#: The same for end tags of elements that may have been ended before.
+WALLS = {"li": SCOPE | {"ol", "ul"}, **dict.fromkeys(("p", "dt", "dd"), SCOPE), **dict.fromkeys(_ROWS, _TABLE)}
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/><]*+)((?:"[^"]*+"|'[^']*+'|[^'"<>])*+)>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 
@@ -129,12 +145,16 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page, white space made single.  Tags that are never closed end with their parent."""
+    """The text blocks of a page, white space made single.
+
+    Elements without an end tag end where HTML ends them (a paragraph at the next
+    block, a list item or table cell at the next one), and others with their parent.
+    """
     out: list[Block] = []
     text: list[str] = []
     linked = 0
     stack: list[tuple[str, int]] = []
-    count: dict[str, int] = {}
+    places: dict[str, list[int]] = {}  # where in the stack the open elements of each name are
     aside = article = anchor = 0
 
     def close() -> None:
@@ -145,6 +165,22 @@ def blocks(html: str) -> list[Block]:
         text.clear()
         linked = 0
 
+    def end_open(names, walls) -> None:
+        """End the open elements of ``names`` inside the innermost of ``walls``, with all that they hold."""
+        nonlocal aside, article
+        found = [places[name][-1] for name in names if places.get(name)]
+        if not found:
+            return
+        wall = max((places[name][-1] for name in walls if places.get(name)), default=-1)
+        outermost = min((place for place in found if place > wall), default=len(stack))
+        while len(stack) > outermost:
+            last, kind = stack.pop()
+            places[last].pop()
+            if kind and last == "span":
+                close()
+            aside -= kind == 1
+            article -= kind == 2
+
     at = 0
     while at < len(html):
         tag = _TAG.search(html, at)
@@ -174,22 +210,18 @@ def blocks(html: str) -> list[Block]:
             close()
             anchor = 0
         if tag[1]:
-            if count.get(name):
-                while True:
-                    last, kind = stack.pop()
-                    count[last] -= 1
-                    if kind and last == "span":
-                        close()
-                    aside -= kind == 1
-                    article -= kind == 2
-                    if last == name:
-                        break
-        elif name not in VOID:
+            end_open((name,), WALLS.get(name, ()))
+            continue
+        if name in ENDED:
+            end_open(*ENDED[name])
+        if name in ENDS_P:
+            end_open(("p",), SCOPE)
+        if name not in VOID:
             kind = 1 if _is_aside(name, tag[3], article > 0) else 2 * (name in ("article", "main"))
             if kind and name == "span":
                 close()
+            places.setdefault(name, []).append(len(stack))
             stack.append((name, kind))
-            count[name] = count.get(name, 0) + 1
             aside += kind == 1
             article += kind == 2
     close()

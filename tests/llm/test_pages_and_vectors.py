@@ -18,6 +18,20 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in rows[1:3]] == ["", ""]
 
 
+def test_elements_without_end_tags():
+    # Made-up pages: only the first element of each is an advert.
+    def kept(html):
+        return [b.text for b in web_text.blocks(html) if b.place >= 0]
+
+    assert kept("<article><p class=notice>Advert<p>One<div>Two</div><p>Three</article>") == ["One", "Two", "Three"]
+    assert kept("<p class=ad>Advert<hr>One") == ["One"]
+    assert kept("<ul><li class=ad>Advert<ul><li>of it</ul><li>One<li>Two</ul>") == ["One", "Two"]
+    assert kept("<dl><dt class=ad>Advert<dd>One<dt>Two</dl>") == ["One", "Two"]
+    assert kept("<table><tr><td class=ad>Advert<table><tr><td>of it</table><td>One<tr><td>Two</table>") == ["One", "Two"]
+    assert kept("<table><tr class=ad><td>Advert<td>of it<tr><td>One</table>") == ["One"]
+    assert kept("<ul class=ad><li>Advert<ul><li>of it</li></li></ul><li>more of it</ul><p>One") == ["One"]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((3000, 16)).astype(np.float32)
