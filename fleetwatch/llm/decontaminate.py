@@ -5,8 +5,8 @@
 2. The benchmark's passages become TF-IDF vectors.  A distributed randomised
    SVD gives the latent space that tells them apart.
 3. Every passage of every document is compared with them by cosine in that
-   space.  Passages with too little weight on words of the benchmark can't
-   hold an item and are left out first.
+   space.  Only passages with fewer words of the benchmark around them than
+   any match needs are left out first.
 4. Candidates are checked word by word: the longest common subsequence with the
    item must cover most of it; a paraphrase, which covers less, must also keep
    the item's answer, its last words.
@@ -29,8 +29,8 @@ FEATURE_BITS = 16
 #: Words in a passage; a new one begins every STRIDE words.
 PASSAGE, STRIDE = 32, 16
 RANK, OVERSAMPLED = 256, 32
-#: Least share of a passage's squared weight on the benchmark's words, and least cosine of a candidate.
-SHARED_WEIGHT, COSINE = 0.42, 0.6
+#: Least cosine of a candidate.
+COSINE = 0.6
 #: Least share of an item's words in the common subsequence, as it stands and for a paraphrase with its answer.
 COPIED, PARAPHRASED = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -43,8 +43,7 @@ class Index:
     ids: list[int]
     words: list[np.ndarray]       # each item's word hashes
     item_of: np.ndarray           # the item of each benchmark passage
-    idf: np.ndarray               # by feature
-    basis: np.ndarray             # feature's row -> latent dimensions
+    basis: np.ndarray             # feature's row -> latent dimensions, times its idf
     row_of: np.ndarray            # feature -> row of basis, or -1
     latent: np.ndarray            # benchmark passages in the latent space, unit length
 
@@ -141,7 +140,7 @@ def build_index(items: DataFrame, frequency: np.ndarray) -> Index | None:
             item_of.append(i)
     latent = np.array(latent)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Index([r["item_id"] for r in rows], words, np.array(item_of), idf, basis, row_of, latent)
+    return Index([r["item_id"] for r in rows], words, np.array(item_of), basis * idf[used, None], row_of, latent)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -170,22 +169,26 @@ def _check(item: np.ndarray, words: np.ndarray) -> float:
 
 def search(words: np.ndarray, index: Index) -> dict[int, tuple[float, float]]:
     """Items found in a document's word hashes: by position in the index, the best cosine and share."""
-    features = _features(words)
-    idf = index.idf[features]
-    square = idf * idf
-    shared = np.where(index.row_of[features] >= 0, square, 0)
+    rows = index.row_of[_features(words)]
+    known = np.flatnonzero(rows >= 0)
+    sizes = [len(item) for item in index.words if len(item)]
     starts = np.array(_starts(len(words)))
-    ends = np.minimum(starts + PASSAGE, len(words))
-    held, own = (np.concatenate([[0], np.cumsum(x, dtype=np.float64)]) for x in (square, shared))
-    starts = starts[own[ends] - own[starts] >= SHARED_WEIGHT * (held[ends] - held[starts])]
+    around = max(sizes) + STRIDE
+    held = np.searchsorted(known, starts + PASSAGE + around) - np.searchsorted(known, starts - around)
+    enough = held >= PARAPHRASED * min(sizes)
     found: dict[int, tuple[float, float]] = {}
-    for group in range(0, len(starts), 4096):
-        some = starts[group:group + 4096]
-        latent = np.empty((len(some), index.basis.shape[1]), dtype=np.float32)
-        for k, at in enumerate(some):
-            rows = index.row_of[features[at:at + PASSAGE]]
-            known = rows >= 0
-            latent[k] = idf[at:at + PASSAGE][known] @ index.basis[rows[known]]
+    for group in range(0, len(starts), 1024):
+        some = starts[group:group + 1024][enough[group:group + 1024]]
+        if not len(some):
+            continue
+        # A passage is two blocks of STRIDE words, so each block is added up once for both of its passages.
+        first, last = some[0] // STRIDE, some[-1] // STRIDE
+        here = known[slice(*np.searchsorted(known, [first * STRIDE, (last + 2) * STRIDE]))]
+        blocks, at = np.unique(here // STRIDE - first, return_index=True)
+        sums = np.zeros((last - first + 2, index.basis.shape[1]), dtype=np.float32)
+        if len(here):
+            sums[blocks] = np.add.reduceat(index.basis[rows[here]], at)
+        latent = sums[some // STRIDE - first] + sums[some // STRIDE - first + 1]
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         cosine = latent @ index.latent.T
         for k, passage in zip(*np.nonzero(cosine >= COSINE)):

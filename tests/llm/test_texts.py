@@ -114,6 +114,18 @@ def test_benchmark_items_and_paraphrases(spark, odd_texts):
     assert decontaminate.benchmark_matches(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_among_rare_words(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]
+    items = [" ".join(rng.choice(words, n, replace=False)) for n in range(8, 16)]
+    rare = [" ".join("".join(rng.choice(list("klmnopqrst"), 9)) for _ in range(60)) for _ in range(2 * len(items))]
+    docs = [f"{before} {item} {after}" for before, item, after in zip(rare[::2], items, rare[1::2])]
+    docs += [" ".join(rng.choice(words, 300)) for _ in range(20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(table(spark, docs), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+
+
 def test_mix_meets_targets(spark, odd_texts):
     texts = [*odd_texts, *["five words in each text"] * 3000]
     source = {i: ["hot", "hot", "hot", "b", "c", None][i % 6] for i in range(len(texts))}
