@@ -46,6 +46,8 @@ class Index:
     basis: np.ndarray             # feature's row -> latent dimensions, times its idf
     row_of: np.ndarray            # feature -> row of basis, or -1
     latent: np.ndarray            # benchmark passages in the latent space, unit length
+    shortest: int                 # words in the shortest and in the longest item
+    longest: int
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -140,7 +142,9 @@ def build_index(items: DataFrame, frequency: np.ndarray) -> Index | None:
             item_of.append(i)
     latent = np.array(latent)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Index([r["item_id"] for r in rows], words, np.array(item_of), basis * idf[used, None], row_of, latent)
+    sizes = [len(own) for own in words if len(own)]
+    return Index([r["item_id"] for r in rows], words, np.array(item_of), basis * idf[used, None], row_of, latent,
+                 min(sizes), max(sizes))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -171,11 +175,10 @@ def search(words: np.ndarray, index: Index) -> dict[int, tuple[float, float]]:
     """Items found in a document's word hashes: by position in the index, the best cosine and share."""
     rows = index.row_of[_features(words)]
     known = np.flatnonzero(rows >= 0)
-    sizes = [len(item) for item in index.words if len(item)]
     starts = np.array(_starts(len(words)))
-    around = max(sizes) + STRIDE
+    around = index.longest + STRIDE
     held = np.searchsorted(known, starts + PASSAGE + around) - np.searchsorted(known, starts - around)
-    enough = held >= PARAPHRASED * min(sizes)
+    enough = held >= PARAPHRASED * index.shortest
     found: dict[int, tuple[float, float]] = {}
     for group in range(0, len(starts), 1024):
         some = starts[group:group + 1024][enough[group:group + 1024]]
