@@ -25,7 +25,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"[\p{L}\p{N}]{4,}+"
+TERM = r"[\p{L}\p{M}\p{N}]++"
 #: Characters on either side of an entity whose words count as standing with it.
 CONTEXT = 80
 #: A term reveals an entity if it stands with it in so many different surroundings, if that is so large a share of the
@@ -138,11 +138,11 @@ def disclosures(docs: DataFrame) -> DataFrame:
     around = F.transform("base", lambda span: _surroundings(F.col("text"), span))
     found = stored(found.select("doc_id", F.xxhash64("text").alias("text_key"), "base", around.alias("seen")), "entities")
     terms = revealing_terms(plain, found.select(F.explode("seen").alias("s")).select("s.*"))
-    # Terms hold only letters and digits, so they can stand in a pattern as they are.
+    # Terms hold only letters, their marks and digits, so they can stand in a pattern as they are.
     words = terms.groupBy("doc_id").agg(F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("words"))
     # The join shuffles at every size, as the documents with such terms grow with the table.
     marked = _matches(plain.join(words.hint("merge"), "doc_id"), {"term": F.concat(
-        F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{N}])"))})
+        F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))})
     marked = marked.select("doc_id", F.xxhash64("text").alias("text_key"), _spans("term", len(PATTERNS)).alias("extra"))
     return found.join(marked.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"], "left").select(
         "doc_id", "text_key", "base", F.array_sort(F.concat("base", F.coalesce(

@@ -195,6 +195,16 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert clean[70] == texts[70]
 
 
+def test_short_names_reveal_an_entity(spark):
+    # Made-up people with short names.
+    texts = [f"note {i} says {name} uses {address} today" for i in range(5)
+             for name, address in (("Kim", "kk@mail.test"), ("王芳", "wf@mail.test"))]
+    texts += [f"common note {i} says nobody uses it today" for i in range(300)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert [clean[i] for i in range(10)] == [f"note {i // 2} says  uses [email] today" for i in range(10)]
+    assert clean[70] == texts[70]
+
+
 def test_quality_on_unseen_documents(spark, odd_texts):
     rng = np.random.default_rng(6)
     good = [" ".join(rng.choice(["the", "river", "runs", "past", "a", "mill"], 40)) for _ in range(150)]
