@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fleetwatch",
@@ -73,6 +73,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and read it back.
+
+    Cuts the lineage: a lost executor costs no more than a read of this
+    table, because the folder is shared storage.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def arrow_filesystem(path: str):
     """A ``pyarrow.fs`` filesystem and in-filesystem path for a Spark-style path (plain, file:, hdfs:, s3:)."""
     from pyarrow import fs as pafs
