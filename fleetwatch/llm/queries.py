@@ -11,14 +11,17 @@ from fleetwatch.llm import (
     decontaminate,
     language,
     mixing,
+    near_vectors,
     neighbours,
     quality,
     simhash,
     token_counts,
     token_files,
+    vector_codes,
     web_text,
 )
 from fleetwatch.llm import personal_data as personal_data_spans
+from fleetwatch.llm.tables import stored
 from fleetwatch.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -105,3 +108,20 @@ def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code of every vector, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = vector_codes.usable(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    books = vector_codes.train(vectors)
+    coded = stored(vector_codes.encode(vectors, books).drop("embedding"), "vector-codes")
+    errors = stored(coded.groupBy(F.col("label").alias("same")).agg(F.sum("code_error").alias("label_error")), "label-errors")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), F.col("code_error").alias("error"), "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates of its label every vector has, and which vector of each group of them to keep."""
+    found = near_vectors.near_duplicates(_table(spark, folder, "embeddings"), "label")
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
