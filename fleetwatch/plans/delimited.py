@@ -10,7 +10,9 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetwatch.functions.delimited import from_delimited_fields
 from fleetwatch.functions.fleet import failing_as_written
+from fleetwatch.operators import sequences
 from fleetwatch.operators.report import fleet_report
+from fleetwatch.plans.telemetry import drone_outages
 from fleetwatch.schemas import DELIMITED_FIELDS, DELIMITED_REQUIRED, DELIMITED_TYPED
 from fleetwatch.session import arrow_filesystem, work_path
 from fleetwatch.sources.files import read_table
@@ -100,3 +102,8 @@ def backfill_delimited_archive(spark: SparkSession, folder: str) -> DataFrame:
     backfill(delimited_lines(spark, folder), f"{root}/telemetry", f"{root}/rejects")
     return spark.read.schema(DELIMITED_TYPED).parquet(f"{root}/telemetry").select(
         "line_id", *DELIMITED_FIELDS)
+
+
+def violations_during_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the older archive that a drone recorded while its telemetry shows an empty battery."""
+    return sequences.violations_during_outages(backfill_delimited_archive(spark, folder), drone_outages(spark, folder))

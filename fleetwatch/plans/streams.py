@@ -24,7 +24,7 @@ from fleetwatch.sources.sinks import append_telemetry as append_rows
 from fleetwatch.sources.sinks import read_history_archive, read_image_objects
 from fleetwatch.sources.topics import read_binary_topic as binary_topic
 from fleetwatch.sources.topics import read_text_topic as text_topic
-from fleetwatch.streaming import archives, telemetry
+from fleetwatch.streaming import archives, telemetry, tickets
 from fleetwatch.streaming.tables import read_version
 
 ONCE = {"availableNow": True}
@@ -195,3 +195,15 @@ def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:
     if table is None:
         return spark.createDataFrame([], telemetry.STATUS_SCHEMA)
     return table
+
+
+def draft_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream violations and their evidence images into a table of ticket drafts, and read it back."""
+    out = work_path(spark, "tickets")
+    reports, evidence = f"{out}/reports", f"{out}/evidence"
+    _finish(tickets.start_violation_reports(spark, table_topic(folder, "drone_messages"), reports, f"{out}/_checkpoint/reports",
+                                            trigger=ONCE))
+    _finish(tickets.start_evidence(spark, reports, table_topic(folder, "image_messages"), evidence,
+                                   f"{out}/_checkpoint/evidence", trigger=ONCE))
+    _finish(tickets.start_ticket_table(spark, reports, evidence, f"{out}/tickets", f"{out}/_checkpoint/tickets", trigger=ONCE))
+    return tickets.read_tickets(spark, f"{out}/tickets")

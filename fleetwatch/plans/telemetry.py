@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.delimited import add_delimited_record
-from fleetwatch.functions.messages import encode_message
+from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators import capture as cap
-from fleetwatch.operators import fleet
+from fleetwatch.operators import daily, fleet, hotspots, sequences
 from fleetwatch.operators import messages as msg
 from fleetwatch.operators.report import fleet_report as build_fleet_report
 from fleetwatch.schemas import MESSAGE_FIELDS
+from fleetwatch.session import stored, work_path
 from fleetwatch.sources.files import read_table
 from fleetwatch.sources.sinks import preview_records as preview
 
@@ -224,3 +225,37 @@ def preview_records(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_report(spark: SparkSession, folder: str) -> DataFrame:
     """The five fleet questions answered over the valid records, as one long table."""
     return build_fleet_report(records(spark, folder))
+
+
+def _stored_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Columns of the valid records, decoded once for jobs that read them several times."""
+    return stored(msg.valid_records(capture(spark, folder), columns), "records")
+
+
+def drone_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drone's outages, from the first empty-battery report to the next report with charge."""
+    return sequences.drone_outages(_stored_records(spark, folder, "drone_id", "time", "battery"))
+
+
+def status_at_violation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each drone last reported before a violation."""
+    return sequences.status_at_violation(_stored_records(
+        spark, folder, "drone_id", "time", "stat_message", "battery", "drone_latitude", "drone_longitude", "violation_code"))
+
+
+def violation_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas where parking violations pile up."""
+    return hotspots.violation_hotspots(records(spark, folder, VIOLATION))
+
+
+def fleet_size_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many different drones report in the day, the 7 and the 28 days that end with each day.
+
+    The summaries are stored in two goes: records that came in time, then those published over a day late.
+    """
+    sketches = work_path(spark, "fleet-sketches")
+    valid = decode_messages(capture(spark, folder)).where("reason is null").select("drone_id", "time", "published_at")
+    late = F.unix_seconds("published_at") - F.col("time") > 86_400
+    for part in (~late, late):
+        daily.add_fleet_days(valid.where(part), sketches)
+    return daily.fleet_size(spark.read.schema(daily.FLEET_SKETCHES).parquet(sketches), {"n_day": 1, "n_7_days": 7, "n_28_days": 28})
