@@ -12,6 +12,8 @@ the end is exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ CONTEXT = 80
 SUPPORT, SHARE, BITS = 3, 0.5, 4.0
 #: More revealing terms than this are joined by a shuffle, fewer are sent to every task.
 SENT_TERMS = 200_000
+#: Array elements that are totalled, and characters of a text that are looked through, at a time.
+BLOCK, PAGE = 256, 4_096
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
@@ -50,14 +54,46 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(steps: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of the int ``steps`` the total of those before it, from 0; ``add`` is a sum or a maximum.
+
+    Adding to an array copies it.  So blocks of steps are totalled one by one
+    and their totals after that, which keeps long arrays cheap.
+    """
+    def scan(values: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(values, begin, lambda done, step: F.struct(
+            add(done["total"], step).alias("total"), F.concat(done["seen"], F.array(done["total"])).alias("seen")))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int")), lambda i: scan(
+        F.slice(steps, i * BLOCK + 1, F.lit(BLOCK))))
+    return _let(blocks, lambda found: F.flatten(F.zip_with(
+        found, scan(F.transform(found, lambda block: block["total"]))["seen"],
+        lambda block, before: F.transform(block["seen"], lambda total: add(before, total)))))
+
+
 def _starts(gaps: Column, matches: Column) -> Column:
     """Where each match starts, from the lengths of the text between matches."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches,
-                       lambda gap, match: F.struct(gap.alias("gap"), F.length(match).alias("width")))
-    return F.aggregate(steps, begin, lambda done, step: F.struct(
-        (done["at"] + step["gap"] + step["width"]).alias("at"),
-        F.concat(done["starts"], F.array(done["at"] + step["gap"])).alias("starts")), lambda done: done["starts"])
+    gaps = F.slice(gaps, 1, F.size(matches))
+    steps = F.zip_with(gaps, matches, lambda gap, match: gap + F.length(match))
+    return F.zip_with(_before(steps, lambda total, step: total + step), gaps, lambda before, gap: before + gap)
+
+
+def _pages(text: Column) -> Column:
+    """The text in pieces of PAGE characters: finding a place in a long text would mean to count from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def _slice(pages: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given as ``_pages``."""
+    first = F.floor(start / PAGE).cast("int")
+    held = F.slice(pages, first + 1, F.floor(end / PAGE).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), start - first * PAGE + 1, F.greatest(end - start, F.lit(0)))
 
 
 def _matches(df: DataFrame, patterns: dict[str, Column]) -> DataFrame:
@@ -89,12 +125,12 @@ def entities(docs: DataFrame) -> DataFrame:
     return df.select("doc_id", "text", F.array_sort(spans).alias("base"))
 
 
-def _surroundings(text: Column, span: Column) -> Column:
+def _surroundings(pages: Column, span: Column) -> Column:
     """A hash of the entity at ``span``, and the CONTEXT characters on both sides of it."""
     start, end = span["start"], span["end"]
-    before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-    return F.struct(F.xxhash64(F.lower(F.substring(text, start + 1, end - start))).alias("entity"),
-                    F.concat_ws(" ", before, F.substring(text, end + 1, F.lit(CONTEXT))).alias("around"))
+    return F.struct(F.xxhash64(F.lower(_slice(pages, start, end))).alias("entity"),
+                    F.concat_ws(" ", _slice(pages, F.greatest(start - CONTEXT, F.lit(0)), start),
+                                _slice(pages, end, end + CONTEXT)).alias("around"))
 
 
 def _terms(text: Column) -> Column:
@@ -131,11 +167,17 @@ def disclosures(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``base`` (pattern
     matches) and ``spans`` (those and revealing terms, kind ``term``), each an
     array of structs sorted by start, then kind.  Documents without any have
-    empty arrays.  Rows that repeat a ``doc_id`` get spans from their own text.
+    empty arrays.  Rows that repeat a ``doc_id``, or have none, get spans from their own text.
     """
+    return _disclosures(docs.select(F.struct("doc_id").alias("doc_id"), "text")).withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
+def _disclosures(docs: DataFrame) -> DataFrame:
+    """As ``disclosures``, for ids that are never null."""
     plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = entities(docs)
-    around = F.transform("base", lambda span: _surroundings(F.col("text"), span))
+    around = F.when(F.size("base") > 0, _let(_pages(F.col("text")), lambda pages: F.transform(
+        "base", lambda span: _surroundings(pages, span))))
     found = stored(found.select("doc_id", F.xxhash64("text").alias("text_key"), "base", around.alias("seen")), "entities")
     terms = revealing_terms(plain, found.select(F.explode("seen").alias("s")).select("s.*"))
     # Terms hold only letters, their marks and digits, so they can stand in a pattern as they are.
@@ -156,20 +198,19 @@ def span_list(spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with every disclosure in ``text`` replaced: entities by their kind in brackets, terms by nothing."""
-    found = disclosures(docs).select("doc_id", "text_key", F.col("spans").alias("_spans")).dropDuplicates(
-        ["doc_id", "text_key"])
-    text = F.coalesce("text", F.lit(""))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def replace(done: Column, span: Column) -> Column:
-        label = F.when((span["start"] >= done["at"]) & (span["kind"] != "term"), F.concat(
-            F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(kept, label)).alias("parts"))
-
-    clean = F.aggregate("_spans", begin, replace, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    keyed = docs.withColumn("text_key", F.xxhash64(text))
-    return keyed.join(found, ["doc_id", "text_key"], "left").withColumn(
-        "text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))).select(docs.columns)
+    rows = docs.withColumns({"_id": F.struct("doc_id"), "_text": F.coalesce("text", F.lit(""))}).withColumn(
+        "_key", F.xxhash64("_text"))
+    found = _disclosures(rows.select(F.col("_id").alias("doc_id"), F.col("_text").alias("text"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
+    done = _before(F.transform("_spans", lambda span: span["end"]), lambda end, other: F.greatest(end, other))
+
+    def replace(pages: Column) -> Column:
+        """The text before each span that isn't part of an earlier one, each followed by the span's label; then the rest."""
+        parts = F.zip_with("_spans", done, lambda span, at: F.concat(
+            _slice(pages, at, F.greatest(at, span["start"])), F.when((span["start"] >= at) & (span["kind"] != "term"), F.concat(
+                F.lit("["), span["kind"], F.lit("]"))).otherwise("")))
+        last = F.array_max(F.transform("_spans", lambda span: span["end"]))
+        return F.concat(F.array_join(parts, ""), _slice(pages, last, F.length("_text")))
+
+    return rows.join(found, ["_id", "_key"], "left").withColumn("text", F.when(
+        F.size("_spans") > 0, _let(_pages(F.col("_text")), replace)).otherwise(F.col("text"))).select(docs.columns)

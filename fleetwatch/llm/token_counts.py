@@ -151,7 +151,7 @@ def recount(docs: DataFrame, changes: Column, tokenizer_path: str) -> DataFrame:
         encoder, out = word_encoder(tokenizer_path), []
         for text, sums, some in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist()):
             tree = CountTree(np.frombuffer(sums, dtype=np.int64).reshape(-1, 2).copy())
-            text, encoded = edit(text or "", tree, [(c["start"], c["end"], c["new"]) for c in some], encoder)
+            text, encoded = edit(text or "", tree, [(c["start"], c["end"], c["new"]) for c in some or []], encoder)
             out.append((text, tree.tokens, tree.sums.tobytes(), encoded))
         columns = list(zip(*out)) or [[]] * 4
         return pa.StructArray.from_arrays(

@@ -217,3 +217,19 @@ def test_quality_on_unseen_documents(spark, odd_texts):
     assert sum(right) / len(right) > 0.95
     assert rows[300].quality_score == rows[301].quality_score == 0.0
     assert quality.content_features(pa.array([], pa.string())).shape[0] == 0
+
+
+def test_long_texts_and_rows_without_an_id(spark):
+    # Made-up addresses; the long text holds very many numbers, none of them a card.
+    numbers = " ".join(str(i % 1000) for i in range(100_000))
+    rows = [(None, f"{numbers} a.b@c.example {'x' * 9000} 10.1.2.3"), (None, "mail bob@x.example now"), (1, "no data")]
+    clean = {r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean == {f"{numbers} [email] {'x' * 9000} [ip]", "mail [email] now", "no data"}
+
+
+def test_missing_edits_beside_others(spark, tokenizer_path):
+    schema = "doc_id long, text string, edits array<struct<start: int, end: int, new: string>>"
+    docs = spark.createDataFrame([(1, "one two", None), (2, "one two", [(0, 3, "three")]), (3, None, []), (4, None, None)], schema)
+    counted = token_counts.with_counts(docs.coalesce(1), tokenizer_path)
+    after = {r.doc_id: r.text for r in token_counts.recount(counted, F.col("edits"), tokenizer_path).collect()}
+    assert after == {1: "one two", 2: "three two", 3: None, 4: None}
