@@ -44,6 +44,9 @@ place words links before_words before_links after_words after_links text
  1  30  40  10   0  10  50 1
  1   2   0  50   0   3   0 1
  1  11   0   0   0   0   0 1
+ 1   8 100  40   0  30   0 1
+ 1  12 100  25   0  50   0 1
+ 1   9 100  15   0  18   5 1
  1   9 100  80   0   6 100 0
  1   6 100   9 100  20   0 0
  1   3 100  50   0   0   0 0
@@ -71,6 +74,12 @@ place words links before_words before_links after_words after_links text
  0   5   0  60   0  45   0 1
  0   7   0  35   0  50   0 1
  0   3   0  40   0  40   0 1
+ 0  19   0  12   0   9   0 1
+ 0  12   0   0   0  19   0 1
+ 0   9   0  19   0   0   0 1
+ 0  14   0  11   0  16   0 1
+ 0  11   0   0   0  14   0 1
+ 0  16   0  14   0   0   0 1
  0   4   0   2 100   3 100 0
  0   6   0   5 100   4   0 0
  0   8   0   6   0   3 100 0
@@ -86,11 +95,16 @@ place words links before_words before_links after_words after_links text
 
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr math menclose merror mfenced mfrac mi mmultiscripts mn mo "
+                   "mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+                   "munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't text of the page.
-SKIPPED = frozenset("script style noscript template title textarea select button svg math iframe object audio video canvas".split())
-#: Elements, roles and parts of class names and ids that hold no main text.
+SKIPPED = frozenset("script style noscript template title textarea select button svg annotation annotation-xml iframe object audio "
+                    "video canvas".split())
+#: Of these, the ones that reach to the page's end without an end tag.
+RAW = frozenset("script style noscript title textarea iframe".split())
+#: Elements, roles and words of class names and ids that hold no main text.
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form alert menu menubar".split())
 NAMES = frozenset(
@@ -99,6 +113,14 @@ NAMES = frozenset(
     "promo promotion recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 
+#: Words that stand beside these in a class name or id without changing what it says, as in "comment-list".
+PLAIN = frozenset(
+    "area bar block body bottom box button buttons col column container content fixed form global google group header icon icons "
+    "id inner item items js left link links list main mobile module outer page panel popup post posts primary right row secondary "
+    "section site slot small sticky text title top unit web wrap wrapper".split())
+#: Of these names, the ones that some pages give to a box around everything.
+WRAPPERS = frozenset("banner sidebar toolbar widget".split())
+
 #: Start tags that end an open paragraph, and elements that keep what is open outside of them open.
 ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p plaintext pre search section summary table "
@@ -115,7 +137,8 @@ ENDED = {"li": ({"li"}, _ITEM - {"li"}), "option": ({"option"}, _ITEM), "optgrou
 #: The same for end tags of elements that may have been ended before.
 WALLS = {"li": SCOPE | {"ol", "ul"}, **dict.fromkeys(("p", "dt", "dd"), SCOPE), **dict.fromkeys(_ROWS, _TABLE)}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/><]*+)((?:"[^"]*+"|'[^']*+'|[^'"<>])*+)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/><]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>""", re.S)
+_BLOCK_END = re.compile(rf"</(?:{'|'.join(sorted(ENDS_P | SCOPE | {'body', 'tr'}))})\b", re.I)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 
 
@@ -127,21 +150,49 @@ class Block:
     place: int
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Box:
+    """An element that holds no main text, going by its name, unless the page has its article in there."""
+    layout: bool  # of a kind that some pages put around everything
+    articles: bool = False
+    words: int = 0
+
+
+def _says_aside(name: str) -> list[str]:
+    """The words of a class name or id that mark a box without main text; none if it also says something else."""
+    parts = [part for part in re.split(r"[^a-z]+", name) if part]
+    return [part for part in parts if part in NAMES] if all(part in NAMES or part in PLAIN for part in parts) else []
+
+
+def _aside(tag: str, attributes: str, in_article: bool) -> Box | None:
     if tag in ASIDE or tag == "header" and not in_article:
-        return True
+        return Box(tag in ("form", "header"))
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return None
     for name, value in _NAMED.findall(attributes):
         for one in value.strip("\"'").lower().split():
-            parts = re.split(r"[^a-z0-9]+", one)
             if name.lower() == "role" and one in ROLES:
-                return True
-            if parts[0] not in ("no", "has", "with", "without") and not NAMES.isdisjoint(parts):
-                return True
-            if "header" in parts and not in_article:
-                return True
-    return False
+                return Box(one == "form")
+            said = _says_aside(one)
+            if said:
+                return Box(WRAPPERS.issuperset(said))
+            if "header" in re.split(r"[^a-z]+", one) and not in_article:
+                return Box(True)
+    return None
+
+
+def _end_of_skipped(html: str, name: str, at: int) -> int:
+    """Where the element ``name``, opened before ``at``, ends."""
+    tag = re.compile(rf"<(/?){name}\b[^>]*>?", re.I).search(html, at)
+    if tag and (tag[1] or name in RAW):
+        while tag and not tag[1]:
+            tag = tag.re.search(html, tag.end())
+        return tag.end() if tag else len(html)
+    if name in RAW:
+        return len(html)
+    # Without an end tag of its own it ends with the block that it stands in.
+    block = _BLOCK_END.search(html, at)
+    return block.start() if block else at
 
 
 def blocks(html: str) -> list[Block]:
@@ -149,37 +200,46 @@ def blocks(html: str) -> list[Block]:
 
     Elements without an end tag end where HTML ends them (a paragraph at the next
     block, a list item or table cell at the next one), and others with their parent.
+
+    A form or another box of the layout counts as part of the page if no article
+    stands outside such boxes, and it holds one, or most of the page's words.
     """
-    out: list[Block] = []
+    found: list[tuple[Block, tuple[Box, ...]]] = []
     text: list[str] = []
     linked = 0
-    stack: list[tuple[str, int]] = []
+    stack: list[tuple[str, Box | bool]] = []
     places: dict[str, list[int]] = {}  # where in the stack the open elements of each name are
-    aside = article = anchor = 0
+    boxes: tuple[Box, ...] = ()  # that are open
+    article = anchor = 0
+    free_article = False
 
     def close() -> None:
         nonlocal linked
         words = unescape("".join(text)).split()
         if words:
-            out.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), -1 if aside else int(article > 0)))
+            found.append((Block(" ".join(words), len(words), min(1.0, linked / len(words)), int(article > 0)), boxes))
+            for box in boxes:
+                box.words += len(words)
         text.clear()
         linked = 0
 
     def end_open(names, walls) -> None:
         """End the open elements of ``names`` inside the innermost of ``walls``, with all that they hold."""
-        nonlocal aside, article
-        found = [places[name][-1] for name in names if places.get(name)]
-        if not found:
+        nonlocal boxes, article
+        opened = [places[name][-1] for name in names if places.get(name)]
+        if not opened:
             return
         wall = max((places[name][-1] for name in walls if places.get(name)), default=-1)
-        outermost = min((place for place in found if place > wall), default=len(stack))
+        outermost = min((place for place in opened if place > wall), default=len(stack))
         while len(stack) > outermost:
             last, kind = stack.pop()
             places[last].pop()
             if kind and last == "span":
                 close()
-            aside -= kind == 1
-            article -= kind == 2
+            if isinstance(kind, Box):
+                boxes = boxes[:-1]
+            else:
+                article -= kind
 
     at = 0
     while at < len(html):
@@ -196,8 +256,7 @@ def blocks(html: str) -> list[Block]:
         name = tag[2].lower()
         if name in SKIPPED:
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = _end_of_skipped(html, name, at)
             text.append(" ")
             continue
         if name == "a":
@@ -217,15 +276,24 @@ def blocks(html: str) -> list[Block]:
         if name in ENDS_P:
             end_open(("p",), SCOPE)
         if name not in VOID:
-            kind = 1 if _is_aside(name, tag[3], article > 0) else 2 * (name in ("article", "main"))
+            kind = _aside(name, tag[3], article > 0) or name in ("article", "main")
             if kind and name == "span":
                 close()
             places.setdefault(name, []).append(len(stack))
             stack.append((name, kind))
-            aside += kind == 1
-            article += kind == 2
+            if isinstance(kind, Box):
+                boxes += (kind,)
+            elif kind:
+                article += 1
+                free_article |= not boxes
+                for box in boxes:
+                    box.articles = True
     close()
-    return out
+    most = sum(block.words for block, _ in found) / 2
+    for block, around in found:
+        if any(free_article or not box.layout or not (box.articles or box.words > most) for box in around):
+            block.place = -1
+    return [block for block, _ in found]
 
 
 def features(page: list[Block]) -> np.ndarray:

@@ -32,6 +32,34 @@ def test_elements_without_end_tags():
     assert kept("<ul class=ad><li>Advert<ul><li>of it</li></li></ul><li>more of it</ul><p>One") == ["One"]
 
 
+def test_articles_in_unusual_places():
+    # Made-up pages.
+    long = "A paragraph with quite a few words in it, as main text has on most pages of the web."
+    story = f"<h1>Title</h1><p>{long}</p><p>{long}</p>"
+    expected = f"Title\n{long}\n{long}"
+    text = web_text.main_text
+    aside = "<nav><a href=x>Home</a></nav><div class=sidebar><p>Some other words</p></div>"
+    for box in ("<form action=x>{}</form>", "<div class='right-sidebar'>{}</div>", "<div class='content-with-sidebar'>{}</div>"):
+        assert text(f"<body>{aside}{box.format(f'<article>{story}</article>')}</body>") == expected
+        assert text(f"<body>{aside}{box.format(story)}</body>") == expected
+    assert text(f"<article>{story}</article><div class=sidebar><article>{long}</article></div>") == expected
+    assert text(f"<article>{story}<div class=comments><article>{long}</article></div></article>") == expected
+    short = ["One two three four five six seven eight nine ten eleven twelve.", "A line of words that is longer than the first, "
+             "with nineteen words or so in it, all told here.", "And one more line of nine words, no more."]
+    assert text("<body>" + "".join(f"<p>{line}</p>" for line in short)) == "\n".join(short)
+
+
+def test_nothing_of_an_article_is_lost():
+    # Made-up pages.
+    long = "A paragraph with quite a few words in it, as main text has on most pages of the web."
+    for inside, kept in (("<p><a href=x>The whole report can be read in this place</a></p>", "The whole report can be read in this place"),
+                         ("<p class='share-price'>The price rose by two.</p>", "The price rose by two."),
+                         ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds here.</p>", "So x=2 holds here."),
+                         ("<p>Before it <button>Press</p><p>After it comes more.</p>", "Before it\nAfter it comes more."),
+                         ("<p title=Don't>One odd mark.</p>", "One odd mark."), ('<p title="a > b">Two marks.</p>', "Two marks.")):
+        assert web_text.main_text(f"<article><p>{long}</p>{inside}<p>{long}</p></article>") == f"{long}\n{kept}\n{long}"
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((3000, 16)).astype(np.float32)
