@@ -1,8 +1,9 @@
 """Document quality by co-training: two views of a document teach each other.
 
 One classifier sees the text's content, the other only the page's metadata.
-Both learn from labelled rows.  Then, round after round, each hands the rows it
-is sure of, with the labels it gives them, to the other one.  At the end both
+Both learn from labelled rows.  Then, round after round, each labels all other
+documents, and those it is sure of teach the other one.  Tasks add up what a
+round teaches, so every document takes part and none leaves its task.  At the end both
 are calibrated on labelled rows kept aside, combined, and score all documents.
 """
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.tables import stored, total_vector
 from fleetwatch.llm.text import slices, word_hashes
 
 WORD_BUCKETS = 256
@@ -23,6 +25,10 @@ SOURCE_BUCKETS, LANGUAGE_BUCKETS, SIZE_BUCKETS = 64, 16, 32
 #: A view passes on labels that it gives at least this probability.
 SURE = 0.98
 METADATA = ("source", "lang", "n_chars")
+#: Weight of a view's squared coefficients, and of its constant's.
+PENALTY, CONSTANT_PENALTY = 0.3, 1e-3
+#: Steps in which tasks count their sums, so that these don't depend on the order of adding them.
+_UNIT = 2.0**-20
 
 
 @dataclass
@@ -71,14 +77,23 @@ def _with_one(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.ones(len(x), dtype=np.float32)]).astype(np.float64)
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.3) -> np.ndarray:
+def _slopes(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the log likelihood of labels ``y``, summed over the rows of ``x``."""
+    x = _with_one(x)
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return x.T @ (y - p), (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+
+
+def _newton_step(weights: np.ndarray, first: np.ndarray, second: np.ndarray, penalty: float) -> np.ndarray:
+    ridge = np.append(np.full(len(weights) - 1, penalty), CONSTANT_PENALTY)
+    return np.linalg.solve(second + np.diag(ridge), first - ridge * weights)
+
+
+def fit(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
     """Logistic regression by Newton steps; the last weight is the constant."""
-    x, weights = _with_one(x), np.zeros(x.shape[1] + 1)
-    ridge = np.append(np.full(x.shape[1] - 1, penalty), 1e-3)
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge * weights)
+        step = _newton_step(weights, *_slopes(weights, x, y), penalty)
         weights += step
         if np.abs(step).max() < 1e-5:
             break
@@ -89,58 +104,81 @@ def logit(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.clip(x @ weights[:-1] + weights[-1], -30, 30)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 5) -> QualityModel:
-    """Fit both views on rows with label 0 or 1, and on rows without one (-1) as the other view labels them.
+def _views(content: list[bytes], page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of rows that ``_features`` gave."""
+    rows = np.frombuffer(b"".join(content), dtype=np.float16).reshape(len(content), 256 + WORD_BUCKETS)
+    return rows.astype(np.float32), metadata_features(page.reshape(-1, 3))
+
+
+def _features(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``page`` and ``content`` of every row: what the two views see of it."""
+    @F.arrow_udf("binary")
+    def content(texts: pa.Array) -> pa.Array:
+        return pa.array([row.astype(np.float16).tobytes() for row in content_features(texts)], pa.binary())
 
-    Every fourth labelled row is kept aside for calibration.  Without both
-    labels there is nothing to learn, and every score is the share of 1.
+    return docs.select("doc_id", _buckets().alias("page"), content("text").alias("content"))
+
+
+def _lessons(rows: DataFrame, models: list[np.ndarray], calibration: list[np.ndarray]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """What each view learns from the rows that the other one is sure of: their number, and their sums of ``_slopes``."""
+    sent = rows.sparkSession.sparkContext.broadcast((models, calibration))
+    sizes = [len(m) for m in models]
+
+    def teach(batches):
+        models, calibration = sent.value
+        sums = [[np.zeros(1), np.zeros(n), np.zeros((n, n))] for n in sizes]
+        for batch in batches:
+            pages = batch.column(0).flatten().to_numpy().astype(np.int64)
+            views = _views(batch.column(1).to_pylist(), pages)
+            for view, (other, scale, seen) in enumerate(list(zip(models, calibration, views))[::-1]):
+                p = 1 / (1 + np.exp(-logit(scale, logit(other, seen)[:, None])))
+                sure = (p >= SURE) | (p <= 1 - SURE)
+                first, second = _slopes(models[view], views[view][sure], p[sure] > 0.5)
+                for total, new in zip(sums[view], (sure.sum(), first, second)):
+                    total += new
+        flat = np.concatenate([part.ravel() for view in sums for part in view])
+        yield pa.RecordBatch.from_arrays([pa.array([np.round(flat / _UNIT).astype(np.int64).tobytes()], pa.binary())], ["sums"])
+
+    total = total_vector(rows.select("page", "content").mapInArrow(teach, "sums binary"), sum(1 + n + n * n for n in sizes)) * _UNIT
+    lessons = []
+    for n in sizes:
+        count, first, second, total = np.split(total, np.cumsum([1, n, n * n]))
+        lessons.append((int(count[0]), first, second.reshape(n, n)))
+    return lessons
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, rounds: int = 5) -> QualityModel:
+    """Learn from about ``sample_rows`` labelled documents, drawn by a hash of ``doc_id``, and from all without a label.
+
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values count as no
+    label).  Every fourth labelled row of the sample is kept aside for
+    calibration.  Without both labels there is nothing to learn, and every
+    score is the share of 1.  In each round, what a view is taught by the other one
+    weighs no more than the labels themselves, however many documents there are.
     """
-    known = np.flatnonzero(labels >= 0)
-    aside, taught, pool = known[::4], np.delete(known, np.s_[::4]), np.flatnonzero(labels < 0)
+    given = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    rows = stored(_features(docs).join(given, "doc_id", "left"), "quality-features")
+    known, unknown = rows.where("quality is not null"), rows.where("quality is null")
+    limit = min(1.0, sample_rows / max(1, known.count()))
+    drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(5))).where(F.col("draw") / 2.0**64 + 0.5 <= limit)
+    sample = sorted(drawn.dropDuplicates(["doc_id"]).collect(), key=lambda r: r["draw"])
+    views = _views([r["content"] for r in sample], np.array([r["page"] for r in sample], dtype=np.int64))
+    labels = np.array([r["quality"] for r in sample], dtype=np.int64)
+    aside, taught = np.arange(len(labels))[::4], np.delete(np.arange(len(labels)), np.s_[::4])
     if len(set(labels[aside])) < 2 or len(set(labels[taught])) < 2:
-        share = np.clip(labels[known].mean() if len(known) else 0.5, 0.01, 0.99)
-        flat = [np.zeros(v.shape[1] + 1) for v in views]
-        return QualityModel(*flat, np.array([0, 0, np.log(share / (1 - share))]))
+        share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
+        return QualityModel(*[np.zeros(v.shape[1] + 1) for v in views], np.array([0, 0, np.log(share / (1 - share))]))
     models = [fit(v[taught], labels[taught]) for v in views]
     for _ in range(rounds):
-        given = []
-        for model, view in zip(models, views):
-            calibrated = fit(logit(model, view[aside])[:, None], labels[aside], 0.01)
-            p = 1 / (1 + np.exp(-logit(calibrated, logit(model, view[pool])[:, None])))
-            sure = (p >= SURE) | (p <= 1 - SURE)
-            given.append((pool[sure], (p[sure] > 0.5).astype(labels.dtype)))
-        models = [fit(view[np.append(taught, rows)], np.append(labels[taught], found))
-                  for view, (rows, found) in zip(views, reversed(given))]
+        calibration = [fit(logit(m, v[aside])[:, None], labels[aside], 0.01) for m, v in zip(models, views)]
+        for i, (count, first, second) in enumerate(_lessons(unknown, models, calibration)):
+            weight = min(1.0, len(taught) / max(1, count))
+            own_first, own_second = _slopes(models[i], views[i][taught], labels[taught])
+            models[i] = models[i] + _newton_step(models[i], own_first + weight * first, own_second + weight * second, PENALTY)
     both = np.column_stack([logit(m, v[aside]) for m, v in zip(models, views)])
     return QualityModel(*models, fit(both, labels[aside], 0.01))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> QualityModel:
-    """Learn from about ``sample_rows`` labelled documents and as many without a label, drawn by a hash of ``doc_id``.
-
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values count as no label).
-    """
-    marked = docs.select("doc_id").join(labels.where("quality in (0, 1)").groupBy("doc_id").agg(
-        F.max("quality").alias("quality")), "doc_id", "left").withColumn("known", F.col("quality").isNotNull())
-    counts = {r["known"]: r["count"] for r in marked.groupBy("known").count().collect()}
-    limit = F.when(F.col("known"), min(1.0, sample_rows / counts.get(True, 1))).otherwise(
-        min(1.0, sample_rows / counts.get(False, 1)))
-    drawn = marked.where(F.xxhash64("doc_id", F.lit(5)) / 2.0**64 + 0.5 <= limit).dropDuplicates(["doc_id"])
-
-    @F.arrow_udf("binary")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([row.astype(np.float16).tobytes() for row in content_features(texts)], pa.binary())
-
-    # A sample of bounded size, so it can go to every task and its features to the driver.
-    rows = docs.join(F.broadcast(drawn), "doc_id").select(
-        "doc_id", F.coalesce("quality", F.lit(-1)).alias("quality"), _buckets().alias("page"), features("text").alias("content"))
-    rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["content"]))
-    content = np.frombuffer(b"".join(r["content"] for r in rows), dtype=np.float16).reshape(
-        len(rows), 256 + WORD_BUCKETS).astype(np.float32)
-    page = np.array([r["page"] for r in rows], dtype=np.int64).reshape(len(rows), 3)
-    return co_train((content, metadata_features(page)), np.array([r["quality"] for r in rows], dtype=np.int64))
-
-
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality_score``, the probability of good quality, to every row. Null and empty texts score 0."""
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -219,6 +219,21 @@ def test_quality_on_unseen_documents(spark, odd_texts):
     assert quality.content_features(pa.array([], pa.string())).shape[0] == 0
 
 
+def test_every_unlabelled_document_teaches(spark):
+    # Made-up documents: the ten of source "small" have no label, and only their source and words tell that they are bad.
+    good, bad = "the river runs past a mill " * 8, "$$$ BUY NOW ### %%% " * 8
+    texts = [*[good, bad] * 300, *[bad] * 10]
+    sources = {i: "small" if i >= 600 else "ab"[i % 2] for i in range(len(texts))}
+    docs = table(spark, texts, source=sources).withColumn("quality", F.lit("own"))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, quality int")
+    model = quality.train(docs, labels, rounds=1)
+    small = docs.where("doc_id >= 600")
+    without = quality.train(docs.where("doc_id < 600"), labels, rounds=1)
+    assert small.count() == 10 and not np.allclose(model.metadata, without.metadata)
+    scores = [r.quality_score for r in quality.score(docs, model).orderBy("doc_id").collect()]
+    assert all((score >= 0.5) == (text == good) for text, score in zip(texts, scores))
+
+
 def test_long_texts_and_rows_without_an_id(spark):
     # Made-up addresses; the long text holds very many numbers, none of them a card.
     numbers = " ".join(str(i % 1000) for i in range(100_000))
