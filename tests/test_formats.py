@@ -156,3 +156,11 @@ def test_number_text_at_any_size(spark):
 def test_number_with_a_line_feed_is_no_number(spark):
     from fleetwatch.functions.delimited import plain_number
     assert spark.createDataFrame([("5\n",)], "v string").select(plain_number(F.col("v"))).first()[0] is None
+
+
+def test_large_numbers_show_their_exact_value(spark):
+    from fleetwatch.functions.numbers import integer_text
+    values = [1.2345678901234567e25, -1.2345678901234567e25, 9.0e18, 9.3e18, 2.0**63, 2.0**64, 2.0**100 + 2.0**50, 7.9e37, 8.0e37, -1e19]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(
+        "x", integer_text(F.col("x")).alias("whole"), fixed_point_text(F.col("x"), 6).alias("fixed")).collect()
+    assert [(r.whole, r.fixed) for r in rows] == [(str(int(v)), f"{int(v)}.000000") for v in values]
