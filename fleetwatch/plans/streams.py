@@ -72,31 +72,27 @@ def read_binary_topic(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(spark.read.parquet(f"{out}/data"))
 
 
-def run_ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Run the ingest stream over the captured telemetry topic; returns (archive, quarantine) folders."""
+def run_ingest(spark: SparkSession, folder: str) -> str:
+    """Run the ingest stream over the captured telemetry topic; returns the archive's folder."""
     out = work_path(spark, "ingest")
-    q = telemetry.start_ingest(spark, table_topic(folder, "drone_messages"), f"{out}/archive", f"{out}/quarantine", f"{out}/_checkpoint",
-                               trigger=ONCE)
+    q = telemetry.start_ingest(spark, table_topic(folder, "drone_messages"), f"{out}/archive", f"{out}/_checkpoint", trigger=ONCE)
     _finish(q)
-    return f"{out}/archive", f"{out}/quarantine"
+    return f"{out}/archive"
 
 
 def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the captured topic through the ingest job once and read the archive back."""
-    archive, _ = run_ingest(spark, folder)
-    return telemetry.read_archive(spark, archive)
+    return telemetry.read_archive(spark, run_ingest(spark, folder))
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the captured topic through the ingest job once and read the quarantine back."""
-    _, quarantine = run_ingest(spark, folder)
-    return telemetry.read_quarantine(spark, quarantine)
+    return telemetry.read_quarantine(spark, run_ingest(spark, folder))
 
 
 def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the telemetry topic, then read the archive back with its fixed schema."""
-    archive, _ = run_ingest(spark, folder)
-    return telemetry.read_archive(spark, archive)
+    return telemetry.read_archive(spark, run_ingest(spark, folder))
 
 
 def append_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,13 +151,11 @@ def archive_images(spark: SparkSession, folder: str) -> DataFrame:
     return read_image_objects(archives.archived_keys(images), root)
 
 
-def _running(spark: SparkSession, folder: str, start, name: str, schema: str,
-             source: str = "archive") -> DataFrame:
-    """Ingest the topic, then run a running aggregate over the archive (or quarantine) stream."""
-    archive, quarantine = run_ingest(spark, folder)
+def _running(spark: SparkSession, folder: str, start, name: str, schema: str) -> DataFrame:
+    """Ingest the topic, then keep a running aggregate over the archive as a stream."""
+    archive = run_ingest(spark, folder)
     out = work_path(spark, name)
-    q = start(spark, archive if source == "archive" else quarantine, f"{out}/table", f"{out}/_checkpoint",
-              trigger=ONCE)
+    q = start(spark, archive, f"{out}/table", f"{out}/_checkpoint", trigger=ONCE)
     _finish(q)
     table = read_version(spark, f"{out}/table", schema)
     return table if table is not None else spark.createDataFrame([], schema)
@@ -182,7 +176,7 @@ def stream_failures_per_drone(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then keep running reject counts per reason over the quarantine stream."""
     return _running(spark, folder, telemetry.start_reject_reason_counts, "reject-reasons",
-                    telemetry.REASON_COUNTS, source="quarantine")
+                    telemetry.REASON_COUNTS)
 
 
 def latest_drone_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 Ingest and alert routing each read the topic on their own, with their own
 checkpoint.  A capture can deliver one offset several times (ranges sent
-again after a consumer restart, possibly days later and out of order), so
-both jobs de-duplicate exactly: each micro-batch keeps only the records (topic
-partition and offset) that its target tables do not hold yet, and reads just
-the offset blocks that it touches.  The stored table is the de-duplication
-state, so nothing grows in memory, and a batch retried after a crash skips
-what its failed attempt already stored (see ``streaming.logged``).
+again after a consumer restart, possibly days later and out of order); both
+jobs store each record once (see ``streaming.records``).
 
-The running counts and the notifications follow the log of these tables: they
-see each record once, and only what the jobs here have stored.
+The running counts and the notifications follow the tables that these jobs write.
+Every job keeps its state in Spark's state store and its progress in Spark's
+checkpoint, so a restart neither loses nor repeats a record.
 
 Triggers default to the intervals the service uses (3 s for ingest, 10 s for
 alerts); pass ``{"availableNow": True}`` to process what is there and stop.
@@ -18,11 +15,9 @@ alerts); pass ``{"availableNow": True}`` to process what is there and stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions.fleet import ALERT_CODE, failing
@@ -30,14 +25,15 @@ from fleetwatch.functions.messages import decode_messages, encode_message
 from fleetwatch.operators.fleet import latest_status
 from fleetwatch.schemas import MESSAGE_FIELDS, NOTIFICATION, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.sources.topics import read_text_topic
-from fleetwatch.streaming import logged
-from fleetwatch.streaming.tables import upsert_versioned
+from fleetwatch.streaming.records import append_stream, first_deliveries, follow_table
+from fleetwatch.streaming.tables import VersionWriter, upsert_versioned
 
 INGEST_TRIGGER = {"processingTime": "3 seconds"}
 ALERT_TRIGGER = {"processingTime": "10 seconds"}
 
-# A batch's rows of one offset block are dealt to so many tasks, and so to no more files.
-TASKS_PER_BLOCK = 16
+# The ingest table: valid and rejected records side by side, parted by outcome.
+VALID, REJECTED = "valid", "rejected"
+INGESTED = T.StructType([*TELEMETRY_ARCHIVE.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
 
 ALERT_TOPIC_SCHEMA = "offset BIGINT, partition INT, key STRING, value STRING, published_at TIMESTAMP, source_offset BIGINT"
 VIOLATION_COUNTS = "violation_code DOUBLE, n BIGINT"
@@ -47,122 +43,57 @@ STATUS_SCHEMA = ("drone_id DOUBLE, offset BIGINT, time DOUBLE, battery DOUBLE, t
                  "drone_latitude DOUBLE, drone_longitude DOUBLE, violation_code DOUBLE")
 
 
-def new_records(unique: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
-    """The records of ``unique`` (one row per partition and offset) that none of ``tables`` holds yet.
+def start_ingest(spark: SparkSession, topic: str, archive: str, checkpoint: str, brokers: str | None = None,
+                 options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Validate the telemetry topic into a Parquet archive, with rejected records and their reason in quarantine.
 
-    ``tables`` are (folder, offset column) pairs.  Of each, only the two key
-    columns of the files in the batch's offset blocks are read, and of these
-    only the row groups in the batch's own offset range.  A record is
-    identified by topic partition and offset, as Kafka numbers offsets per
-    partition.
+    Both are partitions of the folder ``archive``, which each micro-batch writes
+    at once; see ``read_archive`` and ``read_quarantine``.
     """
-    bounds = unique.agg(F.collect_set(logged.offset_block(F.col("offset"))).alias("blocks"),
-                        F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-    stored = [(logged.read_blocks(unique.sparkSession, table, f"partition INT, {offset_col} BIGINT", bounds.blocks), offset_col)
-              for table, offset_col in tables]
-    # The range reaches the Parquet reader, which skips row groups outside it.
-    seen = [rows.where(F.col(offset_col).between(F.lit(bounds.low), F.lit(bounds.high))).select(
-        "partition", F.col(offset_col).alias("offset")) for rows, offset_col in stored if rows is not None]
-    return unique.join(reduce(DataFrame.unionByName, seen), ["partition", "offset"], "left_anti") if seen else unique
-
+    decoded = decode_messages(first_deliveries(read_text_topic(spark, topic, brokers, options)))
+    outcome = F.when(F.col("reason").isNull(), VALID).otherwise(REJECTED)
+    return append_stream(decoded.withColumn("outcome", outcome).select(INGESTED.names), archive, checkpoint,
+                         trigger or INGEST_TRIGGER, "outcome")
 
-def _unique_batch(batch: DataFrame) -> DataFrame:
-    """The micro-batch with repeated (partition, offset) rows merged, kept for the batch's jobs.
 
-    One shuffle removes the copies and brings the rows of an offset block into few tasks.
-    """
-    dealt = batch.withColumns({"_block": logged.offset_block(F.col("offset")),
-                               "_task": F.pmod(F.xxhash64("partition", "offset"), F.lit(TASKS_PER_BLOCK))})
-    return dealt.repartition("_block", "_task").dropDuplicates(["_block", "_task", "partition", "offset"]).select(
-        batch.columns).persist()
-
-
-def _ingest_batch(archive: str, quarantine: str):
-    envelope = [f.name for f in TEXT_ENVELOPE.fields]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        unique = _unique_batch(batch)
-        decoded = decode_messages(new_records(unique, [(archive, "offset"), (quarantine, "offset")])).persist()
-        try:
-            logged.append(decoded.where(F.col("reason").isNull()).select(*envelope, *MESSAGE_FIELDS), archive)
-            logged.append(decoded.where(F.col("reason").isNotNull()).select(*envelope, "reason"), quarantine)
-        finally:
-            decoded.unpersist()
-            unique.unpersist()
-    return apply
-
-
-def start_ingest(spark: SparkSession, topic: str, archive: str, quarantine: str, checkpoint: str,
-                 brokers: str | None = None, options: dict | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Validate the telemetry topic into a Parquet archive and a quarantine of rejected records.
-
-    Each micro-batch decodes its new records once and appends valid ones to
-    the archive and rejected ones, with their reason, to the quarantine; both
-    tables name their files in a log.  A stop at any point followed by
-    a restart from ``checkpoint`` neither loses nor repeats a record.
-    """
-    stream = read_text_topic(spark, topic, brokers, options)
-    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or INGEST_TRIGGER))
-            .foreachBatch(_ingest_batch(archive, quarantine)).start())
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The valid records stored by ``start_ingest``, with their fixed schema."""
+    return spark.read.schema(INGESTED).parquet(archive).where(F.col("outcome") == VALID).select(TELEMETRY_ARCHIVE.names)
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The telemetry archive written by ``start_ingest``, with its fixed schema."""
-    return logged.read(spark, archive, TELEMETRY_ARCHIVE)
-
-
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantine written by ``start_ingest``: rejected records with their reason."""
-    return logged.read(spark, quarantine, QUARANTINE)
-
-
-def _route_batch(alert_topic: str, code: float, alert_brokers: str | None, kafka_topic: str | None):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        unique = _unique_batch(batch)
-        try:
-            decoded = decode_messages(new_records(unique, [(alert_topic, "source_offset")]))
-            alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
-            out = alerts.select(F.col("offset"), F.col("partition"), F.lit(None).cast("string").alias("key"),
-                                encode_message().alias("value"), F.current_timestamp().alias("published_at"),
-                                F.col("offset").alias("source_offset"))
-            if alert_brokers:
-                out = out.persist()
-                # Kafka first, then the folder log: a crash in between republishes, never loses an alert.
-                header = F.struct(F.lit("source_offset").alias("key"),
-                                  F.col("source_offset").cast("string").cast("binary").alias("value"))
-                (out.select("key", "value", F.array(header).alias("headers")).write.format("kafka")
-                 .option("kafka.bootstrap.servers", alert_brokers).option("topic", kafka_topic)
-                 .option("includeHeaders", "true").save())
-            logged.append(out, alert_topic, "source_offset")
-            if alert_brokers:
-                out.unpersist()
-        finally:
-            unique.unpersist()
-    return apply
+def read_quarantine(spark: SparkSession, archive: str) -> DataFrame:
+    """The records that ``start_ingest`` rejected, with their reason."""
+    return spark.read.schema(INGESTED).parquet(archive).where(F.col("outcome") == REJECTED).select(QUARANTINE.names)
 
 
 def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkpoint: str,
                        code: float = ALERT_CODE, brokers: str | None = None, options: dict | None = None,
-                       trigger: dict | None = None, alert_brokers: str | None = None,
-                       kafka_alert_topic: str = "alert") -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Publish every valid message whose violation code equals ``code`` to the alert topic, re-encoded.
 
-    The folder-backed alert topic ``alert_topic`` is partitioned by offset
-    block; an alert keeps its source offset, which is also its offset there,
-    so no source offset is recorded twice, also across restarts.  With
-    ``alert_brokers`` each batch is also published to the Kafka topic
-    ``kafka_alert_topic`` (source offset in a header), before it is
-    recorded, so Kafka delivery is at-least-once.
+    ``alert_topic`` is a folder-backed topic.  An alert keeps its source offset,
+    which is also its offset there.
     """
-    stream = read_text_topic(spark, topic, brokers, options)
-    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or ALERT_TRIGGER))
-            .foreachBatch(_route_batch(alert_topic, code, alert_brokers, kafka_alert_topic)).start())
+    decoded = decode_messages(first_deliveries(read_text_topic(spark, topic, brokers, options)))
+    alerts = decoded.where(F.col("reason").isNull() & (F.col("violation_code") == F.lit(float(code))))
+    return append_stream(alerts.select(
+        "offset", "partition", F.lit(None).cast("string").alias("key"), encode_message().alias("value"),
+        F.current_timestamp().alias("published_at"), F.col("offset").alias("source_offset")),
+        alert_topic, checkpoint, trigger or ALERT_TRIGGER)
 
 
 def read_alert_topic(spark: SparkSession, alert_topic: str) -> DataFrame:
     """A folder-backed alert topic written by ``start_alert_router``."""
-    return logged.read(spark, alert_topic, ALERT_TOPIC_SCHEMA)
+    return spark.read.schema(ALERT_TOPIC_SCHEMA).parquet(alert_topic)
+
+
+def start_alert_publisher(spark: SparkSession, alert_topic: str, brokers: str, kafka_topic: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Send the alerts of a folder-backed topic on to Kafka, at least once each, with the source offset in a header."""
+    header = F.struct(F.lit("source_offset").alias("key"), F.col("source_offset").cast("string").cast("binary").alias("value"))
+    alerts = follow_table(spark, alert_topic, ALERT_TOPIC_SCHEMA).select("key", "value", F.array(header).alias("headers"))
+    return (alerts.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", kafka_topic)
+            .option("includeHeaders", "true").option("checkpointLocation", checkpoint).trigger(**(trigger or ALERT_TRIGGER)).start())
 
 
 def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, checkpoint: str,
@@ -172,59 +103,46 @@ def start_notifications(spark: SparkSession, alert_topic: str, outbox: str, chec
     A mail relay delivers from the outbox, where each alert appears exactly
     once, also across restarts.
     """
-    logged.create(outbox)
-
-    def notify(alerts: DataFrame, batch_id: int) -> None:
-        new = new_records(alerts, [(outbox, "source_offset")])
-        logged.append(new.select("partition", "source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
-                                 F.lit(subject).alias("subject"), F.col("value").alias("body")), outbox, "source_offset")
-    return logged.start_on_appends(spark, alert_topic, ALERT_TOPIC_SCHEMA, notify, checkpoint, trigger or ALERT_TRIGGER)
+    mail = follow_table(spark, alert_topic, ALERT_TOPIC_SCHEMA).select(
+        "source_offset", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"), F.lit(subject).alias("subject"),
+        F.col("value").alias("body"))
+    return append_stream(mail, outbox, checkpoint, trigger or ALERT_TRIGGER)
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """The notifications written by ``start_notifications``."""
-    return logged.read(spark, outbox, NOTIFICATION)
+    return spark.read.schema(NOTIFICATION).parquet(outbox)
 
 
-def _running(count: Callable[[DataFrame], DataFrame], schema: str, table: str) -> Callable[[DataFrame, int], None]:
-    """Add the counts of each batch (a key and a number) to those of the version before it.
+def _follow_ingest(spark: SparkSession, archive: str, outcome: str, options: dict | None) -> DataFrame:
+    return follow_table(spark, archive, INGESTED, options).where(F.col("outcome") == outcome)
 
-    A retried batch starts from the same earlier version, so nothing counts
-    twice.  A version has one row per key (codes, drones or reasons).
-    """
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        counts = count(batch)
-        key, number = counts.columns
-        both = counts if previous is None else counts.unionByName(previous)
-        return both.groupBy(key).agg(F.sum(number).alias(number))
-    return upsert_versioned(table, schema, merge)
+
+def _keep_counts(counts: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Publish a streaming aggregate after every micro-batch, as a new version of ``table`` (a row per code, drone or reason)."""
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or INGEST_TRIGGER)).foreachBatch(VersionWriter(table).write).start())
 
 
 def start_violation_counts(spark: SparkSession, archive: str, table: str, checkpoint: str,
                            trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep the per-code violation counts of the archive up to date with every micro-batch."""
-    def count(records: DataFrame) -> DataFrame:
-        return records.where(F.col("violation_code").isNotNull()).groupBy("violation_code").agg(F.count(F.lit(1)).alias("n"))
-    return logged.start_on_appends(spark, archive, TELEMETRY_ARCHIVE, _running(count, VIOLATION_COUNTS, table), checkpoint,
-                                   trigger or INGEST_TRIGGER, options)
+    violations = _follow_ingest(spark, archive, VALID, options).where(F.col("violation_code").isNotNull())
+    return _keep_counts(violations.groupBy("violation_code").agg(F.count(F.lit(1)).alias("n")), table, checkpoint, trigger)
 
 
 def start_failures_per_drone(spark: SparkSession, archive: str, table: str, checkpoint: str,
                              trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep each drone's count of failing records; a drone appears with 0 on its first valid record."""
-    def count(records: DataFrame) -> DataFrame:
-        return records.groupBy("drone_id").agg(F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures"))
-    return logged.start_on_appends(spark, archive, TELEMETRY_ARCHIVE, _running(count, FAILURES_PER_DRONE, table), checkpoint,
-                                   trigger or INGEST_TRIGGER, options)
+    failures = F.count_if(failing(F.col("battery"))).cast("long").alias("n_failures")
+    return _keep_counts(_follow_ingest(spark, archive, VALID, options).groupBy("drone_id").agg(failures), table, checkpoint, trigger)
 
 
-def start_reject_reason_counts(spark: SparkSession, quarantine: str, table: str, checkpoint: str,
+def start_reject_reason_counts(spark: SparkSession, archive: str, table: str, checkpoint: str,
                                trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Keep a running count of quarantined records per reason."""
-    def count(rejected: DataFrame) -> DataFrame:
-        return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return logged.start_on_appends(spark, quarantine, QUARANTINE, _running(count, REASON_COUNTS, table), checkpoint,
-                                   trigger or INGEST_TRIGGER, options)
+    rejected = _follow_ingest(spark, archive, REJECTED, options)
+    return _keep_counts(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n")), table, checkpoint, trigger)
 
 
 def _merge_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from fleetwatch.functions.images import image_key
 from fleetwatch.functions.messages import decode_messages
 from fleetwatch.operators.images import accepted_images
 from fleetwatch.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
-from fleetwatch.session import arrow_filesystem
 from fleetwatch.sources.topics import read_binary_topic, read_text_topic
+from fleetwatch.streaming.records import append_stream, create_table, follow_table
 
 TICKET_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -38,42 +38,25 @@ TICKETS = T.StructType([T.StructField("source_offset", T.LongType()), T.StructFi
                         *MESSAGE_SCHEMA.fields, *_IMAGE, T.StructField("update", T.LongType())])
 
 
-def _append(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or TICKET_TRIGGER)).start(table))
-
-
-def _create(table: str) -> None:
-    """Make a table's folder, so that it can be read before its first row."""
-    filesystem, path = arrow_filesystem(table)
-    filesystem.create_dir(path, recursive=True)
-
-
-def _follow(spark: SparkSession, table: str, schema: T.StructType, options: dict | None) -> DataFrame:
-    """The rows of a table as its query appends them."""
-    _create(table)
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(table)
-
-
 def start_violation_reports(spark: SparkSession, topic: str, reports: str, checkpoint: str, brokers: str | None = None,
                             options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each valid record that reports a violation to ``reports``, once however often it is delivered."""
     decoded = decode_messages(read_text_topic(spark, topic, brokers, options))
     violations = decoded.where(F.col("reason").isNull() & F.col("violation_code").isNotNull())
     once = violations.select("partition", "offset", *MESSAGE_FIELDS).dropDuplicates(["partition", "offset"])
-    return _append(once.select("offset", *MESSAGE_FIELDS), reports, checkpoint, trigger)
+    return append_stream(once.select("offset", *MESSAGE_FIELDS), reports, checkpoint, trigger or TICKET_TRIGGER)
 
 
 def start_evidence(spark: SparkSession, reports: str, image_topic: str, evidence: str, checkpoint: str,
                    brokers: str | None = None, options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append a row to ``evidence`` for each report and record of the image that it names."""
     share = F.pmod(F.xxhash64(*MESSAGE_FIELDS), F.lit(SHARES))
-    named = _follow(spark, reports, REPORTS, options).select(
+    named = follow_table(spark, reports, REPORTS, options).select(
         *MESSAGE_FIELDS, image_key(F.col("image")).alias("key"), share.cast("int").alias("share")).where("key is not null")
     images = accepted_images(read_binary_topic(spark, image_topic, brokers, options)).select(
         "key", F.col("offset").alias("image_offset"), F.octet_length("value").cast("long").alias("length"),
         F.md5("value").alias("md5"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
-    return _append(named.join(images, ["key", "share"]).select(*EVIDENCE.names), evidence, checkpoint, trigger)
+    return append_stream(named.join(images, ["key", "share"]).select(*EVIDENCE.names), evidence, checkpoint, trigger or TICKET_TRIGGER)
 
 
 def start_ticket_table(spark: SparkSession, reports: str, evidence: str, tickets: str, checkpoint: str,
@@ -86,13 +69,13 @@ def start_ticket_table(spark: SparkSession, reports: str, evidence: str, tickets
     def absent(*fields: T.StructField) -> list[Column]:
         return [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
 
-    reported = _follow(spark, reports, REPORTS, options).select(*REPORTS.names, *absent(*_IMAGE))
-    seen = _follow(spark, evidence, EVIDENCE, options).select(*absent(REPORTS["offset"]), *EVIDENCE.names)
+    reported = follow_table(spark, reports, REPORTS, options).select(*REPORTS.names, *absent(*_IMAGE))
+    seen = follow_table(spark, evidence, EVIDENCE, options).select(*absent(REPORTS["offset"]), *EVIDENCE.names)
     drafts = reported.unionByName(seen).groupBy(*MESSAGE_FIELDS).agg(
         F.min("offset").alias("source_offset"), F.count("offset").alias("n_reports"),
         F.max(F.when(F.col("image_offset").isNotNull(), F.struct(*[f.name for f in _IMAGE]))).alias("newest"))
 
-    _create(tickets)
+    create_table(tickets)
 
     def append(changed: DataFrame, batch_id: int) -> None:
         changed.select("*", "newest.*", F.lit(batch_id).cast("long").alias("update")).select(*TICKETS.names).write.mode(

@@ -16,12 +16,12 @@ def _sorted(df, *cols):
 
 
 def test_ingest_equals_batch_validation(spark, odd):
-    archive, quarantine = streams.run_ingest(spark, odd)
+    archive = streams.run_ingest(spark, odd)
     archived = live.read_archive(spark, archive)
     batch = msg.telemetry_rows(telemetry.capture(spark, odd))
     cols = archived.columns
     assert _sorted(archived, *cols) == _sorted(batch.select(*cols), *cols)
-    rejected = live.read_quarantine(spark, quarantine)
+    rejected = live.read_quarantine(spark, archive)
     expected = telemetry.rejected_messages(spark, odd)
     assert _sorted(rejected, "offset", "reason") == _sorted(expected, "offset", "reason")
 
@@ -64,7 +64,7 @@ def test_restart_adds_no_duplicates(spark, odd):
         capture.where((F.col("pos") * 4 >= i * n) & (F.col("pos") * 4 < (i + 1) * n)).select(*envelope) \
             .coalesce(1).write.mode("append").parquet(topic)
     out = work_path(spark, "restart")
-    args = (spark, topic, f"{out}/archive", f"{out}/quarantine", f"{out}/ck")
+    args = (spark, topic, f"{out}/archive", f"{out}/ck")
     once = {"maxFilesPerTrigger": "1"}
     first = live.start_ingest(*args, options=once, trigger={"processingTime": "0 seconds"})
     while len(first.recentProgress) < 2:
@@ -79,7 +79,7 @@ def test_restart_adds_no_duplicates(spark, odd):
     batch = msg.telemetry_rows(telemetry.capture(spark, odd))
     assert _sorted(archived, "offset", "value") == _sorted(batch, "offset", "value")
     assert archived.select("offset").distinct().count() == archived.count()
-    quarantined = live.read_quarantine(spark, f"{out}/quarantine")
+    quarantined = live.read_quarantine(spark, f"{out}/archive")
     assert quarantined.count() == quarantined.select("offset").distinct().count()
     assert archived.count() + quarantined.count() == telemetry.capture(spark, odd).select("offset").distinct().count()
 
@@ -106,11 +106,11 @@ def test_topic_streams(spark, odd):
 
 def test_foreign_files_in_archive_are_not_read(spark, odd):
     from fleetwatch.streaming.tables import read_version
-    archive, _ = streams.run_ingest(spark, odd)
+    archive = streams.run_ingest(spark, odd)
     before = live.read_archive(spark, archive)
     stored = before.inputFiles()[0]
     # Copies of archived rows, named as Spark names its files: beside the archive's own, and in a block of their own.
-    for folder in (os.path.dirname(stored), f"{archive}/offset_block=0"):
+    for folder in (os.path.dirname(stored), f"{archive}/outcome=other"):
         before.limit(5).coalesce(1).write.mode("append").parquet(folder)
     assert len(spark.read.parquet(os.path.dirname(stored)).inputFiles()) > 1
     assert _sorted(live.read_archive(spark, archive), "offset") == _sorted(telemetry.valid_messages(spark, odd), "offset")
@@ -162,18 +162,17 @@ def test_batch_appends_equal_the_stream_archive(spark, odd):
     assert _sorted(appended, *cols) == _sorted(streamed, *cols)
 
 
-def test_stopped_append_is_written_again_but_read_once(spark):
-    from fleetwatch.streaming import logged
-    table = work_path(spark, "stopped")
-    rows = spark.range(10).select(F.lit(0).alias("partition"), (F.col("id") * 300_000).alias("offset"))
-    logged.append(rows, table)
-    entry = sorted(os.listdir(f"{table.replace('file:', '')}/_files"))[-1]
-    log = os.path.join(table.replace("file:", ""), "_files", entry)
-    for name in os.listdir(log):  # as if the job had stopped before it named the last block's files
-        os.remove(os.path.join(log, name))
-    assert logged.read(spark, table, "offset long").count() < 10
-    logged.append(live.new_records(rows, [(table, "offset")]), table)
-    assert _sorted(logged.read(spark, table, "offset long"), "offset") == [(i * 300_000,) for i in range(10)]
+def test_records_are_stored_once_however_late_they_come_again(spark):
+    """Every batch repeats records of all earlier ones; equal offsets of two partitions are two records."""
+    out = work_path(spark, "late-copies")
+    schema = "offset long, partition int, key string, value string, published_at timestamp"
+    batches = [[0, 1, 8191, 8192], [1, 1, 2, 8192, 20_000], [20_000, 0, 3, 8191, 9_000_000_000]]
+    for offsets in batches:
+        rows = [(offset, partition, None, f"é{offset}", None) for offset in offsets for partition in (0, 1)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out}/topic")
+        live.start_ingest(spark, f"{out}/topic", f"{out}/archive", f"{out}/ck", trigger={"availableNow": True}).awaitTermination()
+    stored = _sorted(live.read_quarantine(spark, f"{out}/archive"), "partition", "offset", "value")
+    assert stored == [(partition, offset, f"é{offset}") for partition in (0, 1) for offset in sorted(set(sum(batches, [])))]
 
 
 def test_status_table_survives_a_restart(spark, odd):
@@ -201,7 +200,7 @@ def test_status_table_survives_a_restart(spark, odd):
 
 def test_running_counts_survive_a_restart(spark, odd):
     from fleetwatch.streaming.tables import read_version
-    archive, _ = streams.run_ingest(spark, odd)
+    archive = streams.run_ingest(spark, odd)
     out = work_path(spark, "counts-restart")
     args = (spark, archive, f"{out}/table", f"{out}/ck")
     small = {"maxFilesPerTrigger": "1"}
