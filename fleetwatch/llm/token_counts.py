@@ -9,8 +9,11 @@ parts the two, since words may then grow together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,15 +128,22 @@ def edit(text: str, tree: CountTree, changes: list[tuple[int, int, str]], encode
     return "".join([*out, text[at:]]), encoded
 
 
+def _some_at_a_time(texts: pa.Array, *others: pa.Array) -> Iterator[list[list]]:
+    """The values of a batch's columns, a few MB of text at once, so that Python never holds the whole batch."""
+    for part in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        yield [column[part].to_pylist() for column in (texts, *others)]
+
+
 def with_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens`` and ``count_tree`` to ``docs``. A null text is empty and has no tokens."""
     @F.arrow_udf("struct<n_tokens:long,count_tree:binary>")
     def count(column: pa.Array) -> pa.Array:
-        texts, trees = [t or "" for t in column.to_pylist()], []
-        for part in slices([len(t) for t in texts]):
-            trees += count_trees(texts[part], word_encoder(tokenizer_path))
-        return pa.StructArray.from_arrays([pa.array([t.tokens for t in trees], pa.int64()),
-                                           pa.array([t.sums.tobytes() for t in trees], pa.binary())], ["n_tokens", "count_tree"])
+        tokens, sums = [], []
+        for (texts,) in _some_at_a_time(column):
+            for tree in count_trees([t or "" for t in texts], word_encoder(tokenizer_path)):
+                tokens.append(tree.tokens)
+                sums.append(tree.sums.tobytes())
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(sums, pa.binary())], ["n_tokens", "count_tree"])
 
     counted = docs.withColumn("_count", count("text"))
     return counted.withColumns({c: F.col(f"_count.{c}") for c in ("n_tokens", "count_tree")}).drop("_count")
@@ -146,17 +156,19 @@ def recount(docs: DataFrame, changes: Column, tokenizer_path: str) -> DataFrame:
     ``text``; null means none.  ``text``, ``n_tokens`` and ``count_tree`` follow, and
     ``n_encoded`` says how many characters had to be encoded.
     """
+    kinds = {"text": pa.string(), "n_tokens": pa.int64(), "count_tree": pa.binary(), "n_encoded": pa.int64()}
+
     @F.arrow_udf("struct<text:string,n_tokens:long,count_tree:binary,n_encoded:long>")
     def apply(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        encoder, out = word_encoder(tokenizer_path), []
-        for text, sums, some in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist()):
-            tree = CountTree(np.frombuffer(sums, dtype=np.int64).reshape(-1, 2).copy())
-            text, encoded = edit(text or "", tree, [(c["start"], c["end"], c["new"]) for c in some or []], encoder)
-            out.append((text, tree.tokens, tree.sums.tobytes(), encoded))
-        columns = list(zip(*out)) or [[]] * 4
-        return pa.StructArray.from_arrays(
-            [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.binary(), pa.int64()))],
-            ["text", "n_tokens", "count_tree", "n_encoded"])
+        encoder, done = word_encoder(tokenizer_path), [pa.array([], pa.struct(kinds.items()))]
+        for some in _some_at_a_time(texts, trees, edits):
+            rows = []
+            for text, sums, changed in zip(*some):
+                tree = CountTree(np.frombuffer(sums, dtype=np.int64).reshape(-1, 2).copy())
+                text, encoded = edit(text or "", tree, [(c["start"], c["end"], c["new"]) for c in changed or []], encoder)
+                rows.append((text, tree.tokens, tree.sums.tobytes(), encoded))
+            done.append(pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds.values())], list(kinds)))
+        return pa.concat_arrays(done)
 
     edited = docs.withColumn("_changes", changes).withColumn(
         "_after", F.when(F.size("_changes") > 0, apply("text", "count_tree", "_changes")))
