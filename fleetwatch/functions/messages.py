@@ -55,6 +55,7 @@ _VARIANT_SCHEMA = T.StructType(
 _SHAPE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
 _ARRAY_SCHEMA = T.ArrayType(T.StringType())
 _ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -135,6 +136,25 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     return step.select(*keep, F.inline(F.array(decoded)))
 
 
+def decode_with_quoted_numbers(df: DataFrame) -> DataFrame:
+    """``decode_messages`` under a wider rule: a string whose whole text is a JSON number counts as that number.
+
+    A payload with such strings in message fields is written anew without the
+    quotation marks and then decoded like any other.
+    """
+    def written(field: str) -> Column:
+        value = F.col("_fields")[field]
+        text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return F.when(value.isNotNull(), F.concat(F.lit(f'"{field}":'), F.when(text.rlike(_JSON_NUMBER), text).otherwise(F.to_json(value))))
+
+    # A payload that is no JSON object is left to decode_messages, which says why.
+    parsed = df.withColumn("_fields", variant_payload(F.col("value")))
+    plain = F.concat(F.lit("{"), F.concat_ws(",", *[written(f) for f in MESSAGE_FIELDS]), F.lit("}"))
+    readable = F.col("_fields").isNotNull() & F.col("_fields")[_CORRUPT].isNull()
+    rewritten = parsed.withColumn("_plain", F.when(readable, plain).otherwise(F.col("value"))).drop("_fields")
+    return decode_messages(rewritten, "_plain").drop("_plain")
+
+
 def encode_message(prefix: str = "") -> Column:
     """Compact JSON of the nine fields in published order; NULL fields are left out."""
     return F.to_json(F.struct(*[F.col(prefix + f).alias(f) for f in MESSAGE_FIELDS]))

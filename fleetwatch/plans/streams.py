@@ -17,7 +17,7 @@ from fleetwatch.operators.messages import distinct_records, telemetry_rows
 from fleetwatch.plans.history import history_topic
 from fleetwatch.plans.telemetry import (
     DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT, capture)
-from fleetwatch.schemas import TEXT_ENVELOPE
+from fleetwatch.schemas import MESSAGE_FIELDS, TEXT_ENVELOPE
 from fleetwatch.session import work_path
 from fleetwatch.sources.files import scan_telemetry as scan
 from fleetwatch.sources.sinks import append_telemetry as append_rows
@@ -90,6 +90,16 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.read_quarantine(spark, run_ingest(spark, folder))
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic, then let rejected messages with quoted numbers into the archive; where each record is now."""
+    archive = run_ingest(spark, folder)
+    out = work_path(spark, "replay")
+    _finish(telemetry.start_replay(spark, archive, f"{out}/replayed", f"{out}/_checkpoint", trigger=ONCE))
+    place = F.when(F.col("outcome") == telemetry.VALID, "archive").otherwise("quarantine")
+    return telemetry.read_replayed(spark, archive, f"{out}/replayed").select(
+        "offset", place.alias("place"), "moved", "value", "reason", *MESSAGE_FIELDS)
+
+
 def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the telemetry topic, then read the archive back with its fixed schema."""
     return telemetry.read_archive(spark, run_ingest(spark, folder))

@@ -15,13 +15,15 @@ alerts); pass ``{"availableNow": True}`` to process what is there and stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions.fleet import ALERT_CODE, failing
-from fleetwatch.functions.messages import decode_messages, encode_message
+from fleetwatch.functions.messages import decode_messages, decode_with_quoted_numbers, encode_message
 from fleetwatch.operators.fleet import latest_status
 from fleetwatch.schemas import MESSAGE_FIELDS, NOTIFICATION, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.sources.topics import read_text_topic
@@ -51,8 +53,12 @@ def start_ingest(spark: SparkSession, topic: str, archive: str, checkpoint: str,
     at once; see ``read_archive`` and ``read_quarantine``.
     """
     decoded = decode_messages(first_deliveries(read_text_topic(spark, topic, brokers, options)))
+    return _store_outcomes(decoded, archive, checkpoint, trigger)
+
+
+def _store_outcomes(decoded: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     outcome = F.when(F.col("reason").isNull(), VALID).otherwise(REJECTED)
-    return append_stream(decoded.withColumn("outcome", outcome).select(INGESTED.names), archive, checkpoint,
+    return append_stream(decoded.withColumn("outcome", outcome).select(INGESTED.names), table, checkpoint,
                          trigger or INGEST_TRIGGER, "outcome")
 
 
@@ -66,6 +72,32 @@ def read_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(archive).where(F.col("outcome") == REJECTED).select(QUARANTINE.names)
 
 
+def start_replay(spark: SparkSession, archive: str, replayed: str, checkpoint: str,
+                 decode: Callable[[DataFrame], DataFrame] = decode_with_quoted_numbers, trigger: dict | None = None,
+                 options: dict | None = None) -> StreamingQuery:
+    """Validate the quarantine of ``archive`` again under a changed rule, ``decode``.
+
+    Every rejected record goes to ``replayed``, a table like ``archive``, and there
+    either to the valid records or back into quarantine.  One write settles a
+    record's place, so a stop at any moment neither loses nor repeats it.  Records that
+    are rejected later follow with the next run.  After another change of the rule,
+    replay ``replayed`` in turn.
+    """
+    envelope = [f.name for f in TEXT_ENVELOPE.fields]
+    return _store_outcomes(decode(_follow_ingest(spark, archive, REJECTED, options).select(envelope)), replayed, checkpoint, trigger)
+
+
+def read_replayed(spark: SparkSession, archive: str, replayed: str) -> DataFrame:
+    """All ingested records once, each with its present ``outcome``, and ``moved`` if the replay took it out of quarantine.
+
+    Records that the replay has not reached yet are still in quarantine.
+    """
+    first, again = (spark.read.schema(INGESTED).parquet(table) for table in (archive, replayed))
+    waiting = first.where(F.col("outcome") == REJECTED).join(again.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    settled = first.where(F.col("outcome") == VALID).unionByName(waiting).withColumn("moved", F.lit(False))
+    return settled.unionByName(again.withColumn("moved", F.col("outcome") == VALID))
+
+
 def start_alert_router(spark: SparkSession, topic: str, alert_topic: str, checkpoint: str,
                        code: float = ALERT_CODE, brokers: str | None = None, options: dict | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
