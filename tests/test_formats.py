@@ -1,6 +1,7 @@
 """Number text, the ';' archive record in both directions, and the report keys."""
 
 import math
+import random
 import struct
 
 from hypothesis import given, settings
@@ -160,7 +161,10 @@ def test_number_with_a_line_feed_is_no_number(spark):
 
 def test_large_numbers_show_their_exact_value(spark):
     from fleetwatch.functions.numbers import integer_text
-    values = [1.2345678901234567e25, -1.2345678901234567e25, 9.0e18, 9.3e18, 2.0**63, 2.0**64, 2.0**100 + 2.0**50, 7.9e37, 8.0e37, -1e19]
+    values = [1.2345678901234567e25, -1.2345678901234567e25, 9.0e18, 9.3e18, 2.0**63, 2.0**64, 2.0**100 + 2.0**50, 7.9e37, 8.0e37, -1e19,
+              1e300, -1.7976931348623157e308, 1e45, float(10**60 - 10**40)]
+    values += [2.0**e - d for e in range(63, 1024, 7) for d in (0.0, 2.0**(e - 53))]
+    values += [random.Random(e).uniform(1, 10) * 10.0**e for e in range(19, 308)]
     rows = spark.createDataFrame([(v,) for v in values], "x double").select(
         "x", integer_text(F.col("x")).alias("whole"), fixed_point_text(F.col("x"), 6).alias("fixed")).collect()
     assert [(r.whole, r.fixed) for r in rows] == [(str(int(v)), f"{int(v)}.000000") for v in values]
