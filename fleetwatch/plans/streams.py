@@ -18,7 +18,7 @@ from fleetwatch.plans.history import history_topic
 from fleetwatch.plans.telemetry import (
     DEFAULT_RECIPIENT, DEFAULT_SENDER, DEFAULT_SUBJECT, capture)
 from fleetwatch.schemas import MESSAGE_FIELDS, TEXT_ENVELOPE
-from fleetwatch.session import work_path
+from fleetwatch.session import stored, work_path
 from fleetwatch.sources.files import scan_telemetry as scan
 from fleetwatch.sources.sinks import append_telemetry as append_rows
 from fleetwatch.sources.sinks import read_history_archive, read_image_objects
@@ -106,16 +106,15 @@ def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the valid records to a fresh archive in two batch writes (split at the median offset)."""
+    """Append the valid records to a fresh archive in two batch writes, split near the median offset.
+
+    The capture is decoded once, into a work table that both writes read.
+    """
     archive = work_path(spark, "telemetry-archive")
-    rows = telemetry_rows(capture(spark, folder))
-    median = distinct_records(capture(spark, folder).select("offset")).agg(
-        F.percentile_approx("offset", 0.5)).first()[0]
-    if median is None:
-        append_rows(rows, archive)
-    else:
-        append_rows(rows.where(F.col("offset") < F.lit(median)), archive)
-        append_rows(rows.where(F.col("offset") >= F.lit(median)), archive)
+    rows = stored(telemetry_rows(capture(spark, folder)), "telemetry-rows")
+    median = rows.agg(F.percentile_approx("offset", 0.5)).first()[0] or 0
+    append_rows(rows.where(F.col("offset") < F.lit(median)), archive)
+    append_rows(rows.where(F.col("offset") >= F.lit(median)), archive)
     return scan(spark, archive)
 
 
