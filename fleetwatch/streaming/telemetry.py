@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwatch.functions.fleet import ALERT_CODE, failing
 from fleetwatch.functions.messages import decode_messages, decode_with_quoted_numbers, encode_message
 from fleetwatch.operators.fleet import latest_status
-from fleetwatch.schemas import MESSAGE_FIELDS, NOTIFICATION, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
+from fleetwatch.schemas import NOTIFICATION, QUARANTINE, TELEMETRY_ARCHIVE, TEXT_ENVELOPE
 from fleetwatch.sources.topics import read_text_topic
 from fleetwatch.streaming.records import append_stream, first_deliveries, follow_table
 from fleetwatch.streaming.tables import VersionWriter, upsert_versioned
