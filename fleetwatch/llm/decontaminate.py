@@ -18,12 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import total_vector
-from fleetwatch.llm.text import slices, utf8_bytes, word_hashes
+from fleetwatch.llm.text import portions, word_hashes
 
 FEATURE_BITS = 16
 #: Words in a passage; a new one begins every STRIDE words.
@@ -36,6 +35,8 @@ COPIED, PARAPHRASED = 0.8, 0.6
 ANSWER_WORDS = 5
 #: Items searched for in one pass over the documents; a larger benchmark takes several.
 ITEMS_PER_PASS = 50_000
+#: Passages compared at a time, so that their words' vectors fit a processor's cache.
+GROUP = 64
 
 
 @dataclass
@@ -43,8 +44,8 @@ class Index:
     ids: list[int]
     words: list[np.ndarray]       # each item's word hashes
     item_of: np.ndarray           # the item of each benchmark passage
-    basis: np.ndarray             # feature's row -> latent dimensions, times its idf
-    row_of: np.ndarray            # feature -> row of basis, or -1
+    basis: np.ndarray             # feature's row -> latent dimensions, times its idf; the last row is zero
+    row_of: np.ndarray            # feature -> row of basis, or -1 (the zero row) if no item has it
     latent: np.ndarray            # benchmark passages in the latent space, unit length
     shortest: int                 # words in the shortest and in the longest item
     longest: int
@@ -59,6 +60,19 @@ def _starts(length: int) -> range:
     return range(0, max(1, length - PASSAGE + STRIDE), STRIDE)
 
 
+def _blocks(rows: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the words of several texts out in blocks of STRIDE, each text from a new block on.
+
+    ``rows`` names each word's text.  Returns the place of every word, and the first
+    block of each text that has words, with the number of blocks at the end.  A text
+    takes ``least`` blocks or more.
+    """
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    length = np.diff(first, append=len(rows))
+    starts = np.concatenate([[0], np.cumsum(np.maximum(-(-length // STRIDE), least))])
+    return np.arange(len(rows)) + np.repeat(starts[:-1] * STRIDE - first, length), starts
+
+
 def passage_frequency(docs: DataFrame) -> np.ndarray:
     """For each feature, the number of blocks of STRIDE words in all documents that hold it; the total comes last."""
     size = 1 << FEATURE_BITS
@@ -66,17 +80,17 @@ def passage_frequency(docs: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            texts = batch.column(0)
-            for part in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
-                hashes, rows = word_hashes(texts[part.start:part.stop])
+            for part in portions(batch.column(0)):
+                hashes, rows = word_hashes(part)
                 if not len(hashes):
                     continue
-                first = np.searchsorted(rows, rows)
-                block = (np.arange(len(rows)) - first) // STRIDE
-                new = np.concatenate([[True], (np.diff(block) != 0) | (np.diff(rows) != 0)])
-                keys = np.unique((np.cumsum(new) << FEATURE_BITS) | _features(hashes))
-                total[:size] += np.bincount(keys & (size - 1), minlength=size)
-                total[size] += new.sum()
+                place, starts = _blocks(rows)
+                blocks = np.full((starts[-1], STRIDE), size, dtype=np.int32)
+                blocks.ravel()[place] = _features(hashes)
+                blocks.sort(axis=1)
+                blocks[:, 1:][blocks[:, 1:] == blocks[:, :-1]] = size  # a block counts a repeated feature once
+                total[:size] += np.bincount(blocks.ravel(), minlength=size + 1)[:size]
+                total[size] += starts[-1]
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     return total_vector(docs.select("text").mapInArrow(count, "counts binary"), size + 1)
@@ -143,7 +157,7 @@ def build_index(items: DataFrame, frequency: np.ndarray) -> Index | None:
     latent = np.array(latent)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     sizes = [len(own) for own in words if len(own)]
-    return Index([r["item_id"] for r in rows], words, np.array(item_of), basis * idf[used, None], row_of, latent,
+    return Index([r["item_id"] for r in rows], words, np.array(item_of), np.pad(basis * idf[used, None], ((0, 1), (0, 0))), row_of, latent,
                  min(sizes), max(sizes))
 
 
@@ -162,7 +176,8 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 def _check(item: np.ndarray, words: np.ndarray) -> float:
     """The share of ``item`` that ``words`` holds in order, or 0 if that isn't enough."""
-    if np.isin(item, words).sum() < PARAPHRASED * len(item):  # no subsequence is longer than what they share
+    held = set(words.tolist())
+    if sum(word in held for word in item.tolist()) < PARAPHRASED * len(item):  # no subsequence is longer than what they share
         return 0.0
     share = common_subsequence(item, words) / len(item)
     if share >= COPIED:
@@ -171,35 +186,41 @@ def _check(item: np.ndarray, words: np.ndarray) -> float:
     return share if share >= PARAPHRASED and common_subsequence(answer, words) >= 0.8 * len(answer) else 0.0
 
 
-def search(words: np.ndarray, index: Index) -> dict[int, tuple[float, float]]:
-    """Items found in a document's word hashes: by position in the index, the best cosine and share."""
-    rows = index.row_of[_features(words)]
-    known = np.flatnonzero(rows >= 0)
-    starts = np.array(_starts(len(words)))
+def search(hashes: np.ndarray, rows: np.ndarray, index: Index) -> dict[int, dict[int, tuple[float, float]]]:
+    """Items found in the word hashes of several texts; ``rows`` names each word's text.
+
+    For each text that holds any: by position in the index, the best cosine and share.
+    """
+    found: dict[int, dict[int, tuple[float, float]]] = {}
+    if not len(hashes):
+        return found
+    # A passage is two blocks of STRIDE words, so each block is added up once for both of its passages.
+    place, starts = _blocks(rows, 2)
+    known = index.row_of[_features(hashes)]
+    blocks = np.full((starts[-1], STRIDE), -1, dtype=np.int32)
+    blocks.ravel()[place] = known
+    passages = np.delete(np.arange(starts[-1]), starts[1:] - 1)
+    text = np.searchsorted(starts, passages, "right") - 1
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    begin, end = first[text], np.append(first[1:], len(rows))[text]
+    at = begin + (passages - starts[text]) * STRIDE
     around = index.longest + STRIDE
-    held = np.searchsorted(known, starts + PASSAGE + around) - np.searchsorted(known, starts - around)
-    enough = held >= PARAPHRASED * index.shortest
-    found: dict[int, tuple[float, float]] = {}
-    for group in range(0, len(starts), 1024):
-        some = starts[group:group + 1024][enough[group:group + 1024]]
-        if not len(some):
-            continue
-        # A passage is two blocks of STRIDE words, so each block is added up once for both of its passages.
-        first, last = some[0] // STRIDE, some[-1] // STRIDE
-        here = known[slice(*np.searchsorted(known, [first * STRIDE, (last + 2) * STRIDE]))]
-        blocks, at = np.unique(here // STRIDE - first, return_index=True)
-        sums = np.zeros((last - first + 2, index.basis.shape[1]), dtype=np.float32)
-        if len(here):
-            sums[blocks] = np.add.reduceat(index.basis[rows[here]], at)
-        latent = sums[some // STRIDE - first] + sums[some // STRIDE - first + 1]
+    before = np.concatenate([[0], np.cumsum(known >= 0)])
+    held = before[np.minimum(at + PASSAGE + around, end)] - before[np.maximum(at - around, begin)]
+    enough = np.flatnonzero(held >= PARAPHRASED * index.shortest)
+    for group in range(0, len(enough), GROUP):
+        some = enough[group:group + GROUP]
+        needed, both = np.unique([passages[some], passages[some] + 1], return_inverse=True)
+        latent = index.basis[blocks[needed]].sum(axis=1)[both].sum(axis=0)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         cosine = latent @ index.latent.T
         for k, passage in zip(*np.nonzero(cosine >= COSINE)):
-            i = int(index.item_of[passage])
+            i, p = int(index.item_of[passage]), some[k]
             near = len(index.words[i]) + STRIDE
-            share = _check(index.words[i], words[max(0, some[k] - near):some[k] + PASSAGE + near])
-            if share and (i not in found or (share, cosine[k, passage]) > found[i][::-1]):
-                found[i] = float(cosine[k, passage]), share
+            share = _check(index.words[i], hashes[max(begin[p], at[p] - near):min(end[p], at[p] + PASSAGE + near)])
+            items = found.setdefault(int(rows[begin[p]]), {}) if share else {}
+            if share and (i not in items or (share, cosine[k, passage]) > items[i][::-1]):
+                items[i] = float(cosine[k, passage]), share
     return found
 
 
@@ -231,12 +252,10 @@ def _matcher(spark, index: Index):
     @F.arrow_udf("array<struct<item_id:long,cosine:double,overlap:double>>")
     def matches(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices([len(t) for t in utf8_bytes(texts)]):
-            hashes, rows = word_hashes(texts[part.start:part.stop])
-            count = part.stop - part.start
-            for words in np.split(hashes, np.searchsorted(rows, np.arange(1, count))):
-                found = search(words, sent.value) if len(words) else {}
-                out.append([{"item_id": sent.value.ids[i], "cosine": c, "overlap": o} for i, (c, o) in sorted(found.items())])
+        for part in portions(texts):
+            found = search(*word_hashes(part), sent.value)
+            out += [[{"item_id": sent.value.ids[i], "cosine": c, "overlap": o} for i, (c, o) in sorted(found.get(row, {}).items())]
+                    for row in range(len(part))]
         return pa.array(out, pa.list_(pa.struct(
             [("item_id", pa.int64()), ("cosine", pa.float64()), ("overlap", pa.float64())])))
 

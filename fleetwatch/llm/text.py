@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at a time; also the length beyond which one unbroken word is cut in two.
+#: Length beyond which one unbroken word is cut in two.
 BLOCK = 1 << 20
+#: Bytes hashed at a time, few enough for a processor's cache; only a longer word takes a whole block.
+WINDOW = 1 << 16
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -30,6 +33,12 @@ def slices(sizes: list[int], limit: int = 4 * BLOCK) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def portions(texts: pa.Array, limit: int = BLOCK) -> Iterator[pa.Array]:
+    """The array in order, in runs of rows with about ``limit`` bytes of text each."""
+    for part in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), limit):
+        yield texts[part]
+
+
 def _letter_values() -> np.ndarray:
     """A random number for each byte of a word, the same for both cases; 0 for bytes between words."""
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -39,17 +48,17 @@ def _letter_values() -> np.ndarray:
 
 
 _VALUES = _letter_values()
-_POWERS: list[np.ndarray] = []
 
 
-def _powers() -> list[np.ndarray]:
-    if not _POWERS:
-        base = 0xD6E8FEB86659FD93
-        for x in (base, pow(base, -1, 1 << 64)):
-            steps = np.full(BLOCK, x, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS.append(np.multiply.accumulate(steps))
-    return _POWERS
+@cache
+def _powers(size: int) -> list[np.ndarray]:
+    base = 0xD6E8FEB86659FD93
+    powers = []
+    for x in (base, pow(base, -1, 1 << 64)):
+        steps = np.full(size, x, dtype=np.uint64)
+        steps[0] = 1
+        powers.append(np.multiply.accumulate(steps))
+    return powers
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +72,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
-    powers, inverse = _powers()
     hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at, end = int(offsets[0]), int(offsets[-1])
     while at < end:
-        code = _VALUES[data[at:min(at + BLOCK, end)]]
-        if at + len(code) < end:
+        for size in (WINDOW, BLOCK):
+            code = _VALUES[data[at:min(at + size, end)]]
+            if at + len(code) == end:
+                break
             gaps = np.flatnonzero(code == 0)
-            code = code[:gaps[-1] + 1] if len(gaps) else code
+            if len(gaps):
+                code = code[:gaps[-1] + 1]
+                break
+        powers, inverse = _powers(size)
         edge = np.zeros(len(code) + 1, dtype=bool)
         inner = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(code), "right")] - at
         edge[inner] = edge[0] = edge[-1] = True

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetwatch.llm import decontaminate, language, mixing, personal_data, quality, simhash, token_counts, token_files
+from fleetwatch.llm.text import word_hashes
 from fleetwatch.llm.tokens import WordEncoder
 from fleetwatch.session import work_path
 
@@ -114,6 +115,24 @@ def test_benchmark_items_and_paraphrases(spark, odd_texts):
     assert decontaminate.benchmark_matches(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_texts_are_searched_together_as_each_on_its_own(spark, odd_texts):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(500)]
+    items = [" ".join(rng.choice(words, n)) for n in (15, 40, 70)]
+    texts = pa.array([*odd_texts, items[0], *[f"{' '.join(rng.choice(words, n))} {items[n % 3]}" for n in range(40)]])
+    frequency = decontaminate.passage_frequency(table(spark, texts.to_pylist()))
+    blocks = [set(decontaminate._features(hashes[at:at + decontaminate.STRIDE]).tolist())
+              for hashes in (word_hashes(texts[i:i + 1])[0] for i in range(len(texts)))
+              for at in range(0, len(hashes), decontaminate.STRIDE)]
+    assert frequency[-1] == len(blocks) and frequency[:-1].sum() == sum(map(len, blocks))
+    index = decontaminate.build_index(spark.createDataFrame([*enumerate(items)], "item_id long, text string"), frequency)
+    together = decontaminate.search(*word_hashes(texts), index)
+    assert len(together) == 41
+    for i in range(len(texts)):
+        alone = decontaminate.search(*word_hashes(texts[i:i + 1]), index).get(0, {})
+        assert {n: pytest.approx(found, abs=1e-5) for n, found in alone.items()} == together.get(i, {})
+
+
 def test_short_benchmark_items_among_rare_words(spark):
     rng = np.random.default_rng(9)
     words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]
