@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import total_vector
-from fleetwatch.llm.text import slices
+from fleetwatch.llm.text import portions
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
+#: Bytes of text whose n-grams are held at a time; they take some fifty times as much.
+PORTION = 1 << 19
 #: More distinct values than this are no list of languages, and would make the model too large to send out.
 MAX_LANGUAGES = 512
 
@@ -64,6 +66,15 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, starts, has_letter
 
 
+def add_counts(total: np.ndarray, texts: pa.Array, languages: list[int]) -> None:
+    """Add the n-grams of every text to the row of ``total`` that belongs to its language."""
+    rows = iter(languages)
+    for part in portions(texts, PORTION):
+        grams, starts, _ = _ngrams([t or "" for t in part.to_pylist()])
+        for k in range(len(part)):
+            total[next(rows)] += np.bincount(grams[starts[k]:starts[k + 1]].ravel(), minlength=total.shape[1])
+
+
 def train(docs: DataFrame, text: Column, language: Column, sample_rows: int = 20_000) -> LanguageModel:
     """Fit the model on labelled rows: those where ``language`` isn't null.
 
@@ -87,11 +98,7 @@ def train(docs: DataFrame, text: Column, language: Column, sample_rows: int = 20
     def count(batches):
         total = np.zeros((len(names), buckets), dtype=np.int64)
         for batch in batches:
-            texts, labels = ([x or "" for x in batch.column(i).to_pylist()] for i in (0, 1))
-            for part in slices([len(t) for t in texts]):
-                grams, starts, _ = _ngrams(texts[part])
-                for k, label in enumerate(labels[part]):
-                    total[index[label]] += np.bincount(grams[starts[k]:starts[k + 1]].ravel(), minlength=buckets)
+            add_counts(total, batch.column(0), [index[label] for label in batch.column(1).to_pylist()])
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     total = total_vector(chosen.mapInArrow(count, "counts binary"), len(names) * buckets)
@@ -129,10 +136,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def guess(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
         names, scores = [], [np.zeros(0)]
-        for part in slices([len(t) for t in texts], 1 << 20):
-            found, share = predict(sent.value, texts[part])
+        for part in portions(column, PORTION):
+            found, share = predict(sent.value, [t or "" for t in part.to_pylist()])
             names += found
             scores.append(share)
         return pa.StructArray.from_arrays(

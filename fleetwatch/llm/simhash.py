@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import stored
-from fleetwatch.llm.text import utf8_bytes
+from fleetwatch.llm.text import portions, utf8_bytes
 from fleetwatch.operators.graph import components
 
 RADIUS = 2
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """``doc_id`` and ``fingerprint`` (a long with the 64 bits) of every row; a null text is empty."""
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        found = np.array([simhash(t, shingle_words) for t in utf8_bytes(texts)], dtype=np.uint64)
+        found = np.array([simhash(t, shingle_words) for part in portions(texts) for t in utf8_bytes(part)], dtype=np.uint64)
         return pa.array(found.view(np.int64))
 
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))

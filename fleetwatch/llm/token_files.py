@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import stored, total_vector
-from fleetwatch.llm.text import slices, utf8_bytes
+from fleetwatch.llm.text import portions, utf8_bytes
 from fleetwatch.llm.tokens import word_encoder
 
 END_ID = 2
@@ -62,10 +62,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, column, found = word_encoder(tokenizer_path), utf8_bytes(texts), []
+        encoder, found = word_encoder(tokenizer_path), []
         last = np.array([end_id], dtype=encoder.dtype).tobytes()
-        for part in slices([len(t) for t in column]):
-            found += [ids + last for ids in encoder.encode(column[part])]
+        for part in portions(texts):
+            found += [ids + last for ids in encoder.encode(utf8_bytes(part))]
         return pa.array(found, pa.binary())
 
     encoder = word_encoder(tokenizer_path)

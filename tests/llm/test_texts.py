@@ -1,6 +1,7 @@
 """Operators on whole texts, each against a plain version on small made-up rows."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,21 @@ def test_texts_are_searched_together_as_each_on_its_own(spark, odd_texts):
         assert {n: pytest.approx(found, abs=1e-5) for n, found in alone.items()} == together.get(i, {})
 
 
+def memory_of(work):
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_large_batches_take_little_memory():
+    texts = pa.array(["some words of a text " * 100] * 2_000)  # 4 MB
+    assert memory_of(lambda: word_hashes(texts[:500])) < 16 << 20
+    total = np.zeros((1, (1 << language.BUCKET_BITS) + 1), np.int64)
+    assert memory_of(lambda: language.add_counts(total, texts, [0] * len(texts))) < 64 << 20
+
+
 def test_short_benchmark_items_among_rare_words(spark):
     rng = np.random.default_rng(9)
     words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]
