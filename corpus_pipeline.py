@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm import decontaminate, language, mixing, simhash
 from fleetwatch.llm.queries import token_digests
-from fleetwatch.llm.tables import stored
+from fleetwatch.llm.tables import small_batches, stored
 
 
 def _row() -> Column:
@@ -45,7 +45,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     matches = decontaminate.benchmark_matches(docs.select(_row().alias("doc_id"), "text"), items)
-    leaks = stored(matches.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    with small_batches(spark):
+        leaks = stored(matches.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
     return docs.withColumn("_row", _row()).join(leaks, "_row", "left_anti").select(docs.columns)
 
 
@@ -78,5 +79,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        rows = stage(spark, docs, folder)
+        with small_batches(spark):
+            docs = stored(rows, name.replace(" ", "-"))
     return docs

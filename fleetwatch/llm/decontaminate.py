@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import total_vector
+from fleetwatch.llm.tables import small_batches, total_vector
 from fleetwatch.llm.text import portions, word_hashes
 
 FEATURE_BITS = 16
@@ -93,7 +93,8 @@ def passage_frequency(docs: DataFrame) -> np.ndarray:
                 total[size] += starts[-1]
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    return total_vector(docs.select("text").mapInArrow(count, "counts binary"), size + 1)
+    with small_batches(docs.sparkSession):
+        return total_vector(docs.select("text").mapInArrow(count, "counts binary"), size + 1)
 
 
 def _vectors(hashes: np.ndarray, row_of: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import total_vector
+from fleetwatch.llm.tables import small_batches, total_vector
 from fleetwatch.llm.text import portions
 
 UNDETERMINED = "und"
@@ -101,7 +101,8 @@ def train(docs: DataFrame, text: Column, language: Column, sample_rows: int = 20
             add_counts(total, batch.column(0), [index[label] for label in batch.column(1).to_pylist()])
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    total = total_vector(chosen.mapInArrow(count, "counts binary"), len(names) * buckets)
+    with small_batches(docs.sparkSession):
+        total = total_vector(chosen.mapInArrow(count, "counts binary"), len(names) * buckets)
     smoothed = total.reshape(len(names), buckets).T + 0.5
     log_probability = np.log(smoothed / smoothed.sum(axis=0))
     log_probability[0] = 0

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import stored
+from fleetwatch.llm.tables import small_batches, stored
 from fleetwatch.llm.text import portions, utf8_bytes
 from fleetwatch.operators.graph import components
 
@@ -118,7 +118,8 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int =
     share a fingerprint and so a component; empty texts have fingerprint 0 and
     link like any other.  Repeated rows stay as they are.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
     joined = components(links(prints, radius))
     members = least.join(joined, least.fingerprint == joined.node).select("fingerprint", "component", "component_id")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.tables import stored, total_vector
+from fleetwatch.llm.tables import small_batches, stored, total_vector
 from fleetwatch.llm.text import portions, utf8_bytes
 from fleetwatch.llm.tokens import word_encoder
 
@@ -70,7 +70,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     encoder = word_encoder(tokenizer_path)
     dtype, vocabulary = encoder.dtype, max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-    raw = stored(docs.select("doc_id", encode("text").alias("ids")), "token-ids")
+    with small_batches(docs.sparkSession):
+        raw = stored(docs.select("doc_id", encode("text").alias("ids")), "token-ids")
 
     def count(batches):
         total = np.zeros(vocabulary, dtype=np.int64)
@@ -79,7 +80,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 total += np.bincount(np.frombuffer(ids, dtype=dtype), minlength=vocabulary)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    frequency = total_vector(raw.select("ids").mapInArrow(count, "counts binary"), vocabulary)
+    with small_batches(docs.sparkSession):
+        frequency = total_vector(raw.select("ids").mapInArrow(count, "counts binary"), vocabulary)
     id_of_rank = np.argsort(-frequency, kind="stable").astype("<u4")
     rank_of_id = np.empty_like(id_of_rank)
     rank_of_id[id_of_rank] = np.arange(vocabulary, dtype="<u4")
@@ -99,9 +101,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                  *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],
                 ["doc_id", "shard", "start", "n_tokens", "control", "data"])
 
-    raw.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id()).mapInArrow(
-        code, "doc_id long, shard int, start long, n_tokens long, control binary, data binary").write.option(
-        "compression", "zstd").parquet(path)
+    coded = raw.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id()).mapInArrow(
+        code, "doc_id long, shard int, start long, n_tokens long, control binary, data binary")
+    with small_batches(docs.sparkSession):
+        coded.write.option("compression", "zstd").parquet(path)
     return TokenFiles(path, id_of_rank)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetwatch.llm import decontaminate, language, mixing, personal_data, quality, simhash, token_counts, token_files
+from fleetwatch.llm.tables import BATCH_LIMIT, small_batches
 from fleetwatch.llm.text import word_hashes
 from fleetwatch.llm.tokens import WordEncoder
 from fleetwatch.session import work_path
@@ -149,6 +150,23 @@ def test_large_batches_take_little_memory():
     assert memory_of(lambda: language.add_counts(total, texts, [0] * len(texts))) < 64 << 20
 
 
+def test_python_gets_few_long_texts_at_a_time(spark, tokenizer_path, monkeypatch):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 40_000).alias("text"))  # 8 MB
+
+    @F.arrow_udf("long")
+    def held(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    with small_batches(spark, 1 << 20):
+        assert docs.agg(F.max(held("text"))).first()[0] < 2 << 20
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+    limits, stored = [], token_files.stored
+    monkeypatch.setattr(token_files, "stored", lambda df, name: limits.append(spark.conf.get(BATCH_LIMIT, None)) or stored(df, name))
+    token_files.write_token_files(docs, tokenizer_path, work_path(spark, "tokens"))
+    assert limits == [str(4 << 20)]
+
+
 def test_short_benchmark_items_among_rare_words(spark):
     rng = np.random.default_rng(9)
     words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]
