@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import small_batches, stored
 from fleetwatch.llm.text import portions, utf8_bytes
-from fleetwatch.operators.graph import components
+from fleetwatch.operators.graph import components, forest
 
 RADIUS = 2
 SHINGLE_WORDS = 3
@@ -80,7 +80,10 @@ def tile_links(values: np.ndarray, radius: int = RADIUS) -> tuple[np.ndarray, np
 
 
 def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Pairs ``(a, b)`` of different fingerprints in ``prints`` that differ in at most ``radius`` bits."""
+    """Pairs ``(a, b)`` of fingerprints in ``prints`` that connect what differs in at most ``radius`` bits.
+
+    Not every such pair is named, or a large group of near copies would give as many as its square.
+    """
     kept = 8 - radius
     masks = [sum(0xFF << (8 * i) for i in chosen) for chosen in combinations(range(8), kept)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -100,7 +103,8 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             rest = rest[:, ends[-1]:].copy() if len(ends) else rest
             if found:
                 a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                nodes = np.concatenate([a, b])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[end]) for end in forest(a, b)], ["a", "b"])
 
     return keys.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
 
@@ -121,7 +125,8 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int =
     with small_batches(docs.sparkSession):
         prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
-    joined = components(links(prints, radius))
+    # Stored, so that no task compares fingerprints and joins groups at once, each in a Python worker of its own.
+    joined = components(stored(links(prints, radius), "fingerprint-links"))
     members = least.join(joined, least.fingerprint == joined.node).select("fingerprint", "component", "component_id")
     lowest = members.groupBy("component").agg(F.min("component_id").alias("component_id"))
     linked = members.drop("component_id").join(lowest, "component").select(

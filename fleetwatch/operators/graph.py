@@ -38,16 +38,25 @@ def roots(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link from every node to the least node of its component, for links ``(a[i], b[i])``.
+
+    Both ends are given as places in ``a`` followed by ``b``.
+    """
+    nodes, first, at = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    root = roots(at[:len(a)], at[len(a):], len(nodes))
+    child = np.flatnonzero(root != np.arange(len(nodes)))
+    return first[child], first[root[child]]
+
+
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by one from every node to the first node of its component in the batch."""
     for batch in batches:
         a, a_id, b, b_id = (column.to_numpy() for column in batch.columns)
-        nodes, first, at = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        ids = np.concatenate([a_id, b_id])[first]
-        root = roots(at[:len(a)], at[len(a):], len(nodes))
-        child = np.flatnonzero(root != np.arange(len(nodes)))
+        child, root = forest(a, b)
+        nodes, ids = np.concatenate([a, b]), np.concatenate([a_id, b_id])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(v) for v in (nodes[child], ids[child], nodes[root[child]], ids[root[child]])], ["a", "a_id", "b", "b_id"])
+            [pa.array(v) for v in (nodes[child], ids[child], nodes[root], ids[root])], ["a", "a_id", "b", "b_id"])
 
 
 def _hand_down(links: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Operators on whole texts, each against a plain version on small made-up rows."""
 
+import os
 import re
+import subprocess
+import sys
 import tracemalloc
 
 import numpy as np
@@ -167,6 +170,41 @@ def test_python_gets_few_long_texts_at_a_time(spark, tokenizer_path, monkeypatch
     assert limits == [str(4 << 20)]
 
 
+ON_ONE_CORE = """
+import sys
+import psutil
+from pyspark.sql import functions as F
+from fleetwatch.llm import simhash, token_files
+from fleetwatch.session import build_session, work_path
+
+spark = build_session("local[1]", shuffle_partitions=2)
+docs = spark.range(0, 40, 1, 3).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("some words "), 50), "id").alias("text"))
+simhash.near_duplicates(docs).collect()
+token_files.write_token_files(docs, sys.argv[1], work_path(spark, "tokens"))
+alive = [p for p in psutil.Process().children(recursive=True) if p.status() != psutil.STATUS_ZOMBIE]
+print("workers", sum("pyspark.daemon" in p.cmdline() for p in alive) - 1)
+"""
+
+
+def test_a_core_needs_one_python_worker(tokenizer_path):
+    """Each worker keeps a tokenizer and the words that it has met, so a second one for each core takes as much again."""
+    done = subprocess.run([sys.executable, "-c", ON_ONE_CORE, tokenizer_path], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "workers 1\n" in done.stdout, done.stdout + done.stderr[-2000:]
+
+
+def test_near_copies_are_tied_by_few_pairs(spark):
+    prints = spark.range(64).select(F.expr("shiftleft(1L, cast(id AS int)) AS fingerprint"))
+    fingerprints = [r.fingerprint for r in prints.collect()]
+    pairs = simhash.links(prints.repartition(1)).collect()
+    assert len(pairs) < 64 * 28  # a tile ties each of its fingerprints once
+    group = {f: f for f in fingerprints}
+    for _ in fingerprints:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    assert set(group.values()) == {min(fingerprints)}
+
+
 def test_short_benchmark_items_among_rare_words(spark):
     rng = np.random.default_rng(9)
     words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]
